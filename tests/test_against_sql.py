@@ -13,8 +13,27 @@ import pytest
 from tests.conftest import assert_same_rows, data_root, duck
 from tripmart import jobs
 from tripmart.operators import analytics, audits, conform, revenue, zones
+from tripmart.plans import landing, publish
 
 CASES = {
+    "fact_trips": (jobs.fact_trips_job, zones.FACT_TRIPS_SQL),
+    "fact_single_file_export": (jobs.fact_single_file_export_job, zones.FACT_TRIPS_SQL),
+    "monthly_revenue_batch": (jobs.monthly_revenue_batch_job, revenue.MONTHLY_REVENUE_BATCH_SQL),
+    "revenue_by_location": (jobs.revenue_by_location_job, revenue.REVENUE_BY_LOCATION_SQL),
+    "revenue_with_zone_names": (jobs.revenue_with_zone_names_job,
+                                zones.REVENUE_WITH_ZONE_NAMES_SQL),
+    "publish_append": (jobs.publish_append_job, publish.PUBLISH_APPEND_SQL),
+    "publish_upsert": (jobs.publish_upsert_job, publish.PUBLISH_UPSERT_SQL),
+    "publish_replace_months": (jobs.publish_replace_months_job, publish.PUBLISH_REPLACE_MONTHS_SQL),
+    "warehouse_dedupe": (jobs.warehouse_dedupe_job, publish.WAREHOUSE_DEDUPE_SQL),
+    "published_row_count": (jobs.published_row_count_job, publish.PUBLISHED_ROW_COUNT_SQL),
+    "interrupted_landings": (jobs.interrupted_landings_job, landing.INTERRUPTED_LANDINGS_SQL),
+    "missing_months": (jobs.missing_months_job, landing.MISSING_MONTHS_SQL),
+    "land_new_feed_files": (jobs.land_new_feed_files_job, landing.LAND_NEW_FEED_FILES_SQL),
+    "redelivery_reconciliation": (jobs.redelivery_reconciliation_job,
+                                  landing.REDELIVERY_RECONCILIATION_SQL),
+    "feed_file_inventory": (jobs.feed_file_inventory_job, landing.FEED_FILE_INVENTORY_SQL),
+    "header_schema_check": (jobs.header_schema_check_job, landing.HEADER_SCHEMA_CHECK_SQL),
     "unify_trips": (jobs.unify_trips_job, conform.UNIFY_TRIPS_SQL),
     "unify_all_columns": (jobs.unify_all_columns_job, conform.UNIFY_ALL_COLUMNS_SQL),
     "dedupe_trips": (jobs.dedupe_trips_job, conform.DEDUPE_TRIPS_SQL),

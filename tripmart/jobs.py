@@ -10,6 +10,7 @@ default to the standard reporting window: six months ending 2023-03.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,23 @@ from pyspark.sql import functions as F
 from tripmart.functions.months import window_bounds
 from tripmart.operators import analytics, audits, revenue, zones
 from tripmart.operators.conform import dedupe_trips, unify_all_columns, unify_trips
+from tripmart.plans import landing, publish
+from tripmart.plans.monthly_batch import run_monthly_batch
+from tripmart.plans.workspace import run_folder
+from tripmart.sources import raw_lines
 from tripmart.sources.tables import (
+    FEED_LINES,
     GREEN_TRIPS,
+    LANDING_LOG,
+    REVENUE_PUBLISHED,
     TAXI_ZONES,
     YELLOW_TRIPS,
     read_table,
+    table_path,
 )
 
+log = logging.getLogger(__name__)
+
 STANDARD_END = dt.date(2023, 3, 1)
 STANDARD_MONTHS = 6
 
@@ -204,3 +215,177 @@ def passenger_count_distribution_job(spark: SparkSession, root: str) -> DataFram
 
 def revenue_cube_service_payment_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_cube_service_payment(trips(spark, root))
+
+
+# --- raw delivered files -----------------------------------------------------
+
+def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, FEED_LINES)
+
+
+def scan_csv_window_job(spark: SparkSession, root: str, service: str = "yellow",
+                        end: str = "2024-03", months: int = 3) -> DataFrame:
+    return landing.scan_window(feed_lines(spark, root), service, end, months)
+
+
+def infer_csv_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw_lines.infer_types(feed_lines(spark, root))
+
+
+def feed_file_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw_lines.file_inventory(feed_lines(spark, root))
+
+
+def header_schema_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return raw_lines.header_mismatches(feed_lines(spark, root))
+
+
+def validate_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine failing lines with their reason and land only the passing lines."""
+    out = run_folder(spark, "validate_feed_lines")
+    lines = feed_lines(spark, root)
+    bad = raw_lines.validate_lines(lines)
+    quarantine = f"{out}/quarantine"
+    bad.write.mode("errorifexists").parquet(quarantine)
+    flagged = spark.read.parquet(quarantine).select("source_file", "line_no")
+    passing = lines.join(flagged, ["source_file", "line_no"], "left_anti")
+    for service in ("yellow", "green"):
+        landing.write_months(raw_lines.typed_rows(passing, service),
+                             table_path(f"{out}/landed", landing.LANDED_TABLES[service]))
+    return spark.read.parquet(quarantine)
+
+
+def redelivery_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    return landing.redelivery_reconciliation(feed_lines(spark, root), landed_feeds(spark, root))
+
+
+# --- landing -----------------------------------------------------------------
+
+def landing_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, LANDING_LOG)
+
+
+def interrupted_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    return landing.interrupted_landings(landing_log(spark, root))
+
+
+def missing_months_job(spark: SparkSession, root: str, end: str = "2024-03",
+                       months: int = 6) -> DataFrame:
+    return landing.missing_months(spark, landing_log(spark, root), end, months)
+
+
+def land_new_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land every delivered month not yet committed, into a fresh landing area.
+
+    The run's landing log starts as a copy of the table root's log, so the
+    root's tables are never written.
+    """
+    out = run_folder(spark, "land_new_feed_files")
+    log_path = publish.copy_table(spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    return landing.land_new_files(spark, feed_lines(spark, root), log_path, f"{out}/landed")
+
+
+def convert_month_overwrite_job(spark: SparkSession, root: str, service: str = "green",
+                                month: str = "2024-02") -> DataFrame:
+    out = run_folder(spark, "convert_month_overwrite")
+    return landing.convert_month(spark, feed_lines(spark, root), service, month, f"{out}/landed")
+
+
+def spread_into_n_files_job(spark: SparkSession, root: str, month: str = "2023-01",
+                            files: int = 12) -> DataFrame:
+    out = run_folder(spark, "spread_into_n_files")
+    table = table_path(f"{out}/landed", YELLOW_TRIPS)
+    landing.write_month_files(read_table(spark, root, YELLOW_TRIPS), table, month, files)
+    month_value = landing.as_month(month)
+    return spark.read.parquet(table).where(F.col("source_month") == F.lit(month_value))
+
+
+# --- facts, reports and publishing ---------------------------------------------
+
+def fact_trips_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
+                   months: int = STANDARD_MONTHS) -> DataFrame:
+    out = run_folder(spark, "fact_trips")
+    trips_w = unify_trips(window_feeds(spark, root, landing.as_month(end), months))
+    path = f"{out}/fact_trips"
+    publish.sink_overwrite(zones.fact_trips(trips_w, zone_lookup(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def fact_single_file_export_job(spark: SparkSession, root: str,
+                                end: dt.date | str = STANDARD_END,
+                                months: int = STANDARD_MONTHS) -> DataFrame:
+    out = run_folder(spark, "fact_single_file_export")
+    trips_w = unify_trips(window_feeds(spark, root, landing.as_month(end), months))
+    path = f"{out}/fact_trips"
+    publish.sink_single_file(zones.fact_trips(trips_w, zone_lookup(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def revenue_by_location_job(spark: SparkSession, root: str) -> DataFrame:
+    """The by-location report, saved once (the save fails if the target exists)."""
+    out = run_folder(spark, "revenue_by_location")
+    publish.sink_create_only(revenue.revenue_by_location(trips(spark, root)), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def revenue_with_zone_names_job(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "revenue_with_zone_names")
+    report = revenue.revenue_by_location(trips(spark, root))
+    named = zones.revenue_with_zone_names(report, zone_lookup(spark, root))
+    publish.sink_create_only(named, f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def _warehouse_copy(spark: SparkSession, root: str, out: str) -> str:
+    return publish.copy_table(spark, table_path(root, REVENUE_PUBLISHED), f"{out}/revenue_published")
+
+
+def window_report(spark: SparkSession, root: str, end: dt.date | str, months: int,
+                  out: str) -> DataFrame:
+    """The flagship report over a file-month window, written once under ``out``."""
+    trips_w = unify_trips(window_feeds(spark, root, landing.as_month(end), months))
+    path = f"{out}/revenue_zones"
+    publish.sink_overwrite(revenue.revenue_by_zone(trips_w, zone_lookup(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
+                              months: int = STANDARD_MONTHS) -> DataFrame:
+    out = run_folder(spark, "monthly_revenue_batch")
+    result = run_monthly_batch(spark, landed_feeds(spark, root), zone_lookup(spark, root),
+                               end, months, out, _warehouse_copy(spark, root, out))
+    log.info("monthly batch: %d report rows appended; warehouse table holds %d rows",
+             result.rows_appended, result.table_rows)
+    return result.report
+
+
+def publish_append_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
+                       months: int = STANDARD_MONTHS) -> DataFrame:
+    out = run_folder(spark, "publish_append")
+    report = window_report(spark, root, end, months, out)
+    return publish.publish_append(spark, report, _warehouse_copy(spark, root, out))
+
+
+def publish_upsert_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
+                       months: int = 3) -> DataFrame:
+    out = run_folder(spark, "publish_upsert")
+    report = window_report(spark, root, end, months, out)
+    return publish.publish_upsert(spark, report, _warehouse_copy(spark, root, out),
+                                  f"{out}/staging")
+
+
+def publish_replace_months_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
+                               months: int = 3) -> DataFrame:
+    out = run_folder(spark, "publish_replace_months")
+    report = window_report(spark, root, end, months, out)
+    return publish.publish_replace_months(spark, report, _warehouse_copy(spark, root, out),
+                                          f"{out}/staging")
+
+
+def warehouse_dedupe_job(spark: SparkSession, root: str) -> DataFrame:
+    out = run_folder(spark, "warehouse_dedupe")
+    return publish.warehouse_dedupe(spark, _warehouse_copy(spark, root, out), f"{out}/staging")
+
+
+def published_row_count_job(spark: SparkSession, root: str) -> DataFrame:
+    return publish.published_row_count(spark, table_path(root, REVENUE_PUBLISHED))

@@ -114,20 +114,26 @@ __all__ = [
 
 # DuckDB SQL over views named after the landed tables, stating the unified
 # trips independently of the DataFrame code; tests compare the two.
-UNIFIED_TRIPS_SQL = """
+def unified_trips_sql(where: str = "") -> str:
+    """DuckDB: the unified trips, optionally filtered on each landed table first."""
+    cond = f"WHERE {where}" if where else ""
+    return f"""
 SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
   store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance,
   fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
   payment_type, congestion_surcharge, 'green' AS service_type
-FROM green_trips
+FROM green_trips {cond}
 UNION ALL
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
   store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance,
   fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
   payment_type, congestion_surcharge, 'yellow' AS service_type
-FROM yellow_trips
+FROM yellow_trips {cond}
 """
 
+
+UNIFIED_TRIPS_SQL = unified_trips_sql()
+
 # DuckDB: both landed tables in their own columns, tagged with the service.
 FEED_ROWS_SQL = """
 SELECT 'green' AS service_type, source_month, VendorID, lpep_pickup_datetime AS pickup_datetime,

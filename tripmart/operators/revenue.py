@@ -133,6 +133,16 @@ def _sources():
     return UNIFIED_TRIPS_SQL, JOIN_BOTH_ZONES_SQL
 
 
+def revenue_by_zone_window_sql(first: str, last: str) -> str:
+    """DuckDB: the flagship report over file months ``first`` to ``last`` (ISO dates)."""
+    from tripmart.operators.zones import JOIN_BOTH_ZONES_WINDOW_SQL
+
+    where = f"source_month BETWEEN DATE '{first}' AND DATE '{last}'"
+    return _revenue_sql("pickup_Zone", JOIN_BOTH_ZONES_WINDOW_SQL.replace("{where}", where))
+
+
 # DuckDB statements of the two reports (decimal sums), used as test oracles.
 REVENUE_BY_ZONE_SQL = _revenue_sql("pickup_Zone", _sources()[1])
 REVENUE_BY_LOCATION_SQL = _revenue_sql("PULocationID", _sources()[0])
+# The batch report: six file months ending 2023-03.
+MONTHLY_REVENUE_BATCH_SQL = revenue_by_zone_window_sql("2022-10-01", "2023-03-01")

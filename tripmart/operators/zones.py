@@ -111,11 +111,11 @@ WHERE zone_id IS NOT NULL
 """
 
 
-def _enriched_sql(select: str) -> str:
-    from tripmart.operators.conform import UNIFIED_TRIPS_SQL
+def _enriched_sql(select: str, where: str = "") -> str:
+    from tripmart.operators.conform import unified_trips_sql
 
     return f"""
-WITH trips AS ({UNIFIED_TRIPS_SQL}), zones AS ({ZONE_DIMENSION_SQL})
+WITH trips AS ({unified_trips_sql(where)}), zones AS ({ZONE_DIMENSION_SQL})
 SELECT {select}
 FROM trips t
 JOIN zones pz ON t.PULocationID = pz.zone_id
@@ -134,7 +134,13 @@ _ZONE_COLUMNS = ("pz.Borough AS pickup_Borough, pz.Zone AS pickup_Zone, "
 JOIN_BOTH_ZONES_SQL = _enriched_sql(
     _TRIP_COLUMNS.format(ids="t.PULocationID, t.DOLocationID, ") + ", " + _ZONE_COLUMNS)
 
-FACT_TRIPS_ALL_MONTHS_SQL = _enriched_sql(_TRIP_COLUMNS.format(ids="") + ", " + _ZONE_COLUMNS)
+# The trip fact of the standard window: file months 2022-10 to 2023-03.
+STANDARD_WINDOW_SQL = "source_month BETWEEN DATE '2022-10-01' AND DATE '2023-03-01'"
+FACT_TRIPS_SQL = _enriched_sql(_TRIP_COLUMNS.format(ids="") + ", " + _ZONE_COLUMNS,
+                               STANDARD_WINDOW_SQL)
+JOIN_BOTH_ZONES_WINDOW_SQL = _enriched_sql(
+    _TRIP_COLUMNS.format(ids="t.PULocationID, t.DOLocationID, ") + ", " + _ZONE_COLUMNS,
+    "{where}")
 
 
 def _pickup_sql() -> str:
@@ -149,3 +155,16 @@ FROM trips t JOIN zones pz ON t.PULocationID = pz.zone_id
 
 
 JOIN_PICKUP_ZONE_SQL = _pickup_sql()
+
+
+def _named_sql() -> str:
+    from tripmart.operators.revenue import REVENUE_BY_LOCATION_SQL
+
+    return f"""
+WITH r AS ({REVENUE_BY_LOCATION_SQL}), zones AS ({ZONE_DIMENSION_SQL})
+SELECT r.*, zones.Borough AS pickup_Borough, zones.Zone AS pickup_Zone
+FROM r JOIN zones ON r.revenue_zone = zones.zone_id
+"""
+
+
+REVENUE_WITH_ZONE_NAMES_SQL = _named_sql()
