@@ -389,3 +389,43 @@ def warehouse_dedupe_job(spark: SparkSession, root: str) -> DataFrame:
 
 def published_row_count_job(spark: SparkSession, root: str) -> DataFrame:
     return publish.published_row_count(spark, table_path(root, REVENUE_PUBLISHED))
+
+
+# --- approximate aggregates and sampling ----------------------------------------
+
+def approx_distinct_od_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import approx
+
+    return approx.approx_distinct_od_pairs(trips(spark, root))
+
+
+def approx_fare_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import approx
+
+    return approx.approx_fare_percentiles(trips(spark, root))
+
+
+def approx_top_pickup_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import approx
+
+    return approx.top_pickup_shares(trips(spark, root))
+
+
+def sampled_revenue_estimate_job(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    from tripmart.operators import approx
+
+    return approx.sampled_revenue_estimate(trips(spark, root), 0.01, seed)
+
+
+# --- graphs --------------------------------------------------------------------
+
+def zone_flow_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import graph
+
+    return graph.pagerank(trips(spark, root))
+
+
+def hops_from_airport_job(spark: SparkSession, root: str, source: int = 161) -> DataFrame:
+    from tripmart.operators import graph
+
+    return graph.hops_from(trips(spark, root), source)
