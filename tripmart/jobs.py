@@ -429,3 +429,35 @@ def hops_from_airport_job(spark: SparkSession, root: str, source: int = 161) ->
     from tripmart.operators import graph
 
     return graph.hops_from(trips(spark, root), source)
+
+
+# --- models ----------------------------------------------------------------------
+
+def fare_model_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import models
+
+    return models.fare_model(landed_feeds(spark, root))
+
+
+def tip_amount_model_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import models
+
+    return models.tip_amount_model(landed_feeds(spark, root))
+
+
+def trip_duration_model_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import models
+
+    return models.trip_duration_model(landed_feeds(spark, root))
+
+
+def demand_forecast_zone_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import models
+
+    return models.demand_forecast(trips(spark, root))
+
+
+def zone_clusters_by_hourly_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.operators import models
+
+    return models.zone_clusters(trips(spark, root), zone_lookup(spark, root))
