@@ -121,3 +121,20 @@ def duration_seconds(start: str | Column, end: str | Column) -> Column:
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
     """Minutes from ``start`` to ``end`` (seconds / 60)."""
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(60_000_000.0)
+
+
+def utc_instant(ts: str | Column) -> Column:
+    """A wall-clock ``timestamp_ntz`` read as UTC, as a zoned ``timestamp``.
+
+    Event-time watermarks need a zoned timestamp; reading the wall clock as
+    UTC keeps event-time arithmetic independent of the session time zone.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(ts)))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, still a ``timestamp_ntz``."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    hours = F.floor(F.timestamp_diff("MICROSECOND", epoch, _c(ts)) / F.lit(3_600_000_000))
+    return F.timestamp_add("HOUR", hours.cast("int"), epoch)

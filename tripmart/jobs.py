@@ -461,3 +461,53 @@ def zone_clusters_by_hourly_profile_job(spark: SparkSession, root: str) -> DataF
     from tripmart.operators import models
 
     return models.zone_clusters(trips(spark, root), zone_lookup(spark, root))
+
+
+# --- streams ---------------------------------------------------------------------
+
+def _trip_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from tripmart.sources.tables import stream_table
+    from tripmart.streaming import streams
+
+    return {s: stream_table(spark, root, t, streams.landed_schema(s))
+            for s, t in (("green", GREEN_TRIPS), ("yellow", YELLOW_TRIPS))}
+
+
+def stream_land_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the delivered lines as a stream, then report rows landed per service month."""
+    from tripmart.sources.tables import stream_table
+    from tripmart.streaming import streams
+
+    out = run_folder(spark, "stream_land_feed_lines")
+    lines = stream_table(spark, root, FEED_LINES, streams.LINES_SCHEMA, max_files=1)
+    streams.run_to_end(streams.land_feed_lines_stream(spark, lines, f"{out}/landed",
+                                                      f"{out}/checkpoint"))
+    return streams.landed_month_counts(spark, f"{out}/landed")
+
+
+def stream_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.streaming import streams
+
+    out = run_folder(spark, "stream_revenue_by_zone")
+    streams.run_to_end(streams.revenue_by_zone_stream(
+        spark, _trip_streams(spark, root), zone_lookup(spark, root), f"{out}/report",
+        f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/report")
+
+
+def stream_hourly_pickups_watermark_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.streaming import streams
+
+    out = run_folder(spark, "stream_hourly_pickups_watermark")
+    streams.run_to_end(streams.hourly_pickups_stream(
+        spark, _trip_streams(spark, root), f"{out}/hourly", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/hourly")
+
+
+def stream_duplicate_drop_job(spark: SparkSession, root: str) -> DataFrame:
+    from tripmart.streaming import streams
+
+    out = run_folder(spark, "stream_duplicate_drop")
+    streams.run_to_end(streams.dedupe_trips_stream(
+        spark, _trip_streams(spark, root), f"{out}/trips", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/trips")

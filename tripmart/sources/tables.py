@@ -31,3 +31,24 @@ def read_feed(spark: SparkSession, root: str, service: str) -> DataFrame:
     from tripmart.sources.feeds import LANDED_TABLES
 
     return read_table(spark, root, LANDED_TABLES[service])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema, max_files: int | None = None):
+    """A file stream of one table: its folder's files, or the single file under ``root``."""
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        folder, pattern = path, "*.parquet"
+    else:
+        folder, pattern = root, f"{name}.parquet"
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
