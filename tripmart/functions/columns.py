@@ -42,12 +42,24 @@ def exact_sum(c: str | Column, scale: int = 2) -> Column:
     Values are summed as whole units of ``10**-scale`` (cents by default) in
     64-bit integers, so the total does not depend on row order or partitioning,
     and the exact total is returned as a double.  Nulls are skipped and an
-    all-null group gives null.  Under ANSI mode an overflow raises instead of
-    wrapping.
+    all-null group gives null.  ``try_sum`` never wraps: a total beyond the
+    64-bit range (9.2e16 currency units at cent scale) gives null.
     """
     factor = 10**scale
     units = F.rint(_c(c) * F.lit(float(factor))).cast(T.LongType())
-    return F.sum(units) / F.lit(float(factor))
+    return F.try_sum(units) / F.lit(float(factor))
+
+
+def exact_mean(c: str | Column, scale: int = 6) -> Column:
+    """Mean of a numeric column that does not depend on row order or partitioning.
+
+    Values are summed as integers of ``10**-scale`` units (micro-units by
+    default, so each value moves by at most half a micro-unit) and divided by
+    the count of non-null values; null when there are none.
+    """
+    factor = float(10**scale)
+    units = F.rint(_c(c) * F.lit(factor)).cast(T.LongType())
+    return F.try_sum(units) / F.count(_c(c)) / F.lit(factor)
 
 
 def exact_total(c: str | Column, scale: int = 2) -> Column:

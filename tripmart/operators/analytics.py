@@ -17,7 +17,7 @@ from tripmart.operators.conform import FEED_ROWS_SQL, UNIFIED_TRIPS_SQL
 from tripmart.operators.zones import (
     JOIN_BOTH_ZONES_SQL,
     ZONE_DIMENSION_SQL,
-    broadcast_if_small,
+    is_small,
     join_both_zones,
     join_pickup_zone,
     zone_dimension,
@@ -133,7 +133,7 @@ def cumulative_revenue_by_zone(report: DataFrame) -> DataFrame:
     return rows.select(
         "revenue_zone", "revenue_month", "service_type",
         F.col("revenue_monthly_fare").alias("fare"),
-        (F.sum(exact_total("revenue_monthly_fare")).over(w) / 100.0).alias("running_fare"),
+        (F.try_sum(exact_total("revenue_monthly_fare")).over(w) / 100.0).alias("running_fare"),
     )
 
 
@@ -177,7 +177,8 @@ def airport_ids(zones: DataFrame) -> DataFrame:
     """Distinct zone IDs whose service zone is 'airport' (trimmed, any case)."""
     dim = zone_dimension(zones)
     is_airport = F.lower(F.regexp_replace("service_zone", r"^\s+|\s+$", "")) == "airport"
-    return broadcast_if_small(dim.where(is_airport).select("zone_id").distinct())
+    ids = dim.where(is_airport).select("zone_id").distinct()
+    return F.broadcast(ids) if is_small(zones) else ids
 
 
 def airport_trip_share(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import exact_sum, exact_total, month_of_date, month_start
 from tripmart.operators.conform import FEED_ROWS_SQL, UNIFIED_TRIPS_SQL, tag_feed_rows
-from tripmart.operators.zones import ZONE_DIMENSION_SQL, broadcast_if_small, zone_dimension
+from tripmart.operators.zones import ZONE_DIMENSION_SQL, is_small, zone_dimension
 from tripmart.sources.feeds import DROPOFF, PICKUP
 
 _AUDIT_COLUMNS = [
@@ -31,8 +31,9 @@ def feed_rows(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def zone_ids(zones: DataFrame) -> DataFrame:
-    """Distinct integer IDs of the lookup, broadcast when small."""
-    return broadcast_if_small(zone_dimension(zones).select("zone_id").distinct())
+    """Distinct integer IDs of the lookup, broadcast when the lookup is small."""
+    ids = zone_dimension(zones).select("zone_id").distinct()
+    return F.broadcast(ids) if is_small(zones) else ids
 
 
 def flag_known_zone(df: DataFrame, zones: DataFrame, id_column: str, flag: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import exact_sum, month_start
+from tripmart.functions.columns import exact_mean, exact_sum, month_start
 from tripmart.operators.zones import join_both_zones
 from tripmart.sources.feeds import CHARGE_COLUMNS, PICKUP
 
@@ -33,7 +33,7 @@ def revenue_measures() -> list[Column]:
     sums = [exact_sum(src).alias(dst) for src, dst in CHARGE_COLUMNS]
     return sums + [
         F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),
+        exact_mean("trip_distance").alias("avg_monthly_trip_distance"),
     ]
 
 
@@ -74,19 +74,20 @@ SELECT
     CAST(trunc(CAST(pickup_datetime AS DATE), 'MM') AS TIMESTAMP_NTZ) AS revenue_month,
     service_type,
     -- exact money sums, in cents
-    SUM(CAST(rint(fare_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_fare,
-    SUM(CAST(rint(extra * 100) AS BIGINT)) / 100.0 AS revenue_monthly_extra,
-    SUM(CAST(rint(mta_tax * 100) AS BIGINT)) / 100.0 AS revenue_monthly_mta_tax,
-    SUM(CAST(rint(tip_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tip_amount,
-    SUM(CAST(rint(tolls_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tolls_amount,
-    SUM(CAST(rint(improvement_surcharge * 100) AS BIGINT)) / 100.0
+    try_sum(CAST(rint(fare_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_fare,
+    try_sum(CAST(rint(extra * 100) AS BIGINT)) / 100.0 AS revenue_monthly_extra,
+    try_sum(CAST(rint(mta_tax * 100) AS BIGINT)) / 100.0 AS revenue_monthly_mta_tax,
+    try_sum(CAST(rint(tip_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tip_amount,
+    try_sum(CAST(rint(tolls_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tolls_amount,
+    try_sum(CAST(rint(improvement_surcharge * 100) AS BIGINT)) / 100.0
         AS revenue_monthly_improvement_surcharge,
-    SUM(CAST(rint(total_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_total_amount,
-    SUM(CAST(rint(congestion_surcharge * 100) AS BIGINT)) / 100.0
+    try_sum(CAST(rint(total_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_total_amount,
+    try_sum(CAST(rint(congestion_surcharge * 100) AS BIGINT)) / 100.0
         AS revenue_monthly_congestion_surcharge,
     -- averages
     CAST(AVG(passenger_count) AS DOUBLE) AS avg_monthly_passenger_count,
-    CAST(AVG(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
+    try_sum(CAST(rint(trip_distance * 1000000) AS BIGINT)) / COUNT(trip_distance) / 1000000.0
+        AS avg_monthly_trip_distance
 FROM trips_data
 GROUP BY 1, 2, 3
 """

@@ -19,18 +19,22 @@ from tripmart.functions.columns import zone_id
 from tripmart.sources.feeds import ZONE_ATTRIBUTES
 
 # Largest dimension (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the frame turns out to be large; a large frame is returned unhinted.
+    Reads at most ``max_rows + 1`` rows of a constant column, so the check
+    stays cheap (and bounded) even when the frame turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows, else leave
+    the join strategy to Spark (shuffle join, with AQE skew splitting)."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -54,22 +58,32 @@ def role_dimension(zones: DataFrame, role: str, attributes=ZONE_ATTRIBUTES) -> D
 
 
 def _attach(trips: DataFrame, dim: DataFrame, trip_key: str, dim_key: str,
-            max_rows: int) -> DataFrame:
-    dim = broadcast_if_small(dim, max_rows)
+            broadcast: bool) -> DataFrame:
+    dim = F.broadcast(dim) if broadcast else dim
     return trips.join(dim, trips[trip_key] == dim[dim_key], "inner").drop(dim_key)
 
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, attributes=ZONE_ATTRIBUTES,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Trips with their pickup zone's attributes; unmatched or null pickups drop out."""
+                     max_rows: int = MAX_BROADCAST_ROWS,
+                     broadcast: bool | None = None) -> DataFrame:
+    """Trips with their pickup zone's attributes; unmatched or null pickups drop out.
+
+    The lookup is broadcast when it has at most ``max_rows`` rows (checked
+    here unless the caller passes ``broadcast``).
+    """
+    if broadcast is None:
+        broadcast = is_small(zones, max_rows)
     return _attach(trips, role_dimension(zones, "pickup", attributes), "PULocationID",
-                   "pickup_zone_id", max_rows)
+                   "pickup_zone_id", broadcast)
 
 
 def join_dropoff_zone(trips: DataFrame, zones: DataFrame, attributes=ZONE_ATTRIBUTES,
-                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                      max_rows: int = MAX_BROADCAST_ROWS,
+                      broadcast: bool | None = None) -> DataFrame:
+    if broadcast is None:
+        broadcast = is_small(zones, max_rows)
     return _attach(trips, role_dimension(zones, "dropoff", attributes), "DOLocationID",
-                   "dropoff_zone_id", max_rows)
+                   "dropoff_zone_id", broadcast)
 
 
 def join_both_zones(trips: DataFrame, zones: DataFrame,
@@ -78,10 +92,12 @@ def join_both_zones(trips: DataFrame, zones: DataFrame,
 
     Output: the trip columns, then ``pickup_Borough``, ``pickup_Zone``,
     ``pickup_service_zone``, ``dropoff_Borough``, ``dropoff_Zone``,
-    ``dropoff_service_zone``.  No ``LocationID`` column is kept.
+    ``dropoff_service_zone``.  No ``LocationID`` column is kept.  The lookup's
+    size is checked once for both roles.
     """
-    with_pickup = join_pickup_zone(trips, zones, max_rows=max_rows)
-    return join_dropoff_zone(with_pickup, zones, max_rows=max_rows)
+    broadcast = is_small(zones, max_rows)
+    with_pickup = join_pickup_zone(trips, zones, broadcast=broadcast)
+    return join_dropoff_zone(with_pickup, zones, broadcast=broadcast)
 
 
 def fact_trips(trips: DataFrame, zones: DataFrame,
@@ -94,7 +110,7 @@ def revenue_with_zone_names(report: DataFrame, zones: DataFrame,
                             max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach pickup borough and zone name to a report keyed by location ID."""
     dim = role_dimension(zones, "pickup", ["Borough", "Zone"])
-    dim = broadcast_if_small(dim, max_rows)
+    dim = F.broadcast(dim) if is_small(zones, max_rows) else dim
     return report.join(dim, report["revenue_zone"] == dim["pickup_zone_id"], "inner").drop(
         "pickup_zone_id"
     )
