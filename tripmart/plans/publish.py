@@ -54,15 +54,25 @@ def _report_columns(df: DataFrame) -> DataFrame:
     return df.select(*REPORT_COLUMNS)
 
 
-def publish_append(spark: SparkSession, report: DataFrame, table: str) -> DataFrame:
+def publish_append(spark: SparkSession, report: DataFrame, table: str,
+                   format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Append the whole report; returns (rows_appended, table_rows) as one row.
 
-    ``report`` is read twice (to count and to append), so pass a written
-    report read back from storage rather than a recomputed plan.
+    ``table`` is a path for file formats; for ``format="jdbc"`` pass the
+    connection in ``options`` (url, dbtable, ...).  ``report`` is read twice
+    (to count and to append), so pass a written report read back from
+    storage rather than a recomputed plan.
     """
+    options = options or {}
     appended = report.count()
-    _report_columns(report).write.mode("append").parquet(table)
-    total = spark.read.parquet(table).count()
+    writer = _report_columns(report).write.format(format).options(**options).mode("append")
+    reader = spark.read.format(format).options(**options)
+    if format == "jdbc":
+        writer.save()
+        total = reader.load().count()
+    else:
+        writer.save(table)
+        total = reader.load(table).count()
     return spark.createDataFrame([(appended, total)], "rows_appended bigint, table_rows bigint")
 
 

@@ -61,9 +61,13 @@ def with_file_attributes(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``source_file`` and its header line (line 1)."""
+    """One row per file: ``source_file`` and its header line (line 1).
+
+    Copies of a file's line 1 collapse to one row, so they never multiply the
+    file's lines when headers are joined back.
+    """
     return lines.where(F.col("line_no") == 1).select(
-        "source_file", F.col("line").alias("header"))
+        "source_file", F.col("line").alias("header")).dropDuplicates(["source_file"])
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
