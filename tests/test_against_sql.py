@@ -38,6 +38,7 @@ CASES = {
     "unify_all_columns": (jobs.unify_all_columns_job, conform.UNIFY_ALL_COLUMNS_SQL),
     "dedupe_trips": (jobs.dedupe_trips_job, conform.DEDUPE_TRIPS_SQL),
     "count_by_service": (jobs.count_by_service_job, conform.COUNT_BY_SERVICE_SQL),
+    "sql_count_by_service": (jobs.sql_count_by_service_job, conform.SQL_COUNT_BY_SERVICE_SQL),
     "join_pickup_zone": (jobs.join_pickup_zone_job, zones.JOIN_PICKUP_ZONE_SQL),
     "join_both_zones": (jobs.join_both_zones_job, zones.JOIN_BOTH_ZONES_SQL),
     "revenue_by_zone": (jobs.revenue_by_zone_job, revenue.REVENUE_BY_ZONE_SQL),

@@ -108,6 +108,10 @@ def revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_zone(trips(spark, root), zone_lookup(spark, root))
 
 
+def sql_count_by_service_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.sql_count_by_service(spark, trips(spark, root))
+
+
 def sql_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
     enriched = zones.join_both_zones(trips(spark, root), zone_lookup(spark, root))
     return revenue.sql_revenue_by_zone(spark, enriched)

@@ -183,3 +183,7 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
   payment_type, congestion_surcharge, 'yellow' AS service_type
 FROM (SELECT DISTINCT * FROM yellow_trips)
 """
+
+SQL_COUNT_BY_SERVICE_SQL = f"""
+SELECT service_type, COUNT(*) AS "count(1)" FROM ({UNIFIED_TRIPS_SQL}) t GROUP BY service_type
+"""

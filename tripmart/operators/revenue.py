@@ -93,6 +93,24 @@ GROUP BY 1, 2, 3
 """
 
 
+# Trips per service in Spark SQL over the session view ``trips_data`` of the
+# unified trips, grouping by ordinal.
+COUNT_BY_SERVICE_VIEW_QUERY = """
+SELECT
+    service_type,  -- green or yellow
+    count(1)
+FROM trips_data
+GROUP BY 1
+"""
+
+
+def sql_count_by_service(spark: SparkSession, trips: DataFrame,
+                         view: str = "trips_data") -> DataFrame:
+    """Trips per service answered in SQL over a session view of the unified trips."""
+    trips.createOrReplaceTempView(view)
+    return spark.sql(COUNT_BY_SERVICE_VIEW_QUERY.replace("FROM trips_data", f"FROM {view}"))
+
+
 def sql_revenue_by_zone(spark: SparkSession, enriched: DataFrame,
                         view: str = "trips_data") -> DataFrame:
     """The flagship report answered in SQL over a session view of the enriched trips."""

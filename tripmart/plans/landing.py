@@ -87,12 +87,11 @@ def missing_months(spark: SparkSession, log: DataFrame, end: dt.date | str, n: i
     return wanted.join(landed_months(log), ["service_type", "source_month"], "left_anti")
 
 
-def log_events(spark: SparkSession, log: DataFrame, events: list[tuple[str, dt.date]],
-               event: str, run_id: int) -> DataFrame:
-    """New log rows for ``events`` (service, month), with ids after the log's largest."""
-    next_id = (log.agg(F.max("log_id")).first()[0] or 0) + 1
+def log_events(spark: SparkSession, events: list[tuple[str, dt.date]], event: str,
+               run_id: int, first_id: int) -> DataFrame:
+    """Log rows for ``events`` (service, month), numbered from ``first_id``."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    rows = [(next_id + i, run_id, s, m, event, now) for i, (s, m) in enumerate(events)]
+    rows = [(first_id + i, run_id, s, m, event, now) for i, (s, m) in enumerate(events)]
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
@@ -176,16 +175,18 @@ def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_
                                          "rows_landed bigint")
     if strict_headers:
         check_headers(lines.where(file_service().isin(sorted({s for s, _ in todo}))))
-    run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
-    log_events(spark, log, todo, "started", run_id).write.mode("append").parquet(log_path)
+    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l")).first()
+    run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
+    log_events(spark, todo, "started", run_id, first_id).write.mode("append").parquet(log_path)
 
     for service in sorted({s for s, _ in todo}):
         months = [m for s, m in todo if s == service]
         rows = typed_rows(lines, service).where(F.col("source_month").isin(months))
         write_months(rows, table_path(landed_root, LANDED_TABLES[service]), compression)
 
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    log_events(spark, log, todo, "committed", run_id).write.mode("append").parquet(log_path)
+    # Single writer per log: the committed events follow this run's started events.
+    log_events(spark, todo, "committed", run_id, first_id + len(todo)).write.mode(
+        "append").parquet(log_path)
     return landed_counts(spark, landed_root, todo)
 
 
