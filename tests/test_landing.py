@@ -67,3 +67,20 @@ def test_spread_into_files_is_even_and_keeps_rows(spark):
     month = yellow.where("source_month = DATE'2023-01-01'")
     assert back.exceptAll(month.select(*back.columns)).count() == 0
     assert month.select(*back.columns).exceptAll(back).count() == 0
+
+
+def test_single_file_export_and_create_only_save(spark):
+    import pytest
+
+    from tripmart import jobs
+
+    root = data_root("sf0.01")
+    out = run_folder(spark, "test_exports")
+    fact = jobs.fact_trips_job(spark, root)
+    publish.sink_single_file(fact, f"{out}/single")
+    files = [f for f in os.listdir(f"{out}/single") if f.endswith(".parquet")]
+    assert len(files) == 1
+    assert spark.read.parquet(f"{out}/single").count() == fact.count()
+    publish.sink_create_only(fact.limit(1), f"{out}/once")
+    with pytest.raises(Exception, match="already exists"):
+        publish.sink_create_only(fact.limit(1), f"{out}/once")

@@ -210,19 +210,25 @@ def landed_counts(spark: SparkSession, landed_root: str,
 
 
 def redelivery_reconciliation(lines: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Delivered data lines against landed rows for each re-delivered service month."""
-    delivered = data_lines(lines).groupBy("service_type", "source_month").agg(
-        F.count(F.lit(1)).alias("delivered_rows"))
-    keys = broadcast_if_small(delivered.select("service_type", "source_month"))
+    """Delivered data lines against landed rows for each re-delivered service month.
+
+    The delivered months come from file names alone (one small distinct), so
+    the landed tables are scanned only for those months and the delivered
+    lines are parsed once, for their counts.
+    """
+    months = delivered_months(lines).where(F.col("source_month").isNotNull())
+    months = broadcast_if_small(months)
     parts = []
     for service, df in feeds.items():
-        months = keys.where(F.col("service_type") == service).select("source_month")
-        landed = df.select("source_month").join(months, "source_month", "left_semi")
+        wanted = months.where(F.col("service_type") == service).select("source_month")
+        landed = df.select("source_month").join(wanted, "source_month", "left_semi")
         parts.append(landed.groupBy("source_month").agg(F.count(F.lit(1)).alias("landed_rows"))
                      .withColumn("service_type", F.lit(service)))
     landed = parts[0]
     for p in parts[1:]:
         landed = landed.unionByName(p)
+    delivered = data_lines(lines).groupBy("service_type", "source_month").agg(
+        F.count(F.lit(1)).alias("delivered_rows"))
     out = landed.join(delivered, ["service_type", "source_month"], "inner")
     return out.select("service_type", "source_month", "landed_rows", "delivered_rows",
                       (F.col("delivered_rows") - F.col("landed_rows")).alias("difference"))
