@@ -14,8 +14,11 @@ from tests.conftest import assert_same_rows, data_root, duck
 from tripmart import jobs
 from tripmart.operators import analytics, audits, conform, revenue, zones
 from tripmart.plans import landing, publish
+from tripmart.streaming import streams
 
 CASES = {
+    "filter_vendor": (jobs.filter_vendor_job, jobs.FILTER_VENDOR_SQL),
+    "stream_land_feed_lines": (jobs.stream_land_feed_lines_job, streams.STREAM_LAND_FEED_LINES_SQL),
     "fact_trips": (jobs.fact_trips_job, zones.FACT_TRIPS_SQL),
     "fact_single_file_export": (jobs.fact_single_file_export_job, zones.FACT_TRIPS_SQL),
     "monthly_revenue_batch": (jobs.monthly_revenue_batch_job, revenue.MONTHLY_REVENUE_BATCH_SQL),

@@ -102,9 +102,14 @@ def _bag(rows):
     return Counter(tuple(norm(v) for v in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def root():
-    return data_root("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    if request.param == "odd":
+        path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+        if not os.path.isdir(path):
+            pytest.skip("no odd tables")
+        return path
+    return data_root(request.param)
 
 
 def test_scan_window_matches_reference(spark, root):

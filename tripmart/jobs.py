@@ -97,6 +97,14 @@ def filter_vendor_job(spark: SparkSession, root: str, vendor: int = 2) -> DataFr
         "PULocationID", "DOLocationID")
 
 
+# DuckDB: yellow trips of vendor 2, pickup time twice and both location IDs.
+FILTER_VENDOR_SQL = """
+SELECT tpep_pickup_datetime, tpep_pickup_datetime AS tpep_pickup_datetime_2, PULocationID,
+  DOLocationID
+FROM yellow_trips WHERE VendorID = 2
+"""
+
+
 def preview_rows_job(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
     """The first ``n`` rows of the yellow table, in no defined order."""
     return read_table(spark, root, YELLOW_TRIPS).limit(n)

@@ -25,6 +25,7 @@ from tripmart.functions.months import as_month, month_window, window_months
 from tripmart.operators.zones import broadcast_if_small
 from tripmart.sources.feeds import FEEDS, LANDED_TABLES
 from tripmart.sources.raw_lines import (
+    bind_fields,
     data_lines,
     file_month,
     file_service,
@@ -179,9 +180,11 @@ def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_
     run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
     log_events(spark, todo, "started", run_id, first_id).write.mode("append").parquet(log_path)
 
+    data = data_lines(lines)
     for service in sorted({s for s, _ in todo}):
         months = [m for s, m in todo if s == service]
-        rows = typed_rows(lines, service).where(F.col("source_month").isin(months))
+        mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
+        rows = bind_fields(mine, FEEDS[service], keep=["source_month"])
         write_months(rows, table_path(landed_root, LANDED_TABLES[service]), compression)
 
     # Single writer per log: the committed events follow this run's started events.

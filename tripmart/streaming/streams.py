@@ -170,3 +170,14 @@ def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input; re-raise its failure."""
     _run(query)
 
+
+
+def _stream_landing_sql() -> str:
+    from tripmart.plans.landing import LAND_NEW_FEED_FILES_SQL
+
+    return LAND_NEW_FEED_FILES_SQL.replace("FROM landing_log GROUP BY ALL",
+                                           "FROM landing_log WHERE false GROUP BY ALL")
+
+
+# DuckDB: every delivered service month with its data lines (no landing log).
+STREAM_LAND_FEED_LINES_SQL = _stream_landing_sql()
