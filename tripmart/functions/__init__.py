@@ -1,0 +1 @@
+"""Column expressions and month arithmetic used across the jobs."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: conform, zones, revenue, audits, analytics, approx, graph, models."""

@@ -1,0 +1 @@
+"""Jobs that write: landing, publishing, the monthly batch and per-run folders."""

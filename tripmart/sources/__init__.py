@@ -1,0 +1 @@
+"""Feed descriptions, table loading and delivered-file parsing."""
