@@ -230,11 +230,27 @@ def infer_types(lines: DataFrame) -> DataFrame:
     ``inferred_type``, the narrowest of int, bigint, double, timestamp that
     every non-empty field at that position satisfies, else string (also when
     no field is non-empty).  Fields past the header's count are ignored.
+
+    Header widths are computed once per file; data lines are split by
+    ``from_csv`` at the widest header's width (one small aggregate), then
+    exploded into (position, value) pairs that a partial aggregate reduces
+    to four flags per file and position.
     """
-    data = with_headers(lines).where(data_line_flag())
-    fields = data.select("source_file", F.size(F.split("header", FIELD_SPLIT, -1)).alias("_w"),
-                         F.posexplode(split_fields("line")).alias("_p", "_v"))
-    fields = fields.where((F.col("_p") < F.col("_w")) & (F.col("_v") != ""))
+    cols = headers(lines).select("source_file", F.posexplode(split_fields("header"))
+                                 .alias("_p", "column_name"))
+    widths = cols.groupBy("source_file").agg(F.count(F.lit(1)).alias("_w"))
+    widest = widths.agg(F.max("_w")).first()[0] or 0
+    if widest == 0:
+        return cols.select("source_file", (F.col("_p") + 1).cast("int").alias("position"),
+                           "column_name", F.lit("string").alias("inferred_type"))
+    schema = ", ".join(f"`f{i}` string" for i in range(widest))
+    h = broadcast_if_small(headers(lines).join(widths, "source_file"), MAX_BROADCAST_FILES)
+    data = lines.join(h, "source_file", "left").where(data_line_flag())
+    parsed = data.select("source_file", "_w", F.from_csv("line", schema).alias("_f"))
+    fields = parsed.select("source_file", "_w", F.posexplode(F.array(
+        *[F.col(f"_f.f{i}") for i in range(widest)])).alias("_p", "_v"))
+    fields = fields.where((F.col("_p") < F.col("_w")) & F.col("_v").isNotNull()
+                          & (F.col("_v") != ""))
     v = F.col("_v")
     stats = fields.groupBy("source_file", (F.col("_p") + 1).alias("position")).agg(
         F.bool_and(parse_int(v).isNotNull()).alias("_int"),
@@ -242,8 +258,6 @@ def infer_types(lines: DataFrame) -> DataFrame:
         F.bool_and(parse_double(v).isNotNull()).alias("_double"),
         F.bool_and(parse_timestamp(v).isNotNull()).alias("_ts"),
     )
-    cols = headers(lines).select("source_file", F.posexplode(split_fields("header"))
-                                 .alias("_p", "column_name"))
     cols = cols.select("source_file", (F.col("_p") + 1).alias("position"), "column_name")
     joined = cols.join(stats, ["source_file", "position"], "left")
     inferred = (F.when(F.col("_int"), "int").when(F.col("_bigint"), "bigint")
