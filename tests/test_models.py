@@ -53,3 +53,30 @@ def test_zone_clusters_cover_zones(spark, root):
     rows = jobs.zone_clusters_by_hourly_profile_job(spark, root).collect()
     assert rows and all(0 <= r["cluster"] < 6 for r in rows)
     assert len({r["cluster"] for r in rows}) > 1
+
+
+ELIGIBLE = """
+WITH r AS ({rows}), e AS (
+  SELECT service_type, source_month,
+    epoch_us(dropoff_datetime - pickup_datetime) / 60000000.0 AS m, trip_distance,
+    fare_amount, tip_amount, payment_type
+  FROM r)
+SELECT service_type, COUNT(*) AS n FROM e
+WHERE source_month BETWEEN DATE '2023-07-01' AND DATE '2023-12-01' AND {cond}
+GROUP BY ALL
+"""
+TIMED = "m BETWEEN 1 AND 180 AND trip_distance > 0 AND trip_distance <= 200"
+
+
+@pytest.mark.parametrize("job, cond", [
+    (jobs.fare_model_job, TIMED + " AND fare_amount > 0 AND fare_amount <= 500"),
+    (jobs.trip_duration_model_job, TIMED),
+    (jobs.tip_amount_model_job, "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0"),
+])
+def test_model_test_rows(spark, root, job, cond):
+    from tests.conftest import duck
+    from tripmart.operators.conform import FEED_ROWS_SQL
+
+    expected = dict(duck(root).execute(ELIGIBLE.format(rows=FEED_ROWS_SQL, cond=cond)).fetchall())
+    got = {r["service_type"]: r["test_rows"] for r in job(spark, root).collect()}
+    assert got == expected

@@ -104,3 +104,40 @@ def test_duplicate_drop_stream_removes_close_repeats(spark, tmp_path):
     streams.run_to_end(streams.dedupe_trips_stream(spark, feeds, f"{out}/trips",
                                                    f"{out}/checkpoint"))
     assert spark.read.parquet(f"{out}/trips").count() == 3
+
+
+def _trip_rows(spark, times):
+    # Made-up yellow trips for the test: one per pickup time, all in zone 10.
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    return df.select(
+        F.lit(1).alias("VendorID"), F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"),
+        F.col("t").cast("timestamp_ntz").alias("tpep_dropoff_datetime"),
+        F.lit(1).alias("passenger_count"), F.lit(1.0).alias("trip_distance"),
+        F.lit(1).alias("RatecodeID"), F.lit("N").alias("store_and_fwd_flag"),
+        F.lit(10).alias("PULocationID"), F.lit(20).alias("DOLocationID"),
+        F.lit(1).alias("payment_type"),
+        *[F.lit(1.0).alias(c) for c in ["fare_amount", "extra", "mta_tax", "tip_amount",
+                                         "tolls_amount", "improvement_surcharge",
+                                         "total_amount", "congestion_surcharge"]],
+        F.to_date(F.lit("2023-01-01")).alias("source_month"))
+
+
+def test_hourly_watermark_drops_late_rows(spark, tmp_path):
+    inbox = str(tmp_path / "yellow")
+    out = run_folder(spark, "test_stream_watermark")
+    waves = [
+        ["2023-01-01 10:05:00", "2023-01-01 10:40:00", "2023-01-01 14:10:00"],
+        # 10:50 is four hours behind the latest pickup seen: too late, dropped.
+        # 13:30 is within the one-hour lateness of 14:10: kept.
+        ["2023-01-01 10:50:00", "2023-01-01 13:30:00", "2023-01-01 18:00:00"],
+    ]
+    for i, times in enumerate(waves):
+        _trip_rows(spark, times).coalesce(1).write.parquet(f"{inbox}/part{i}")
+        _arrive(_files(inbox)[i:i + 1], str(tmp_path / "arrivals"))
+        feeds = {"yellow": spark.readStream.schema(streams.landed_schema("yellow"))
+                 .parquet(str(tmp_path / "arrivals"))}
+        streams.run_to_end(streams.hourly_pickups_stream(spark, feeds, f"{out}/hourly",
+                                                         f"{out}/checkpoint"))
+    got = {(r["hour_start"].hour, r["trips"]) for r in spark.read.parquet(f"{out}/hourly").collect()}
+    # Hours close once the watermark passes them; 18:00 is still open at the end.
+    assert got == {(10, 2), (13, 1), (14, 1)}
