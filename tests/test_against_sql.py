@@ -17,6 +17,7 @@ from tripmart.plans import landing, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "stream_revenue_by_zone": (jobs.stream_revenue_by_zone_job, revenue.REVENUE_BY_ZONE_SQL),
     "filter_vendor": (jobs.filter_vendor_job, jobs.FILTER_VENDOR_SQL),
     "stream_land_feed_lines": (jobs.stream_land_feed_lines_job, streams.STREAM_LAND_FEED_LINES_SQL),
     "fact_trips": (jobs.fact_trips_job, zones.FACT_TRIPS_SQL),
