@@ -15,7 +15,7 @@ def trips_frame(spark, pairs):
     return spark.createDataFrame(pairs, "PULocationID int, DOLocationID int")
 
 
-def reference_pagerank(pairs, d=0.85, iters=500):
+def numpy_pagerank(pairs, d=0.85, iters=500):
     nodes = sorted({x for p in pairs for x in p if x is not None})
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
@@ -32,7 +32,7 @@ def reference_pagerank(pairs, d=0.85, iters=500):
     return dict(zip(nodes, r))
 
 
-def reference_hops(pairs, source):
+def python_hops(pairs, source):
     adj = {}
     for u, v in pairs:
         if u is not None and v is not None:
@@ -54,7 +54,7 @@ SMALL = [(1, 2), (2, 3), (3, 1), (1, 2), (3, 3), (2, 5), (7, None), (None, 4), (
 
 def test_pagerank_small_graph(spark):
     got = {r["zone_id"]: r["rank"] for r in graph.pagerank(trips_frame(spark, SMALL)).collect()}
-    expected = reference_pagerank(SMALL)
+    expected = numpy_pagerank(SMALL)
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert abs(got[k] - v) < 1e-9
@@ -63,7 +63,7 @@ def test_pagerank_small_graph(spark):
 
 def test_hops_small_graph(spark):
     got = {r["zone_id"]: r["hops"] for r in graph.hops_from(trips_frame(spark, SMALL), 1).collect()}
-    assert got == reference_hops(SMALL, 1) == {1: 0, 2: 1, 3: 2, 5: 2}
+    assert got == python_hops(SMALL, 1) == {1: 0, 2: 1, 3: 2, 5: 2}
 
 
 def test_pagerank_and_hops_on_trips(spark):
@@ -74,8 +74,8 @@ def test_pagerank_and_hops_on_trips(spark):
         pairs += list(zip(tab.column(0).to_pylist(), tab.column(1).to_pylist()))
     trips = trips_frame(spark, pairs)
     got = {r["zone_id"]: r["rank"] for r in graph.pagerank(trips).collect()}
-    expected = reference_pagerank(pairs)
+    expected = numpy_pagerank(pairs)
     assert set(got) == set(expected)
     assert max(abs(got[k] - v) for k, v in expected.items()) < 1e-9
     hops = {r["zone_id"]: r["hops"] for r in graph.hops_from(trips, 161).collect()}
-    assert hops == reference_hops(pairs, 161)
+    assert hops == python_hops(pairs, 161)

@@ -1,6 +1,6 @@
 """Raw feed-line parsing against a brute-force Python reading of the same lines.
 
-The reference reading below uses Python's csv module and plain regular
+The brute-force reading below uses Python's csv module and plain regular
 expressions, line by line, with no Spark involved.
 """
 
@@ -83,7 +83,7 @@ def data_rows(files):
             yield path, r
 
 
-def reference_rows(files, service, months):
+def python_rows(files, service, months):
     feed = FEEDS[service]
     out = []
     for path, r in data_rows(files):
@@ -112,10 +112,10 @@ def root(request):
     return data_root(request.param)
 
 
-def test_scan_window_matches_reference(spark, root):
+def test_scan_window_matches_brute_force(spark, root):
     months = {dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)}
     got = jobs.scan_csv_window_job(spark, root).collect()
-    assert _bag(tuple(r) for r in got) == _bag(reference_rows(load_lines(root), "yellow", months))
+    assert _bag(tuple(r) for r in got) == _bag(python_rows(load_lines(root), "yellow", months))
 
 
 def test_scan_window_names_missing_months(spark, root):
@@ -123,13 +123,13 @@ def test_scan_window_names_missing_months(spark, root):
         jobs.scan_csv_window_job(spark, root, "yellow", "2024-01", 4)
 
 
-def test_convert_month_matches_reference(spark, root):
+def test_convert_month_matches_brute_force(spark, root):
     got = jobs.convert_month_overwrite_job(spark, root).collect()
-    expected = reference_rows(load_lines(root), "green", {dt.date(2024, 2, 1)})
+    expected = python_rows(load_lines(root), "green", {dt.date(2024, 2, 1)})
     assert _bag(tuple(r) for r in got) == _bag(expected)
 
 
-def test_validate_lines_matches_reference(spark, root):
+def test_validate_lines_matches_brute_force(spark, root):
     files = load_lines(root)
     expected = set()
     for path, rows in files.items():
@@ -157,7 +157,7 @@ def test_validate_lines_matches_reference(spark, root):
     assert {reason for _, _, reason in expected} >= {"blank", "repeated_header", "field_count"}
 
 
-def test_infer_types_matches_reference(spark, root):
+def test_infer_types_matches_brute_force(spark, root):
     files = load_lines(root)
     expected = set()
     for path, rows in files.items():

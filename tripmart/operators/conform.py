@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.feeds import DROPOFF, FEEDS, PICKUP, SHARED_COLUMNS, Feed
+from tripmart.sources.feeds import FEEDS, SHARED_COLUMNS, Feed
 
 
 def rename_times(df: DataFrame, feed: Feed) -> DataFrame:
@@ -97,21 +97,6 @@ def dedupe_trips(feeds: dict[str, DataFrame]) -> DataFrame:
     """
     return unify_trips({s: df.dropDuplicates() for s, df in feeds.items()})
 
-
-__all__ = [
-    "DROPOFF",
-    "PICKUP",
-    "common_columns",
-    "conform_feed",
-    "dedupe_trips",
-    "rename_times",
-    "tag_feed_rows",
-    "tag_service",
-    "unify_all_columns",
-    "unify_trips",
-]
-
-
 # DuckDB SQL over views named after the landed tables, stating the unified
 # trips independently of the DataFrame code; tests compare the two.
 def unified_trips_sql(where: str = "") -> str:
