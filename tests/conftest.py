@@ -56,7 +56,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "isoformat"):
         text = v.isoformat()
         return text
@@ -66,8 +66,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if x is not None else 0)
-                 for x in row)
+    def part(x):
+        if x is None:
+            return (1, "", 0)
+        if isinstance(x, float):
+            return (0, "float", round(x, 6))
+        return (0, type(x).__name__, x)
+    return tuple(part(x) for x in row)
 
 
 def rows_of_spark(df) -> list[tuple]:
@@ -84,7 +89,7 @@ def _close(a, b) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 

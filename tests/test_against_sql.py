@@ -17,6 +17,10 @@ from tripmart.plans import landing, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "revenue_by_dropoff_zone": (jobs.revenue_by_dropoff_zone_job,
+                                revenue.REVENUE_BY_DROPOFF_ZONE_SQL),
+    "revenue_by_service_zone": (jobs.revenue_by_service_zone_job,
+                                revenue.REVENUE_BY_SERVICE_ZONE_SQL),
     "stream_revenue_by_zone": (jobs.stream_revenue_by_zone_job, revenue.REVENUE_BY_ZONE_SQL),
     "filter_vendor": (jobs.filter_vendor_job, jobs.FILTER_VENDOR_SQL),
     "stream_land_feed_lines": (jobs.stream_land_feed_lines_job, streams.STREAM_LAND_FEED_LINES_SQL),

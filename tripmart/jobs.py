@@ -116,6 +116,14 @@ def revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_zone(trips(spark, root), zone_lookup(spark, root))
 
 
+def revenue_by_dropoff_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_by_dropoff_zone(trips(spark, root), zone_lookup(spark, root))
+
+
+def revenue_by_service_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_by_service_zone(trips(spark, root), zone_lookup(spark, root))
+
+
 def sql_count_by_service_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue.sql_count_by_service(spark, trips(spark, root))
 

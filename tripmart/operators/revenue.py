@@ -56,6 +56,20 @@ def revenue_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return revenue_by_zone_from_enriched(join_both_zones(trips, zones))
 
 
+def revenue_by_dropoff_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly revenue by drop-off zone name, pickup month and service.
+
+    Same trips and measures as the flagship (both zones must match); only the
+    grouping zone changes role, showing where revenue ends rather than starts.
+    """
+    return monthly_revenue(join_both_zones(trips, zones), "dropoff_Zone")
+
+
+def revenue_by_service_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly revenue by the pickup zone's service zone (e.g. airport), month and service."""
+    return monthly_revenue(join_both_zones(trips, zones), "pickup_service_zone")
+
+
 def revenue_by_location(trips: DataFrame) -> DataFrame:
     """Monthly revenue by pickup location ID over all unified trips (no join)."""
     return monthly_revenue(trips, "PULocationID")
@@ -163,5 +177,7 @@ def revenue_by_zone_window_sql(first: str, last: str) -> str:
 # DuckDB statements of the two reports (decimal sums), used as test oracles.
 REVENUE_BY_ZONE_SQL = _revenue_sql("pickup_Zone", _sources()[1])
 REVENUE_BY_LOCATION_SQL = _revenue_sql("PULocationID", _sources()[0])
+REVENUE_BY_DROPOFF_ZONE_SQL = _revenue_sql("dropoff_Zone", _sources()[1])
+REVENUE_BY_SERVICE_ZONE_SQL = _revenue_sql("pickup_service_zone", _sources()[1])
 # The batch report: six file months ending 2023-03.
 MONTHLY_REVENUE_BATCH_SQL = revenue_by_zone_window_sql("2022-10-01", "2023-03-01")
