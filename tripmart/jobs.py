@@ -40,6 +40,7 @@ STANDARD_MONTHS = 6
 
 
 def landed_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Both landed feed tables under ``root``, keyed by service."""
     return {"green": read_table(spark, root, GREEN_TRIPS),
             "yellow": read_table(spark, root, YELLOW_TRIPS)}
 
@@ -56,36 +57,47 @@ def window_feeds(spark: SparkSession, root: str, end: dt.date, months: int) -> d
 
 
 def trips(spark: SparkSession, root: str) -> DataFrame:
+    """The unified trips of all months."""
     return unify_trips(landed_feeds(spark, root))
 
 
 def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup as stored: every column text."""
     return read_table(spark, root, TAXI_ZONES)
 
 
 # --- conform and enrich ------------------------------------------------------
 
 def unify_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both landed feeds as one trip table: shared columns in one order plus the service tag."""
     return trips(spark, root)
 
 
 def unify_all_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Both landed feeds stacked by name with every column either has.
+
+    Green's extra fields are null on yellow rows.
+    """
     return unify_all_columns(landed_feeds(spark, root))
 
 
 def dedupe_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unified trips after dropping exact repeats within each landed table."""
     return dedupe_trips(landed_feeds(spark, root))
 
 
 def join_pickup_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unified trips with the pickup zone's borough, name and service zone."""
     return zones.join_pickup_zone(trips(spark, root), zone_lookup(spark, root))
 
 
 def join_both_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unified trips enriched in both zone roles; only trips matching both survive."""
     return zones.join_both_zones(trips(spark, root), zone_lookup(spark, root))
 
 
 def count_by_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per service before any zone join."""
     return revenue.count_by_service(trips(spark, root))
 
 
@@ -113,22 +125,27 @@ def preview_rows_job(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 def revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flagship: monthly revenue by pickup zone name, pickup month and service, all months."""
     return revenue.revenue_by_zone(trips(spark, root), zone_lookup(spark, root))
 
 
 def revenue_by_dropoff_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue by drop-off zone name over trips matching both zones."""
     return revenue.revenue_by_dropoff_zone(trips(spark, root), zone_lookup(spark, root))
 
 
 def revenue_by_service_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue by the pickup zone's service zone over trips matching both zones."""
     return revenue.revenue_by_service_zone(trips(spark, root), zone_lookup(spark, root))
 
 
 def sql_count_by_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per service, answered in SQL over the session view ``trips_data``."""
     return revenue.sql_count_by_service(spark, trips(spark, root))
 
 
 def sql_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship report answered in SQL over the enriched trips as view ``trips_data``."""
     enriched = zones.join_both_zones(trips(spark, root), zone_lookup(spark, root))
     return revenue.sql_revenue_by_zone(spark, enriched)
 
@@ -136,127 +153,157 @@ def sql_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
 # --- audits ------------------------------------------------------------------
 
 def trip_quality_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality rule counts per feed and file month."""
     return audits.trip_quality_audit(landed_feeds(spark, root), zone_lookup(spark, root))
 
 
 def late_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose pickup month differs from their file's month, per feed, file and pickup month."""
     return audits.late_trips(landed_feeds(spark, root))
 
 
 def exact_duplicate_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and surplus copies per feed and file month."""
     return audits.exact_duplicate_trips(landed_feeds(spark, root))
 
 
 def zone_lookup_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Issues of the zone lookup: repeated, non-numeric or untidy IDs and missing names."""
     return audits.zone_lookup_audit(zone_lookup(spark, root))
 
 
 def unmatched_zone_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips the zone joins would drop, by service, role and location ID."""
     return audits.unmatched_zone_trips(trips(spark, root), zone_lookup(spark, root))
 
 
 def total_amount_mismatch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose total differs from the sum of their charges, per feed and file month."""
     return audits.total_amount_mismatch(landed_feeds(spark, root))
 
 
 def refund_trips_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refund trips (negative totals) and their amount per service and pickup month."""
     return audits.refund_trips_by_month(trips(spark, root))
 
 
 def congestion_charge_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Congestion surcharge charged, collected and missing per feed and file month."""
     return audits.congestion_charge_summary(landed_feeds(spark, root))
 
 
 # --- analytics ---------------------------------------------------------------
 
 def revenue_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips, fare and total by pickup borough and service."""
     return analytics.revenue_by_borough(trips(spark, root), zone_lookup(spark, root))
 
 
 def od_zone_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and fare between pickup and drop-off zone names."""
     return analytics.od_zone_matrix(trips(spark, root), zone_lookup(spark, root))
 
 
 def daily_trips_by_service_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trips, fare and total per service by pickup date."""
     return analytics.daily_trips_by_service(trips(spark, root))
 
 
 def hourly_demand_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips by weekday and hour of pickup, per service."""
     return analytics.hourly_demand_profile(trips(spark, root))
 
 
 def trip_duration_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Duration count, mean, min, max and exact lower median per feed and file month."""
     return analytics.trip_duration_stats(landed_feeds(spark, root))
 
 
 def tip_rate_by_payment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tips as a share of fares per service and payment type."""
     return analytics.tip_rate_by_payment(trips(spark, root))
 
 
 def top_zones_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten pickup zones with the highest fare revenue per service and month."""
     return analytics.top_zones_by_revenue(revenue_by_zone_job(spark, root))
 
 
 def month_over_month_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fare change against the preceding calendar month per zone and service."""
     return analytics.month_over_month_revenue(revenue_by_zone_job(spark, root))
 
 
 def cumulative_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running fare total over months per zone and service."""
     return analytics.cumulative_revenue_by_zone(revenue_by_zone_job(spark, root))
 
 
 def revenue_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fare revenue by borough, zone and month with borough subtotals and a grand total."""
     return analytics.revenue_rollup(trips(spark, root), zone_lookup(spark, root))
 
 
 def zone_rank_in_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of pickup zones by monthly trips within their borough."""
     return analytics.zone_rank_in_borough(trips(spark, root), zone_lookup(spark, root))
 
 
 def vendor_month_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, fare and trip share per vendor for each feed and file month."""
     return analytics.vendor_month_summary(landed_feeds(spark, root))
 
 
 def airport_trip_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of trips starting or ending at an airport zone per service and pickup month."""
     return analytics.airport_trip_share(trips(spark, root), zone_lookup(spark, root))
 
 
 def average_speed_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Average speed (miles per hour) per service and pickup hour."""
     return analytics.average_speed_by_hour(trips(spark, root))
 
 
 def flat_fare_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flat-fare (rate code 2) trips and fares per service and pickup month."""
     return analytics.flat_fare_trips(trips(spark, root))
 
 
 def passenger_count_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips by passenger count per service."""
     return analytics.passenger_count_distribution(trips(spark, root))
 
 
 def revenue_cube_service_payment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and fares for every subset of service, payment type and vendor."""
     return analytics.revenue_cube_service_payment(trips(spark, root))
 
 
 # --- raw delivered files -----------------------------------------------------
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lines of the delivered feed files."""
     return read_table(spark, root, FEED_LINES)
 
 
 def scan_csv_window_job(spark: SparkSession, root: str, service: str = "yellow",
                         end: str = "2024-03", months: int = 3) -> DataFrame:
+    """Typed rows of one feed's delivered files over a trailing month window."""
     return landing.scan_window(feed_lines(spark, root), service, end, months)
 
 
 def infer_csv_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    """Column types inferred from all data lines of each delivered file."""
     return raw_lines.infer_types(feed_lines(spark, root))
 
 
 def feed_file_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: feed, month, compression, header check and line counts."""
     return raw_lines.file_inventory(feed_lines(spark, root))
 
 
 def header_schema_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Header fields that differ from the feed's declared column at their position."""
     return raw_lines.header_mismatches(feed_lines(spark, root))
 
 
@@ -276,21 +323,25 @@ def validate_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivery_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered data lines against already-landed rows for re-delivered months."""
     return landing.redelivery_reconciliation(feed_lines(spark, root), landed_feeds(spark, root))
 
 
 # --- landing -----------------------------------------------------------------
 
 def landing_log(spark: SparkSession, root: str) -> DataFrame:
+    """The landing job's started/committed events."""
     return read_table(spark, root, LANDING_LOG)
 
 
 def interrupted_landings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Service months whose latest landing event is 'started' (never committed)."""
     return landing.interrupted_landings(landing_log(spark, root))
 
 
 def missing_months_job(spark: SparkSession, root: str, end: str = "2024-03",
                        months: int = 6) -> DataFrame:
+    """Months of a trailing window that are not landed yet, per feed."""
     return landing.missing_months(spark, landing_log(spark, root), end, months)
 
 
@@ -307,12 +358,14 @@ def land_new_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 def convert_month_overwrite_job(spark: SparkSession, root: str, service: str = "green",
                                 month: str = "2024-02") -> DataFrame:
+    """Parse one delivered month of one feed and replace that month of its landed table."""
     out = run_folder(spark, "convert_month_overwrite")
     return landing.convert_month(spark, feed_lines(spark, root), service, month, f"{out}/landed")
 
 
 def spread_into_n_files_job(spark: SparkSession, root: str, month: str = "2023-01",
                             files: int = 12) -> DataFrame:
+    """Rewrite one landed month as a chosen number of evenly sized files."""
     out = run_folder(spark, "spread_into_n_files")
     table = table_path(f"{out}/landed", YELLOW_TRIPS)
     landing.write_month_files(read_table(spark, root, YELLOW_TRIPS), table, month, files)
@@ -324,6 +377,7 @@ def spread_into_n_files_job(spark: SparkSession, root: str, month: str = "2023-0
 
 def fact_trips_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
                    months: int = STANDARD_MONTHS) -> DataFrame:
+    """The trip fact of a file-month window, written as Parquet and read back."""
     out = run_folder(spark, "fact_trips")
     trips_w = unify_trips(window_feeds(spark, root, landing.as_month(end), months))
     path = f"{out}/fact_trips"
@@ -334,6 +388,7 @@ def fact_trips_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD
 def fact_single_file_export_job(spark: SparkSession, root: str,
                                 end: dt.date | str = STANDARD_END,
                                 months: int = STANDARD_MONTHS) -> DataFrame:
+    """The trip fact of a file-month window exported as exactly one Parquet file."""
     out = run_folder(spark, "fact_single_file_export")
     trips_w = unify_trips(window_feeds(spark, root, landing.as_month(end), months))
     path = f"{out}/fact_trips"
@@ -349,6 +404,7 @@ def revenue_by_location_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_with_zone_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """The by-location report with pickup borough and zone name, saved once."""
     out = run_folder(spark, "revenue_with_zone_names")
     report = revenue.revenue_by_location(trips(spark, root))
     named = zones.revenue_with_zone_names(report, zone_lookup(spark, root))
@@ -357,7 +413,8 @@ def revenue_with_zone_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _warehouse_copy(spark: SparkSession, root: str, out: str) -> str:
-    return publish.copy_table(spark, table_path(root, REVENUE_PUBLISHED), f"{out}/revenue_published")
+    source = table_path(root, REVENUE_PUBLISHED)
+    return publish.copy_table(spark, source, f"{out}/revenue_published")
 
 
 def window_report(spark: SparkSession, root: str, end: dt.date | str, months: int,
@@ -371,6 +428,7 @@ def window_report(spark: SparkSession, root: str, end: dt.date | str, months: in
 
 def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
                               months: int = STANDARD_MONTHS) -> DataFrame:
+    """The monthly batch: window feeds to fact, report and an append to the warehouse table."""
     out = run_folder(spark, "monthly_revenue_batch")
     result = run_monthly_batch(spark, landed_feeds(spark, root), zone_lookup(spark, root),
                                end, months, out, _warehouse_copy(spark, root, out))
@@ -381,6 +439,7 @@ def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str
 
 def publish_append_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
                        months: int = STANDARD_MONTHS) -> DataFrame:
+    """Append the window report to a copy of the warehouse table; rows appended and total."""
     out = run_folder(spark, "publish_append")
     report = window_report(spark, root, end, months, out)
     return publish.publish_append(spark, report, _warehouse_copy(spark, root, out))
@@ -388,6 +447,7 @@ def publish_append_job(spark: SparkSession, root: str, end: dt.date | str = STAN
 
 def publish_upsert_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
                        months: int = 3) -> DataFrame:
+    """Merge the window report into a copy of the warehouse table by zone, month and service."""
     out = run_folder(spark, "publish_upsert")
     report = window_report(spark, root, end, months, out)
     return publish.publish_upsert(spark, report, _warehouse_copy(spark, root, out),
@@ -396,6 +456,7 @@ def publish_upsert_job(spark: SparkSession, root: str, end: dt.date | str = "202
 
 def publish_replace_months_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
                                months: int = 3) -> DataFrame:
+    """Replace the warehouse rows of every month the window report covers."""
     out = run_folder(spark, "publish_replace_months")
     report = window_report(spark, root, end, months, out)
     return publish.publish_replace_months(spark, report, _warehouse_copy(spark, root, out),
@@ -403,35 +464,41 @@ def publish_replace_months_job(spark: SparkSession, root: str, end: dt.date | st
 
 
 def warehouse_dedupe_job(spark: SparkSession, root: str) -> DataFrame:
+    """A copy of the warehouse table with repeated rows removed."""
     out = run_folder(spark, "warehouse_dedupe")
     return publish.warehouse_dedupe(spark, _warehouse_copy(spark, root, out), f"{out}/staging")
 
 
 def published_row_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in the warehouse revenue table, repeats included."""
     return publish.published_row_count(spark, table_path(root, REVENUE_PUBLISHED))
 
 
 # --- approximate aggregates and sampling ----------------------------------------
 
 def approx_distinct_od_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct pickup-dropoff pairs per service and pickup month."""
     from tripmart.operators import approx
 
     return approx.approx_distinct_od_pairs(trips(spark, root))
 
 
 def approx_fare_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile fares per service and pickup month."""
     from tripmart.operators import approx
 
     return approx.approx_fare_percentiles(trips(spark, root))
 
 
 def approx_top_pickup_zones_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup locations holding at least 2% of a service month's trips."""
     from tripmart.operators import approx
 
     return approx.top_pickup_shares(trips(spark, root))
 
 
 def sampled_revenue_estimate_job(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Monthly fare revenue per service estimated from a 1% Bernoulli sample."""
     from tripmart.operators import approx
 
     return approx.sampled_revenue_estimate(trips(spark, root), 0.01, seed)
@@ -440,12 +507,14 @@ def sampled_revenue_estimate_job(spark: SparkSession, root: str, seed: int = 7)
 # --- graphs --------------------------------------------------------------------
 
 def zone_flow_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of locations over the trip graph weighted by trip counts."""
     from tripmart.operators import graph
 
     return graph.pagerank(trips(spark, root))
 
 
 def hops_from_airport_job(spark: SparkSession, root: str, source: int = 161) -> DataFrame:
+    """Fewest trip hops from the main airport zone to every reachable location."""
     from tripmart.operators import graph
 
     return graph.hops_from(trips(spark, root), source)
@@ -454,30 +523,35 @@ def hops_from_airport_job(spark: SparkSession, root: str, source: int = 161) ->
 # --- models ----------------------------------------------------------------------
 
 def fare_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of a fare model against a per-rate-code mean baseline."""
     from tripmart.operators import models
 
     return models.fare_model(landed_feeds(spark, root))
 
 
 def tip_amount_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of a tip model for card trips against the mean-tip baseline."""
     from tripmart.operators import models
 
     return models.tip_amount_model(landed_feeds(spark, root))
 
 
 def trip_duration_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of a duration-at-pickup model against the mean baseline."""
     from tripmart.operators import models
 
     return models.trip_duration_model(landed_feeds(spark, root))
 
 
 def demand_forecast_zone_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickup forecast per location for December 2023 from earlier pickups."""
     from tripmart.operators import models
 
     return models.demand_forecast(trips(spark, root))
 
 
 def zone_clusters_by_hourly_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones clustered by their 24-hour demand profile."""
     from tripmart.operators import models
 
     return models.zone_clusters(trips(spark, root), zone_lookup(spark, root))
@@ -506,6 +580,7 @@ def stream_land_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship kept current by a stream over both landed feeds."""
     from tripmart.streaming import streams
 
     out = run_folder(spark, "stream_revenue_by_zone")
@@ -516,6 +591,7 @@ def stream_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_hourly_pickups_watermark_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickups per zone from a stream with an event-time watermark."""
     from tripmart.streaming import streams
 
     out = run_folder(spark, "stream_hourly_pickups_watermark")
@@ -525,6 +601,7 @@ def stream_hourly_pickups_watermark_job(spark: SparkSession, root: str) -> DataF
 
 
 def stream_duplicate_drop_job(spark: SparkSession, root: str) -> DataFrame:
+    """Unified trips from a stream with repeats within a one-hour horizon removed."""
     from tripmart.streaming import streams
 
     out = run_folder(spark, "stream_duplicate_drop")

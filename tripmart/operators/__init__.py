@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame operators: conform, zones, revenue, audits, analytics, approx, graph, models."""
+"""DataFrame-to-DataFrame operators.
+
+conform, zones, revenue, audits, analytics, approx, graph and models.
+"""

@@ -291,7 +291,8 @@ SELECT service_type, passenger_count, COUNT(*) AS trips FROM ({UNIFIED_TRIPS_SQL
 FLAT_FARE_TRIPS_SQL = f"""
 SELECT service_type, {_MONTH_SQL} AS revenue_month, COUNT(*) AS trips,
   COUNT(*) FILTER (WHERE RatecodeID = 2) AS flat_trips,
-  CAST(SUM(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE RatecodeID = 2) AS DOUBLE) AS flat_fare,
+  CAST(SUM(CAST(fare_amount AS DECIMAL(18,2))) FILTER (WHERE RatecodeID = 2) AS DOUBLE)
+    AS flat_fare,
   (COUNT(*) FILTER (WHERE RatecodeID = 2)) / COUNT(*) AS flat_share
 FROM ({UNIFIED_TRIPS_SQL}) t GROUP BY ALL
 """

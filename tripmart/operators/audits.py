@@ -51,8 +51,8 @@ def trip_quality_audit(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("trips"),
         F.count_if(pickup.isNull()).alias("null_pickup"),
         F.count_if(dropoff < pickup).alias("dropoff_before_pickup"),
-        F.count_if(pickup.isNotNull()
-                   & (month_of_date(pickup) != F.col("source_month"))).alias("pickup_outside_month"),
+        F.count_if(pickup.isNotNull() & (month_of_date(pickup) != F.col("source_month")))
+        .alias("pickup_outside_month"),
         F.count_if(F.col("total_amount") < 0).alias("negative_total"),
         F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
         F.count_if(~F.col("pickup_known")).alias("unknown_pickup_zone"),
@@ -199,8 +199,8 @@ GROUP BY ALL
 """
 
 LATE_TRIPS_SQL = f"""
-SELECT service_type, source_month, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
-  COUNT(*) AS trips
+SELECT service_type, source_month,
+  CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, COUNT(*) AS trips
 FROM ({FEED_ROWS_SQL}) r
 WHERE pickup_datetime IS NOT NULL
   AND CAST(date_trunc('month', pickup_datetime) AS DATE) <> source_month

@@ -38,7 +38,9 @@ class BatchResult:
     report: DataFrame
 
 
-def window_filter(feeds: dict[str, DataFrame], end: dt.date | str, months: int) -> dict[str, DataFrame]:
+def window_filter(feeds: dict[str, DataFrame], end: dt.date | str,
+                  months: int) -> dict[str, DataFrame]:
+    """Each feed restricted to the file months of the window (never pickup time)."""
     first, last = window_bounds(end, months)
     cond = F.col("source_month").between(F.lit(first), F.lit(last))
     return {s: df.where(cond) for s, df in feeds.items()}
