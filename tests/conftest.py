@@ -14,6 +14,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tripmart.plans.workspace import shared_folder
+
 TABLES = ["yellow_trips", "green_trips", "feed_lines", "taxi_zones", "landing_log",
           "revenue_published"]
 
@@ -34,10 +36,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tripmart-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    try:
+        shared_folder(session)
+    except RuntimeError:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-tests-"))
     yield session
 
 

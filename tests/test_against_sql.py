@@ -29,7 +29,7 @@ CASES = {
     "monthly_revenue_batch": (jobs.monthly_revenue_batch_job, revenue.MONTHLY_REVENUE_BATCH_SQL),
     "revenue_by_location": (jobs.revenue_by_location_job, revenue.REVENUE_BY_LOCATION_SQL),
     "revenue_with_zone_names": (jobs.revenue_with_zone_names_job,
-                                zones.REVENUE_WITH_ZONE_NAMES_SQL),
+                                revenue.REVENUE_WITH_ZONE_NAMES_SQL),
     "publish_append": (jobs.publish_append_job, publish.PUBLISH_APPEND_SQL),
     "publish_upsert": (jobs.publish_upsert_job, publish.PUBLISH_UPSERT_SQL),
     "publish_replace_months": (jobs.publish_replace_months_job, publish.PUBLISH_REPLACE_MONTHS_SQL),

@@ -84,3 +84,20 @@ def test_single_file_export_and_create_only_save(spark):
     publish.sink_create_only(fact.limit(1), f"{out}/once")
     with pytest.raises(Exception, match="already exists"):
         publish.sink_create_only(fact.limit(1), f"{out}/once")
+
+
+def test_batch_from_delivery_reports_the_landed_lines(spark):
+    from tripmart import jobs
+    from tripmart.operators.conform import unify_trips
+    from tripmart.operators.revenue import revenue_by_zone
+    from tripmart.sources import raw_lines
+
+    root = data_root("sf0.01")
+    got = jobs.monthly_batch_from_delivery_job(spark, root)
+    lines = read_table(spark, root, "feed_lines")
+    months = [dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    parsed = {s: raw_lines.typed_rows(lines, s).where(F.col("source_month").isin(months))
+              for s in ("yellow", "green")}
+    expected = revenue_by_zone(unify_trips(parsed), jobs.zone_lookup(spark, root))
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0

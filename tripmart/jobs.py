@@ -437,6 +437,25 @@ def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str
     return result.report
 
 
+def monthly_batch_from_delivery_job(spark: SparkSession, root: str, end: str = "2024-03",
+                                    months: int = 3) -> DataFrame:
+    """Land the delivered months not yet committed, then run the monthly batch on the window.
+
+    Starts from the raw delivered lines, as a scheduled run would: landing,
+    unification, zone joins, fact, report and warehouse append in one job.
+    """
+    from tripmart.plans.monthly_batch import run_from_delivery
+
+    out = run_folder(spark, "monthly_batch_from_delivery")
+    log_path = publish.copy_table(spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    result = run_from_delivery(spark, feed_lines(spark, root), landed_feeds(spark, root),
+                               zone_lookup(spark, root), log_path, end, months, out,
+                               _warehouse_copy(spark, root, out))
+    log.info("batch from delivery: %d report rows appended; warehouse table holds %d rows",
+             result.rows_appended, result.table_rows)
+    return result.report
+
+
 def publish_append_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
                        months: int = STANDARD_MONTHS) -> DataFrame:
     """Append the window report to a copy of the warehouse table; rows appended and total."""

@@ -181,3 +181,16 @@ REVENUE_BY_DROPOFF_ZONE_SQL = _revenue_sql("dropoff_Zone", _sources()[1])
 REVENUE_BY_SERVICE_ZONE_SQL = _revenue_sql("pickup_service_zone", _sources()[1])
 # The batch report: six file months ending 2023-03.
 MONTHLY_REVENUE_BATCH_SQL = revenue_by_zone_window_sql("2022-10-01", "2023-03-01")
+
+def _named_sql() -> str:
+    from tripmart.operators.zones import ZONE_DIMENSION_SQL
+
+    return f"""
+WITH r AS ({REVENUE_BY_LOCATION_SQL}), zones AS ({ZONE_DIMENSION_SQL})
+SELECT r.*, zones.Borough AS pickup_Borough, zones.Zone AS pickup_Zone
+FROM r JOIN zones ON r.revenue_zone = zones.zone_id
+"""
+
+
+# DuckDB: the by-location report with the pickup borough and zone name attached.
+REVENUE_WITH_ZONE_NAMES_SQL = _named_sql()

@@ -171,16 +171,3 @@ FROM trips t JOIN zones pz ON t.PULocationID = pz.zone_id
 
 
 JOIN_PICKUP_ZONE_SQL = _pickup_sql()
-
-
-def _named_sql() -> str:
-    from tripmart.operators.revenue import REVENUE_BY_LOCATION_SQL
-
-    return f"""
-WITH r AS ({REVENUE_BY_LOCATION_SQL}), zones AS ({ZONE_DIMENSION_SQL})
-SELECT r.*, zones.Borough AS pickup_Borough, zones.Zone AS pickup_Zone
-FROM r JOIN zones ON r.revenue_zone = zones.zone_id
-"""
-
-
-REVENUE_WITH_ZONE_NAMES_SQL = _named_sql()

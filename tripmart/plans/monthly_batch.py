@@ -61,3 +61,29 @@ def run_monthly_batch(spark: SparkSession, feeds: dict[str, DataFrame], zones: D
     summary = publish_append(spark, written, warehouse_table).first()
     return BatchResult(fact_path, report_path, summary["rows_appended"], summary["table_rows"],
                        written)
+
+
+def run_from_delivery(spark: SparkSession, lines: DataFrame, landed: dict[str, DataFrame],
+                      zones: DataFrame, log_path: str, end: dt.date | str, months: int,
+                      out_root: str, warehouse_table: str) -> BatchResult:
+    """Land newly delivered months, then run the batch over the window.
+
+    Months landed by this run are read from ``<out_root>/landed``; every other
+    month comes from the existing landed tables ``landed``, so a month is
+    never counted from both.
+    """
+    from tripmart.plans.landing import land_new_files, read_landed
+
+    landed_root = f"{out_root.rstrip('/')}/landed"
+    new = [(r["service_type"], r["source_month"])
+           for r in land_new_files(spark, lines, log_path, landed_root).collect()]
+    feeds = {}
+    for service, df in landed.items():
+        fresh = [m for s, m in new if s == service]
+        if not fresh:
+            feeds[service] = df
+            continue
+        old = df.where(~F.col("source_month").isin(fresh))
+        fresh_rows = read_landed(spark, landed_root, service).select(*df.columns)
+        feeds[service] = old.unionByName(fresh_rows)
+    return run_monthly_batch(spark, feeds, zones, end, months, out_root, warehouse_table)
