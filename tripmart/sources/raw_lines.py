@@ -38,7 +38,7 @@ MONTH_PATTERN = r"tripdata_([0-9]{4}-[0-9]{2})"
 # Split on commas outside double quotes.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Headers kept as one row per file; larger header sets are shuffle-joined.
-MAX_BROADCAST_FILES = 500_000
+MAX_BROADCAST_FILES = 100_000
 
 
 def file_service(path: str | Column = "source_file") -> Column:
