@@ -9,6 +9,7 @@ prune whole directories when the landed tables are laid out by month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 YELLOW_TRIPS = "yellow_trips"
 GREEN_TRIPS = "green_trips"
@@ -22,8 +23,39 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_schema(name: str) -> T.StructType | None:
+    """The declared schema of a known table (so reads skip schema inference)."""
+    from tripmart.sources.feeds import FEEDS, LANDED_TABLES
+
+    text = T.StringType()
+    by_table = {LANDED_TABLES[s]: T.StructType(
+        FEEDS[s].schema.fields + [T.StructField("source_month", T.DateType())]) for s in FEEDS}
+    by_table[FEED_LINES] = T.StructType([
+        T.StructField("source_file", text), T.StructField("line_no", T.LongType()),
+        T.StructField("line", text)])
+    by_table[TAXI_ZONES] = T.StructType([
+        T.StructField(c, text) for c in ("LocationID", "Borough", "Zone", "service_zone")])
+    by_table[LANDING_LOG] = T.StructType([
+        T.StructField("log_id", T.LongType()), T.StructField("run_id", T.LongType()),
+        T.StructField("service_type", text), T.StructField("source_month", T.DateType()),
+        T.StructField("event", text), T.StructField("logged_at", T.TimestampNTZType())])
+    money = [f"revenue_monthly_{m}" for m in ("fare", "extra", "mta_tax", "tip_amount",
+                                              "tolls_amount", "improvement_surcharge",
+                                              "total_amount", "congestion_surcharge")]
+    by_table[REVENUE_PUBLISHED] = T.StructType(
+        [T.StructField("revenue_zone", text), T.StructField("revenue_month", T.TimestampNTZType()),
+         T.StructField("service_type", text)]
+        + [T.StructField(c, T.DoubleType()) for c in money]
+        + [T.StructField("avg_monthly_passenger_count", T.DoubleType()),
+           T.StructField("avg_monthly_trip_distance", T.DoubleType())])
+    return by_table.get(name)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A table by name; known tables are read with their declared schema."""
+    schema = table_schema(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_feed(spark: SparkSession, root: str, service: str) -> DataFrame:
