@@ -62,6 +62,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         mass = mass.unionByName(mass.sparkSession.range(1).select(F.lit(0.0).alias("d")))
         mass = mass.agg(F.sum("d").alias("d")).withColumn("_k", F.lit(0))
         flow = agg.where(F.col("dst").isNotNull())
+        # ``mass`` is a single-row aggregate, so broadcasting it is always small.
         return (keyed_nodes.join(F.broadcast(mass), "_k")
                 .join(flow, F.col("node") == flow["dst"], "left")
                 .select("node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))

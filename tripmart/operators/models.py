@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import duration_minutes
 from tripmart.operators.audits import feed_rows
-from tripmart.operators.zones import zone_dimension
+from tripmart.operators.zones import broadcast_if_small, is_small, zone_dimension
 from tripmart.sources.feeds import DROPOFF, PICKUP
 
 TRAIN = (dt.date(2022, 1, 1), dt.date(2023, 6, 1))
@@ -78,7 +78,7 @@ def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)
-    out = out.join(F.broadcast(baseline), ["service_type", *keys], "left")
+    out = out.join(broadcast_if_small(baseline), ["service_type", *keys], "left")
     return out.groupBy("service_type").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg((F.col(label) - F.col("baseline")) ** 2)).alias("baseline_rmse"),
@@ -233,6 +233,7 @@ def zone_clusters(trips: DataFrame, zones: DataFrame, k: int = 6, seed: int = 11
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     clustered = model.transform(vec).select("PULocationID", "trips", "cluster")
     dim = zone_dimension(zones).select(F.col("zone_id").alias("PULocationID"), "Zone")
-    return clustered.join(F.broadcast(dim), "PULocationID", "inner").select(
+    dim = F.broadcast(dim) if is_small(zones) else dim
+    return clustered.join(dim, "PULocationID", "inner").select(
         F.col("PULocationID").alias("zone_id"), F.col("Zone").alias("zone"), "trips",
         F.col("cluster").cast("int").alias("cluster"))

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.columns import hour_start, utc_instant
 from tripmart.operators.conform import unify_trips
 from tripmart.operators.revenue import revenue_by_zone
+from tripmart.operators.zones import broadcast_if_small
 from tripmart.sources import raw_lines
 from tripmart.sources.feeds import FEEDS, LANDED_TABLES, PICKUP
 from tripmart.sources.tables import table_path
@@ -77,7 +78,8 @@ def land_feed_lines_stream(spark: SparkSession, lines: DataFrame, landed_root: s
          .partitionBy("batch").parquet(headers_path))
         known = spark.read.parquet(headers_path).where(F.col("batch") <= batch_id)
         known = known.select("source_file", "header").dropDuplicates(["source_file"])
-        rows = raw_lines.with_file_attributes(batch.join(F.broadcast(known), "source_file", "left"))
+        known = broadcast_if_small(known, raw_lines.MAX_BROADCAST_FILES)
+        rows = raw_lines.with_file_attributes(batch.join(known, "source_file", "left"))
         data = rows.where(raw_lines.data_line_flag())
         for service, feed in FEEDS.items():
             typed = raw_lines.bind_fields(data.where(F.col("service_type") == service), feed,
