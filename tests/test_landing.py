@@ -101,3 +101,23 @@ def test_batch_from_delivery_reports_the_landed_lines(spark):
     expected = revenue_by_zone(unify_trips(parsed), jobs.zone_lookup(spark, root))
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_publish_twice_doubles_and_catalog_append(spark, tmp_path):
+    from tripmart import jobs
+
+    root = data_root("sf0.01")
+    out = run_folder(spark, "test_publish")
+    report = jobs.window_report(spark, root, "2023-03", 6, out)
+    n = report.count()
+    table = publish.copy_table(spark, table_path(root, "revenue_published"), f"{out}/wh")
+    before = spark.read.parquet(table).count()
+    first = publish.publish_append(spark, report, table).first()
+    second = publish.publish_append(spark, report, table).first()
+    assert (first["rows_appended"], first["table_rows"]) == (n, before + n)
+    assert (second["rows_appended"], second["table_rows"]) == (n, before + 2 * n)
+    name = f"revenue_published_{os.getpid()}"
+    c1 = publish.publish_append_catalog(spark, report, name, str(tmp_path / name)).first()
+    c2 = publish.publish_append_catalog(spark, report, name, str(tmp_path / name)).first()
+    assert (c1["table_rows"], c2["table_rows"]) == (n, 2 * n)
+    spark.sql(f"DROP TABLE {name}")

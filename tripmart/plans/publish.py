@@ -76,6 +76,22 @@ def publish_append(spark: SparkSession, report: DataFrame, table: str,
     return spark.createDataFrame([(appended, total)], "rows_appended bigint, table_rows bigint")
 
 
+def publish_append_catalog(spark: SparkSession, report: DataFrame, table: str,
+                           path: str | None = None) -> DataFrame:
+    """Append the whole report to a catalog table; returns (rows_appended, table_rows).
+
+    The table is created on first use; with ``path`` it is an external table
+    stored there.  As with ``publish_append``, pass a written report.
+    """
+    appended = report.count()
+    writer = _report_columns(report).write.mode("append").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    total = spark.table(table).count()
+    return spark.createDataFrame([(appended, total)], "rows_appended bigint, table_rows bigint")
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
