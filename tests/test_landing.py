@@ -121,3 +121,18 @@ def test_publish_twice_doubles_and_catalog_append(spark, tmp_path):
     c2 = publish.publish_append_catalog(spark, report, name, str(tmp_path / name)).first()
     assert (c1["table_rows"], c2["table_rows"]) == (n, 2 * n)
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_quarantine_and_land_partition_the_data_lines(spark):
+    from tripmart.sources import raw_lines
+
+    root = data_root("sf0.01")
+    out = run_folder(spark, "test_quarantine")
+    lines = read_table(spark, root, "feed_lines")
+    landing.quarantine_and_land(spark, lines, out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    data = raw_lines.data_lines(lines)
+    bad_data = data.join(bad.select("source_file", "line_no"), ["source_file", "line_no"])
+    landed = sum(landing.read_landed(spark, f"{out}/landed", s).count() for s in ("yellow", "green"))
+    assert landed == data.count() - bad_data.count() > 0
+    assert bad.where("reason = 'bad_value'").count() > 0

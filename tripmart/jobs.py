@@ -310,16 +310,8 @@ def header_schema_check_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine failing lines with their reason and land only the passing lines."""
     out = run_folder(spark, "validate_feed_lines")
-    lines = feed_lines(spark, root)
-    bad = raw_lines.validate_lines(lines)
-    quarantine = f"{out}/quarantine"
-    bad.write.mode("errorifexists").parquet(quarantine)
-    flagged = spark.read.parquet(quarantine).select("source_file", "line_no")
-    passing = lines.join(flagged, ["source_file", "line_no"], "left_anti")
-    for service in ("yellow", "green"):
-        landing.write_months(raw_lines.typed_rows(passing, service),
-                             table_path(f"{out}/landed", landing.LANDED_TABLES[service]))
-    return spark.read.parquet(quarantine)
+    landing.quarantine_and_land(spark, feed_lines(spark, root), out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def redelivery_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:

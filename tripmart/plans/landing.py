@@ -31,6 +31,7 @@ from tripmart.sources.raw_lines import (
     file_service,
     header_mismatches,
     typed_rows,
+    validate_lines,
 )
 from tripmart.sources.tables import table_path
 
@@ -212,6 +213,22 @@ def landed_counts(spark: SparkSession, landed_root: str,
                       F.coalesce("rows_landed", F.lit(0)).cast("bigint").alias("rows_landed"))
 
 
+def quarantine_and_land(spark: SparkSession, lines: DataFrame, out: str,
+                        compression: str = "zstd") -> None:
+    """Write failing lines to ``<out>/quarantine`` and land the rest under ``<out>/landed``.
+
+    The quarantine is written first and read back, so the passing lines are
+    exactly the lines it does not hold (an anti join on file and line number).
+    """
+    quarantine = f"{out.rstrip('/')}/quarantine"
+    validate_lines(lines).write.mode("errorifexists").parquet(quarantine)
+    flagged = spark.read.parquet(quarantine).select("source_file", "line_no")
+    passing = lines.join(flagged, ["source_file", "line_no"], "left_anti")
+    for service in FEEDS:
+        write_months(typed_rows(passing, service),
+                     table_path(f"{out.rstrip('/')}/landed", LANDED_TABLES[service]), compression)
+
+
 def redelivery_reconciliation(lines: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     """Delivered data lines against landed rows for each re-delivered service month.
 
