@@ -86,3 +86,12 @@ def test_month_start_is_time_zone_free(spark):
     utc = [tuple(r) for r in df.select("ts", C.month_start("ts")).collect()]
     assert ny == utc
     assert ny[0] == (dt.datetime(2020, 3, 8, 2, 30), dt.datetime(2020, 3, 1))
+
+
+def test_common_columns_of_the_feeds_are_the_unified_columns(spark):
+    from tripmart.operators.conform import common_columns, rename_times
+    from tripmart.sources.feeds import FEEDS, SHARED_COLUMNS
+
+    frames = {s: spark.createDataFrame([], f.schema) for s, f in FEEDS.items()}
+    renamed = [rename_times(frames[s], FEEDS[s]) for s in ("green", "yellow")]
+    assert common_columns(*renamed) == SHARED_COLUMNS
