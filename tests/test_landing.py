@@ -136,3 +136,13 @@ def test_quarantine_and_land_partition_the_data_lines(spark):
     landed = sum(landing.read_landed(spark, f"{out}/landed", s).count() for s in ("yellow", "green"))
     assert landed == data.count() - bad_data.count() > 0
     assert bad.where("reason = 'bad_value'").count() > 0
+
+
+def test_strict_landing_refuses_mismatched_headers(spark):
+    import pytest
+
+    root, out, log_path, lines = _setup(spark, "test_strict_headers")
+    with pytest.raises(landing.HeaderMismatchError, match="green_tripdata_2024-03_0000"):
+        landing.land_new_files(spark, lines, log_path, f"{out}/landed", strict_headers=True)
+    log = spark.read.schema(landing.LOG_SCHEMA).parquet(log_path)
+    assert log.count() == read_table(spark, root, "landing_log").count()
