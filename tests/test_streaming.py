@@ -141,3 +141,15 @@ def test_hourly_watermark_drops_late_rows(spark, tmp_path):
     got = {(r["hour_start"].hour, r["trips"]) for r in spark.read.parquet(f"{out}/hourly").collect()}
     # Hours close once the watermark passes them; 18:00 is still open at the end.
     assert got == {(10, 2), (13, 1), (14, 1)}
+
+
+def test_replayed_landing_batch_adds_no_rows(spark):
+    root = data_root("sf0.01")
+    out = run_folder(spark, "test_stream_replay")
+    lines = read_table(spark, root, "feed_lines")
+    for _ in range(2):  # the same batch id twice, as after a failure before commit
+        streams.land_lines_batch(spark, lines, 0, f"{out}/landed", f"{out}/headers")
+    got = {(r[0], r[1]): r[2] for r in streams.landed_month_counts(spark, f"{out}/landed").collect()}
+    expected = LAND_NEW_FEED_FILES_SQL.replace("FROM landing_log", "FROM landing_log WHERE false")
+    want = {(r[0], r[1]): r[2] for r in duck(root).execute(expected).fetchall()}
+    assert got == want

@@ -62,6 +62,34 @@ def _run(query: StreamingQuery) -> None:
 
 # --- landing -----------------------------------------------------------------
 
+def land_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_root: str,
+                     headers_path: str) -> None:
+    """Land one micro-batch of feed lines; replaying the same ``batch_id`` is idempotent.
+
+    The batch's file headers are added to ``headers_path`` (partition
+    ``batch=<id>``), data lines are recognised against every header seen so
+    far, and typed rows replace the partitions ``source_month`` /
+    ``load_batch=<id>`` of each feed's landed table.
+    """
+    batch.persist()
+    new_headers = raw_lines.headers(batch).withColumn("batch", F.lit(batch_id))
+    (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(headers_path))
+    known = spark.read.parquet(headers_path).where(F.col("batch") <= batch_id)
+    known = known.select("source_file", "header").dropDuplicates(["source_file"])
+    known = broadcast_if_small(known, raw_lines.MAX_BROADCAST_FILES)
+    rows = raw_lines.with_file_attributes(batch.join(known, "source_file", "left"))
+    data = rows.where(raw_lines.data_line_flag())
+    for service, feed in FEEDS.items():
+        typed = raw_lines.bind_fields(data.where(F.col("service_type") == service), feed,
+                                      keep=["source_month"])
+        (typed.withColumn("load_batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_month", "load_batch")
+         .parquet(table_path(landed_root, LANDED_TABLES[service])))
+    batch.unpersist()
+
+
 def land_feed_lines_stream(spark: SparkSession, lines: DataFrame, landed_root: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land arriving feed lines into month-partitioned landed tables, each line once.
@@ -72,23 +100,7 @@ def land_feed_lines_stream(spark: SparkSession, lines: DataFrame, landed_root: s
     headers_path = f"{checkpoint.rstrip('/')}_headers"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        new_headers = raw_lines.headers(batch).withColumn("batch", F.lit(batch_id))
-        (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(headers_path))
-        known = spark.read.parquet(headers_path).where(F.col("batch") <= batch_id)
-        known = known.select("source_file", "header").dropDuplicates(["source_file"])
-        known = broadcast_if_small(known, raw_lines.MAX_BROADCAST_FILES)
-        rows = raw_lines.with_file_attributes(batch.join(known, "source_file", "left"))
-        data = rows.where(raw_lines.data_line_flag())
-        for service, feed in FEEDS.items():
-            typed = raw_lines.bind_fields(data.where(F.col("service_type") == service), feed,
-                                          keep=["source_month"])
-            (typed.withColumn("load_batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("source_month", "load_batch")
-             .parquet(table_path(landed_root, LANDED_TABLES[service])))
-        batch.unpersist()
+        land_lines_batch(spark, batch, batch_id, landed_root, headers_path)
 
     writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
