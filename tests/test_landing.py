@@ -146,3 +146,12 @@ def test_strict_landing_refuses_mismatched_headers(spark):
         landing.land_new_files(spark, lines, log_path, f"{out}/landed", strict_headers=True)
     log = spark.read.schema(landing.LOG_SCHEMA).parquet(log_path)
     assert log.count() == read_table(spark, root, "landing_log").count()
+
+
+def test_missing_months_window_edges(spark):
+    log = read_table(spark, data_root("sf0.01"), "landing_log")
+    assert landing.missing_months(spark, log, "2024-01", 0).count() == 0
+    got = {(r[0], r[1]) for r in landing.missing_months(spark, log, "2024-01", 3).collect()}
+    # 2023-11 and 2023-12 end committed for both feeds (green 2023-11 was committed
+    # after its interrupted run); yellow 2024-01 only started; green 2024-01 never ran.
+    assert got == {("yellow", dt.date(2024, 1, 1)), ("green", dt.date(2024, 1, 1))}

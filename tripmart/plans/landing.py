@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.months import as_month, month_window, window_months
+from tripmart.functions.months import as_month, window_months
 from tripmart.operators.zones import broadcast_if_small
 from tripmart.sources.feeds import FEEDS, LANDED_TABLES
 from tripmart.sources.raw_lines import (
@@ -83,9 +83,17 @@ def interrupted_landings(log: DataFrame) -> DataFrame:
 
 def missing_months(spark: SparkSession, log: DataFrame, end: dt.date | str, n: int,
                    services: tuple[str, ...] = ("yellow", "green")) -> DataFrame:
-    """Months of the trailing window that are not landed yet, per service."""
-    svc = spark.createDataFrame([(s,) for s in services], "service_type string")
-    wanted = svc.crossJoin(month_window(spark, end, n))
+    """Months of the trailing window that are not landed yet, per service.
+
+    Every (service, window month) pair comes from one ``spark.range`` by
+    arithmetic on its id; the landed months are removed with an anti join.
+    """
+    end = as_month(end)
+    k = len(services)
+    wanted = spark.range(max(n, 0) * k).select(
+        F.element_at(F.array(*[F.lit(s) for s in services]),
+                     (F.col("id") % k + 1).cast("int")).alias("service_type"),
+        F.add_months(F.lit(end), -(F.floor(F.col("id") / k)).cast("int")).alias("source_month"))
     return wanted.join(landed_months(log), ["service_type", "source_month"], "left_anti")
 
 
