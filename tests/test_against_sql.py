@@ -12,11 +12,13 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck
 from tripmart import jobs
-from tripmart.operators import analytics, audits, conform, revenue, zones
+from tripmart.operators import analytics, audits, conform, graph, revenue, zones
 from tripmart.plans import landing, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "spread_into_n_files": (jobs.spread_into_n_files_job, landing.SPREAD_INTO_N_FILES_SQL),
+    "hops_from_airport": (jobs.hops_from_airport_job, graph.HOPS_FROM_AIRPORT_SQL),
     "revenue_by_dropoff_zone": (jobs.revenue_by_dropoff_zone_job,
                                 revenue.REVENUE_BY_DROPOFF_ZONE_SQL),
     "revenue_by_service_zone": (jobs.revenue_by_service_zone_job,

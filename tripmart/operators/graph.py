@@ -107,3 +107,22 @@ def hops_from(trips: DataFrame, source: int, max_hops: int = 10_000) -> DataFram
         reached = reached.unionByName(fresh).checkpoint()
         frontier = fresh
     return reached
+
+
+# DuckDB: fewest hops from zone 161 by a bounded recursive walk over the
+# distinct trip edges (a shortest path never needs more hops than nodes).
+HOPS_FROM_AIRPORT_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT PULocationID AS u, DOLocationID AS v FROM (
+    SELECT PULocationID, DOLocationID FROM yellow_trips
+    UNION ALL SELECT PULocationID, DOLocationID FROM green_trips) t
+  WHERE PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+n AS (SELECT COUNT(*) AS c FROM (SELECT u FROM e UNION SELECT v FROM e)),
+walk(zone_id, hops) AS (
+  SELECT 161, 0
+  UNION
+  SELECT e.v, w.hops + 1 FROM walk w JOIN e ON e.u = w.zone_id
+  WHERE w.hops < (SELECT c FROM n))
+SELECT CAST(zone_id AS INTEGER) AS zone_id, CAST(MIN(hops) AS INTEGER) AS hops
+FROM walk GROUP BY zone_id
+"""

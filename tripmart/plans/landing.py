@@ -393,3 +393,6 @@ FROM p
 WHERE (CASE WHEN position <= len(expected) THEN expected[position] END) IS DISTINCT FROM
       (CASE WHEN position <= len(found) THEN found[position] END)
 """
+
+# DuckDB: the rows that spreading yellow 2023-01 over files must keep, as a bag.
+SPREAD_INTO_N_FILES_SQL = "SELECT * FROM yellow_trips WHERE source_month = DATE '2023-01-01'"
