@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import duration_minutes
+from tripmart.functions.columns import duration_minutes, hour_start
 from tripmart.operators.audits import feed_rows
 from tripmart.operators.zones import broadcast_if_small, is_small, zone_dimension
 from tripmart.sources.feeds import DROPOFF, PICKUP
@@ -197,8 +197,7 @@ def forecast_error(trips: DataFrame, forecast: DataFrame,
     days_prev = (month_start - prev_start).days
     start = dt.datetime.combine(month_start, dt.time())
     hourly = trips.where(F.col(PICKUP).isNotNull()).select(
-        "PULocationID", F.date_trunc("hour", F.col(PICKUP)).cast("timestamp_ntz")
-        .alias("hour_start"))
+        "PULocationID", hour_start(PICKUP).alias("hour_start"))
     actual = hourly.groupBy("PULocationID", "hour_start").agg(F.count(F.lit(1)).alias("actual"))
     prev = hourly.where((F.col("hour_start") >= F.lit(dt.datetime.combine(prev_start, dt.time())))
                         & (F.col("hour_start") < F.lit(start)))
