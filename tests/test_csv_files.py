@@ -80,3 +80,31 @@ def test_lookup_and_inference(spark, tmp_path):
                 for r in csv_files.infer_csv_schema(spark, str(path)).collect()}
     assert inferred == {"LocationID": "string", "Borough": "string", "Zone": "string",
                         "service_zone": "string"}
+
+
+def test_strict_read_rejects_swapped_header(spark, delivered):
+    path = os.path.join(delivered, "green/2024/green_tripdata_2024-03_0000.csv.gz")
+    loose = csv_files.read_feed_csv(spark, [path], "green")
+    assert loose.count() > 0
+    with pytest.raises(Exception, match="(?i)header|schema|CSV"):
+        csv_files.read_feed_csv(spark, [path], "green", strict=True).collect()
+
+
+def test_wall_clock_time_in_a_daylight_saving_gap_is_kept(spark, tmp_path):
+    # Made-up one-trip file for the test; 02:30 does not exist in New York on 2020-03-08.
+    header = ",".join(n for n, _ in csv_files.FEEDS["yellow"].columns)
+    row = "1,2020-03-08 02:30:00,2020-03-08 02:40:00,1,1.0,1,N,1,2,1,5,0,0.5,0,0,0.3,5.8,0"
+    folder = tmp_path / "yellow" / "2020"
+    folder.mkdir(parents=True)
+    path = folder / "yellow_tripdata_2020-03.csv"
+    path.write_text(header + "\n" + row + "\n")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = csv_files.read_feed_csv(spark, [str(path)], "yellow").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    import datetime as dt
+
+    assert got["tpep_pickup_datetime"] == dt.datetime(2020, 3, 8, 2, 30)
+    assert got["source_month"] == dt.date(2020, 3, 1)

@@ -49,7 +49,9 @@ def read_feed_csv(spark: SparkSession, paths: list[str], service: str,
     """Typed rows of a feed's CSV files, with ``source_month`` from each file's name.
 
     Fails naming every missing path.  ``strict`` rejects a file whose header
-    differs from the declared column names instead of binding by position.
+    differs from the declared column names instead of binding by position;
+    Spark checks the header when the file's columns are read, so a count that
+    reads no column does not trigger it.
     """
     absent = missing_files(spark, paths)
     if absent:
