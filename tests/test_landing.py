@@ -155,3 +155,20 @@ def test_missing_months_window_edges(spark):
     # 2023-11 and 2023-12 end committed for both feeds (green 2023-11 was committed
     # after its interrupted run); yellow 2024-01 only started; green 2024-01 never ran.
     assert got == {("yellow", dt.date(2024, 1, 1)), ("green", dt.date(2024, 1, 1))}
+
+
+def test_multi_partition_report_arrives_whole_and_n_files_sink(spark):
+    from tripmart import jobs
+
+    root = data_root("sf0.01")
+    out = run_folder(spark, "test_multi_file_publish")
+    report = jobs.window_report(spark, root, "2023-03", 6, out)
+    spread = f"{out}/spread_report"
+    publish.sink_n_files(report, spread, 5)
+    files = [f for f in os.listdir(spread) if f.endswith(".parquet")]
+    assert len(files) == 5
+    table = publish.copy_table(spark, table_path(root, "revenue_published"), f"{out}/wh")
+    before = spark.read.parquet(table).count()
+    result = publish.publish_append(spark, spark.read.parquet(spread), table).first()
+    assert result["table_rows"] == before + report.count() == before + result["rows_appended"]
+    assert spark.read.parquet(table).exceptAll(report).count() == before
