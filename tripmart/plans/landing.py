@@ -30,8 +30,8 @@ from tripmart.sources.raw_lines import (
     file_month,
     file_service,
     header_mismatches,
+    classify_lines,
     typed_rows,
-    validate_lines,
 )
 from tripmart.sources.tables import table_path
 
@@ -225,16 +225,19 @@ def quarantine_and_land(spark: SparkSession, lines: DataFrame, out: str,
                         compression: str = "zstd") -> None:
     """Write failing lines to ``<out>/quarantine`` and land the rest under ``<out>/landed``.
 
-    The quarantine is written first and read back, so the passing lines are
-    exactly the lines it does not hold (an anti join on file and line number).
+    Each line's reason is computed by the same deterministic classification
+    in both writes, so every line lands or is quarantined, never both, and no
+    line is shuffled to match the two.
     """
-    quarantine = f"{out.rstrip('/')}/quarantine"
-    validate_lines(lines).write.mode("errorifexists").parquet(quarantine)
-    flagged = spark.read.parquet(quarantine).select("source_file", "line_no")
-    passing = lines.join(flagged, ["source_file", "line_no"], "left_anti")
-    for service in FEEDS:
-        write_months(typed_rows(passing, service),
-                     table_path(f"{out.rstrip('/')}/landed", LANDED_TABLES[service]), compression)
+    root = out.rstrip("/")
+    classified = classify_lines(lines)
+    (classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
+     .write.mode("errorifexists").parquet(f"{root}/quarantine"))
+    passing = classified.where(F.col("reason").isNull())
+    for service, feed in FEEDS.items():
+        rows = bind_fields(passing.where(F.col("service_type") == service), feed,
+                           keep=["source_month"])
+        write_months(rows, table_path(f"{root}/landed", LANDED_TABLES[service]), compression)
 
 
 def redelivery_reconciliation(lines: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:

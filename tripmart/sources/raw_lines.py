@@ -161,6 +161,17 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     is not a valid value of its declared type).  Line 1 is never reported;
     passing lines are not returned.
     """
+    return classify_lines(lines).where(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", "reason")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every line but line 1, with its file attributes and ``reason`` (null if it passes).
+
+    The reason is a deterministic function of the line and its file header,
+    so quarantining and landing can both be derived from it without joining
+    lines back against the quarantine.
+    """
     rows = with_file_attributes(with_headers(lines)).where(F.col("line_no") != 1)
     declared = F.lit(None).cast("int")
     bad = F.lit(False)
@@ -174,8 +185,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(declared.isNull() | (field_count("line") != declared), "field_count")
         .when(bad, "bad_value")
     )
-    return rows.select("source_file", "line_no", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    return rows.withColumn("reason", reason)
 
 
 def header_mismatches(lines: DataFrame) -> DataFrame:
