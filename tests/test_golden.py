@@ -123,3 +123,10 @@ def test_dataframe_and_sql_forms_agree(spark):
     a = jobs.revenue_by_zone_job(spark, root)
     b = jobs.sql_revenue_by_zone_job(spark, root)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_flagship_matches_sql_on_the_smallest_tables(spark):
+    from tests.conftest import assert_same_rows, duck
+
+    root = data_root("sf0.001")
+    assert_same_rows(jobs.revenue_by_zone_job(spark, root), duck(root), revenue.REVENUE_BY_ZONE_SQL)
