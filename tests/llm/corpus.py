@@ -40,10 +40,10 @@ def rows(seed: int = 1, n: int = 60) -> list[tuple]:
             text = text.replace(" ", " \r\x0b ", 3)
         made.append((i * 3 + 1, text, "en", f"s{i % 4}" if i % 9 else "s0", len(text)))
     made += [
-        (900, None, None, None, None), (901, "", "en", "s1", 0), (902, " \n\t\n ", None, "é", 5),
-        (903, "one", "en", None, 3), (904, " ".join(["again"] * 40), "en", "s2", 239),
-        (905, "\n".join([prose(rng, 15, 15)] * 4), "en", "s2", None),
-        (906, prose(rng, 6000), "en", "s3", None), (-5, texts[3] + " \x1f", "en", "s3", 1),
+        (100000, None, None, None, None), (100001, "", "en", "s1", 0), (100002, " \n\t\n ", None, "é", 5),
+        (100003, "one", "en", None, 3), (100004, " ".join(["again"] * 40), "en", "s2", 239),
+        (100005, "\n".join([prose(rng, 15, 15)] * 4), "en", "s2", None),
+        (100006, prose(rng, 6000), "en", "s3", None), (-5, texts[3] + " \x1f", "en", "s3", 1),
     ]
     return made
 

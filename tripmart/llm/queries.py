@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import line_dedup, line_frequency, mixing
+from tripmart.llm.exact_duplicates import duplicate_groups, normalised
+from tripmart.llm.license_scan import scan_licenses
+from tripmart.llm.near_duplicates import near_duplicate_groups
+from tripmart.llm.packing import pack_documents
+from tripmart.llm.sharding import assign_shards
 from tripmart.llm.text import saved, word_count
 
 
@@ -57,3 +62,41 @@ def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(docs).select(
         "document.doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document, on two-word shingles."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    groups = near_duplicate_groups(docs, shingle_words=2)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document states, and where."""
+    return scan_licenses(read(spark, root, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """For each document the one that stays of all with the same text."""
+    return duplicate_groups(read(spark, root, "documents"))
+
+
+#: Shards of the sharding query.
+SHARDS = 24
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A shard and a slot for each document, the shards being of equal size."""
+    placed = assign_shards(read(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         F.col("slot").cast("long").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of documents; copies of a text are kept apart."""
+    docs = read(spark, root, "documents")
+    return pack_documents(docs.select(
+        "doc_id", "source", word_count(F.col("text")).alias("words"),
+        F.xxhash64(normalised(F.col("text"))).alias("cluster")), "words", "source", "cluster")
