@@ -52,7 +52,7 @@ def test_documents_follow_their_schedule(spark):
     plans = docs.select("source").distinct().withColumn(
         "knots", mixing.F.when(mixing.F.col("source") == "late", mixing.schedule([(0, 0), (1, 2)]))
         .otherwise(mixing.schedule([(0, 1), (1, 1)])))
-    mixed = mixing.mix_sources(docs, "size", "source", plans, ["doc_id"])
+    mixed = mixing.mix_sources(docs, mixing.F.col("size"), "source", plans, ["doc_id"])
     first = mixed.where("document.source = 'late' AND moments[0] < 0.5").count()
     assert first == pytest.approx(50, abs=1)
     ordered = mixing.training_order(mixed)

@@ -95,7 +95,7 @@ def source_targets(sizes: DataFrame, budget: float | None = None,
         "limit_at", "budget", "given", "weights", "level", "full")
 
 
-def mix_sources(docs: DataFrame, size: str, source: str, schedules: DataFrame,
+def mix_sources(docs: DataFrame, size: Column, source: str, schedules: DataFrame,
                 order: Sequence[str], budget: float | None = None,
                 max_repeats: int = MAX_REPEATS) -> DataFrame:
     """What the mix takes of each document, and when.
@@ -112,7 +112,7 @@ def mix_sources(docs: DataFrame, size: str, source: str, schedules: DataFrame,
     """
     rows = docs.select(
         F.struct("*").alias("document"), F.col(source).alias("source"),
-        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit("mix"), *order).alias("turn"),
     ).withColumn("part", F.pmod("turn", F.lit(ORDER_PARTS)))
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))

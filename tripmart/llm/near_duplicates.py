@@ -235,8 +235,9 @@ def _links_within(docs: DataFrame, sketches: DataFrame, regions: DataFrame, size
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           min_percent: int = MIN_PERCENT) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``set_id`` and
-    ``component_id``, the smallest id among all documents reachable over links.
+    """One row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``set_id``,
+    ``component_id`` (the smallest id among all documents reachable over links) and
+    ``kept``.
 
     Two documents are linked when their sets of ``shingle_words``-word shingles (A-Z
     in lower case) have a Jaccard similarity of ``min_percent`` or more.  Documents
@@ -262,11 +263,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     named = (
         nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
-        .select("set_id", "component", "doc_id")
+        .select("set_id", "component", "doc_id", "text_hash")
     )
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_id", "component_id")
+    keepers = named.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("keeper"))
+    named = named.join(keepers, "component").select("set_id", "keeper")
+    alone = F.col("set_id").isNull()
     return sketches.join(named, "set_id", "left").select(
         "doc_id", "text_hash", "n_shingles", "set_id",
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"))
+        F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("component_id"),
+        (alone | (F.col("doc_id").eqNullSafe(F.col("keeper.doc_id"))
+                  & (F.col("text_hash") == F.col("keeper.text_hash")))).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                     min_percent: int = MIN_PERCENT) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the smallest id.
+
+    Of repeated rows (same id and text) one stays.  Documents without words stay.
+    """
+    kept = near_duplicate_groups(docs, shingle_words, min_percent).where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"),
+                       F.xxhash64("text").alias("row_hash"))
+    same = F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_hash") == F.col("kept_hash"))
+    return (rows.join(kept.hint("shuffle_hash"), same, "left_semi")
+            .dropDuplicates(["row_id", "row_hash"]).select("document.*"))

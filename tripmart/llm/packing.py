@@ -14,7 +14,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.text import saved
@@ -88,7 +88,7 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int) ->
     return where
 
 
-def pack_documents(docs: DataFrame, size: str, source: str, cluster: str,
+def pack_documents(docs: DataFrame, size: Column, source: str, cluster: Column,
                    capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of a document: ``sequence_id``, ``place`` in the sequence,
     ``doc_id``, ``doc_start`` and ``n_words``.
@@ -99,9 +99,9 @@ def pack_documents(docs: DataFrame, size: str, source: str, cluster: str,
     are packed apart if their clusters say so.
     """
     rows = saved(docs.select(
-        "doc_id", F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        "doc_id", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.col(source).cast("string").alias("source"), F.xxhash64(cluster).alias("cluster"),
-        F.col(cluster).isNull().alias("alone"), F.monotonically_increasing_id().alias("row")),
+        cluster.isNull().alias("alone"), F.monotonically_increasing_id().alias("row")),
         "packing")
     words = rows.agg(F.sum("size")).first()[0] or 0
     packs = math.ceil(words / PACK_WORDS) or 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import line_dedup, line_frequency, mixing
+from tripmart.llm.co_training import classify, good_labels
 from tripmart.llm.exact_duplicates import duplicate_groups, normalised
 from tripmart.llm.license_scan import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicate_groups
@@ -43,7 +44,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of weights 5, 2 and 1 takes from each document, in training order."""
     docs = saved(read(spark, root, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("words")), "source-mix")
-    mixed = mixing.mix_sources(docs, "words", "source", curriculum(docs), ["doc_id"])
+    mixed = mixing.mix_sources(docs, F.col("words"), "source", curriculum(docs), ["doc_id"])
     return mixed.select(
         "document.doc_id", "size", "source_size", "target", "taken", "moments",
         F.get("moments", F.lit(0)).alias("first_moment"),
@@ -96,7 +97,12 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of documents; copies of a text are kept apart."""
+    return pack_documents(read(spark, root, "documents"), word_count(F.col("text")), "source",
+                          F.xxhash64(normalised(F.col("text"))))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good and harmless, by two classifiers taught together."""
     docs = read(spark, root, "documents")
-    return pack_documents(docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("words"),
-        F.xxhash64(normalised(F.col("text"))).alias("cluster")), "words", "source", "cluster")
+    judged = classify(docs, good_labels(read(spark, root, "labels")))
+    return judged.select("document.doc_id", "text_score", "page_score", "score", "kept")

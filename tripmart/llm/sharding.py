@@ -57,14 +57,13 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     A row's size is its text's UTF-8 bytes plus 8.  Rows with equal texts share a shard
     unless together they exceed a whole shard; such a group is split evenly.  Slots
-    number a shard's rows from 0 without gaps.  Null texts have size 8 and are one
-    group; an empty table gives no rows.
+    number a shard's rows from 0 without gaps.  Null texts equal empty ones; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = saved(docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("g1"),
-        F.xxhash64(F.lit("second"), "text").alias("g2"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("g1"),
+        F.xxhash64(F.lit("second"), text).alias("g2"),
         F.monotonically_increasing_id().alias("row")), "sharding")
     total = rows.agg(F.sum("size")).first()[0] or 0
     capacity = max(1, -(-total // shards))
