@@ -66,20 +66,23 @@ def link_quotes(lines: DataFrame) -> DataFrame:
 def find_roots(parents: DataFrame) -> DataFrame:
     """``message_id``, ``root_id`` and ``depth`` for messages with ``parent_id`` (null: none).
 
-    Every round doubles the steps that each message has climbed.
+    Every round doubles the steps that a message has climbed, and goes on with those
+    that have not reached the top of their thread.
     """
-    up = saved(parents.select(
+    state = saved(parents.select(
         "message_id", F.coalesce("parent_id", "message_id").alias("root_id"),
-        F.col("parent_id").isNotNull().cast("long").alias("depth")), "threads")
-    while True:
-        above = up.where("depth > 0").select(
+        F.col("parent_id").isNotNull().cast("long").alias("depth"),
+        F.col("parent_id").isNull().alias("at_top")), "threads")
+    done, climbing = state.where("at_top"), state.where("NOT at_top")
+    while climbing.take(1):
+        above = done.union(climbing).select(
             F.col("message_id").alias("root_id"), F.col("root_id").alias("next"),
-            F.col("depth").alias("more"))
-        if not up.join(above, "root_id", "left_semi").take(1):
-            return up
-        up = saved(up.join(above, "root_id", "left").select(
-            "message_id", F.coalesce("next", "root_id").alias("root_id"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
+            F.col("depth").alias("more"), F.col("at_top").alias("there"))
+        state = saved(climbing.join(above, "root_id").select(
+            "message_id", F.col("next").alias("root_id"), (F.col("depth") + F.col("more"))
+            .alias("depth"), F.col("there").alias("at_top")), "threads")
+        done, climbing = done.union(state.where("at_top")), state.where("NOT at_top")
+    return done.drop("at_top")
 
 
 def own_words(text: Column) -> Column:
