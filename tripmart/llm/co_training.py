@@ -59,25 +59,28 @@ def page_features(text: bytes, lang: str | None, source: str | None, n_chars: fl
         *(float(lang == x) for x in LANGUAGES), *(float(k == bucket) for k in range(SOURCE_BUCKETS))]
 
 
+def _apply(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return np.clip(x.astype(np.float32) @ w[:-1].astype(np.float32) + w[-1], -30, 30)
+
+
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a logistic regression, the last one for the constant."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     penalty = np.r_[np.full(len(w) - 1, ridge), 1e-3]
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, x.T @ (y - p) - penalty * w)
+        slope, curve = -penalty * w, np.diag(penalty)
+        for at in range(0, len(x), 2048):
+            part = np.hstack([x[at:at + 2048], np.ones((len(x[at:at + 2048]), 1))])
+            p = _chance(np.clip(part @ w, -30, 30))
+            slope += part.T @ (y[at:at + 2048] - p)
+            curve += (part * (p * (1 - p) + 1e-6)[:, None]).T @ part
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-def _apply(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return np.clip(x @ w[:-1] + w[-1], -30, 30)
-
-
 def _chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logit))
 
@@ -95,7 +98,7 @@ class Model:
 
     def text_matrix(self, found: Iterable[Iterable[bytes]]) -> np.ndarray:
         found = list(found)
-        x = np.zeros((len(found), len(self.vocabulary)))
+        x = np.zeros((len(found), len(self.vocabulary)), np.uint8)
         for row, words in zip(x, found):
             row[[self.vocabulary[w] for w in words]] = 1
         return x
@@ -211,7 +214,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
             .orderBy("doc_id").collect())
     y = np.array([np.nan if r.good is None else r.good for r in rows])
     return co_train(model, model.text_matrix([[bytes(w) for w in r.terms] for r in rows]),
-                    np.array([r.page for r in rows]), y)
+                    np.array([r.page for r in rows], np.float32), y)
 
 
 def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
