@@ -137,12 +137,29 @@ def test_hourly_watermark_drops_late_rows(spark, tmp_path):
         feeds = {"yellow": spark.readStream.schema(streams.landed_schema("yellow"))
                  .parquet(str(tmp_path / "arrivals"))}
         streams.run_to_end(streams.hourly_pickups_stream(spark, feeds, f"{out}/hourly",
-                                                         f"{out}/checkpoint"))
+                                                         f"{out}/checkpoint", "1 hour"))
     got = {(r["hour_start"].hour, r["trips"]) for r in spark.read.parquet(f"{out}/hourly").collect()}
     # Hours close once the watermark passes them; 18:00 is still open at the end.
     assert got == {(10, 2), (13, 1), (14, 1)}
 
 
+def test_far_off_and_missing_pickups_lose_no_trips(spark, tmp_path):
+    """One month in three batches; the first holds a pickup in 2088 and one without a time."""
+    inbox = str(tmp_path / "yellow")
+    out = run_folder(spark, "test_stream_far_off")
+    waves = [["2088-05-01 10:00:00", "2023-01-30 09:00:00", None],
+             [f"2023-01-{d:02d} 12:00:00" for d in range(1, 29)],
+             ["2023-01-02 08:00:00", "2023-01-02 08:00:00", "2002-01-01 00:00:00"]]
+    for i, times in enumerate(waves):
+        _trip_rows(spark, times).coalesce(1).write.parquet(f"{inbox}/part{i}")
+        _arrive(_files(inbox)[i:i + 1], str(tmp_path / "arrivals"))
+        feeds = {"yellow": spark.readStream.schema(streams.landed_schema("yellow"))
+                 .parquet(str(tmp_path / "arrivals"))}
+        streams.run_to_end(streams.dedupe_trips_stream(spark, feeds, f"{out}/trips",
+                                                       f"{out}/checkpoint"))
+    assert spark.read.parquet(f"{out}/trips").count() == 3 + 28 + 2
+
+
 def test_replayed_landing_batch_adds_no_rows(spark):
     root = data_root("sf0.01")
     out = run_folder(spark, "test_stream_replay")

@@ -584,7 +584,7 @@ def stream_land_feed_lines_job(spark: SparkSession, root: str) -> DataFrame:
     from tripmart.streaming import streams
 
     out = run_folder(spark, "stream_land_feed_lines")
-    lines = stream_table(spark, root, FEED_LINES, streams.LINES_SCHEMA, max_files=1)
+    lines = stream_table(spark, root, FEED_LINES, streams.LINES_SCHEMA)
     streams.run_to_end(streams.land_feed_lines_stream(spark, lines, f"{out}/landed",
                                                       f"{out}/checkpoint"))
     return streams.landed_month_counts(spark, f"{out}/landed")
@@ -612,7 +612,7 @@ def stream_hourly_pickups_watermark_job(spark: SparkSession, root: str) -> DataF
 
 
 def stream_duplicate_drop_job(spark: SparkSession, root: str) -> DataFrame:
-    """Unified trips from a stream with repeats within a one-hour horizon removed."""
+    """Unified trips from a stream with repeats within a month of event time removed."""
     from tripmart.streaming import streams
 
     out = run_folder(spark, "stream_duplicate_drop")

@@ -10,6 +10,8 @@ short and a lost executor only recomputes one step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +86,12 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                 ranks = new
                 break
         ranks = new
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps")
     return ranks.select(F.col("node").cast("int").alias("zone_id"), "rank")
 
 
-def hops_from(trips: DataFrame, source: int, max_hops: int = 10_000) -> DataFrame:
+def hops_from(trips: DataFrame, source: int) -> DataFrame:
     """Fewest trip hops from ``source`` to every location reachable from it.
 
     Breadth-first search by frontier: each round joins the frontier with the
@@ -97,7 +101,7 @@ def hops_from(trips: DataFrame, source: int, max_hops: int = 10_000) -> DataFram
     edges = trip_edges(trips).select("src", "dst").checkpoint()
     reached = spark.createDataFrame([(source, 0)], "zone_id int, hops int")
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = frontier.join(edges, frontier["zone_id"] == edges["src"]).select(
             F.col("dst").alias("zone_id")).distinct()
         fresh = step.join(reached, "zone_id", "left_anti").withColumn(

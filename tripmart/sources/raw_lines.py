@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.columns import (
+    INT_PATTERN,
     parse_as,
-    parse_bigint,
     parse_double,
     parse_int,
     parse_timestamp,
@@ -264,7 +264,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     v = F.col("_v")
     stats = fields.groupBy("source_file", (F.col("_p") + 1).alias("position")).agg(
         F.bool_and(parse_int(v).isNotNull()).alias("_int"),
-        F.bool_and(parse_bigint(v).isNotNull()).alias("_bigint"),
+        F.bool_and(v.rlike(INT_PATTERN)).alias("_bigint"),
         F.bool_and(parse_double(v).isNotNull()).alias("_double"),
         F.bool_and(parse_timestamp(v).isNotNull()).alias("_ts"),
     )

@@ -20,17 +20,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.columns import hour_start, utc_instant
-from tripmart.operators.conform import unify_trips
+from tripmart.operators.conform import conform_feed, unify_trips
 from tripmart.operators.revenue import revenue_by_zone
 from tripmart.operators.zones import broadcast_if_small
 from tripmart.sources import raw_lines
-from tripmart.sources.feeds import FEEDS, LANDED_TABLES, PICKUP
+from tripmart.sources.feeds import FEEDS, LANDED_TABLES, PICKUP, SHARED_COLUMNS
 from tripmart.sources.tables import table_path
 
 LINES_SCHEMA = T.StructType([
@@ -75,7 +77,7 @@ def land_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lande
     new_headers = raw_lines.headers(batch).withColumn("batch", F.lit(batch_id))
     (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(headers_path))
-    known = spark.read.parquet(headers_path).where(F.col("batch") <= batch_id)
+    known = spark.read.schema(new_headers.schema).parquet(headers_path).where(F.col("batch") <= batch_id)
     known = known.select("source_file", "header").dropDuplicates(["source_file"])
     known = broadcast_if_small(known, raw_lines.MAX_BROADCAST_FILES)
     rows = raw_lines.with_file_attributes(batch.join(known, "source_file", "left"))
@@ -149,12 +151,34 @@ def revenue_by_zone_stream(spark: SparkSession, feeds: dict[str, DataFrame], zon
     return writer.start()
 
 
+#: Lateness that lets a delivered month arrive in any number of batches.
+ONE_MONTH = "31 days"
+
+
+def trips_in_file_time(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Unified trips with ``_event``, the pickup time held within the month of its file.
+
+    Pickups may lie decades off.  Held within the month that was delivered, they can't
+    push the watermark past good trips; a null pickup counts as the month's start.
+    """
+    columns = SHARED_COLUMNS + ["source_month"]
+    trips = reduce(DataFrame.unionByName, [
+        conform_feed(df, FEEDS[service], columns) for service, df in feeds.items()])
+    first = F.col("source_month").cast("timestamp_ntz")
+    last = F.add_months("source_month", 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
+    held = F.coalesce(F.least(F.greatest(F.col(PICKUP), first), last), first)
+    return trips.withColumn("_event", utc_instant(held)).drop("source_month")
+
+
 def hourly_pickups_stream(spark: SparkSession, feeds: dict[str, DataFrame], out_path: str,
-                          checkpoint: str, lateness: str = "1 hour",
+                          checkpoint: str, lateness: str = ONE_MONTH,
                           available_now: bool = True) -> StreamingQuery:
-    """Hourly pickups per service and zone; rows later than ``lateness`` are dropped."""
-    trips = unify_trips(feeds).where(F.col(PICKUP).isNotNull())
-    trips = trips.withColumns({"_event": utc_instant(PICKUP), "hour_start": hour_start(PICKUP)})
+    """Hourly pickups per service and zone; rows later than ``lateness`` are dropped.
+
+    Pickups outside their file's month are counted in rows of their own.
+    """
+    trips = trips_in_file_time(feeds).where(F.col(PICKUP).isNotNull())
+    trips = trips.withColumn("hour_start", hour_start(PICKUP))
     counts = (trips.withWatermark("_event", lateness)
               .groupBy(F.window("_event", "1 hour"), "hour_start", "service_type",
                        "PULocationID")
@@ -167,12 +191,12 @@ def hourly_pickups_stream(spark: SparkSession, feeds: dict[str, DataFrame], out_
 
 
 def dedupe_trips_stream(spark: SparkSession, feeds: dict[str, DataFrame], out_path: str,
-                        checkpoint: str, horizon: str = "1 hour",
+                        checkpoint: str, horizon: str = ONE_MONTH,
                         available_now: bool = True) -> StreamingQuery:
     """Unified trips without repeated rows, comparing rows within ``horizon`` of event time."""
-    trips = unify_trips(feeds).where(F.col(PICKUP).isNotNull())
-    trips = trips.withColumn("_event", utc_instant(PICKUP))
-    deduped = (trips.withWatermark("_event", horizon).dropDuplicatesWithinWatermark()
+    trips = trips_in_file_time(feeds)
+    columns = [c for c in trips.columns if c != "_event"]
+    deduped = (trips.withWatermark("_event", horizon).dropDuplicatesWithinWatermark(columns)
                .drop("_event"))
     writer = (deduped.writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
