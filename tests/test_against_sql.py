@@ -17,6 +17,8 @@ from tripmart.plans import landing, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "revenue_by_zone_hour": (jobs.revenue_by_zone_hour_job, revenue.REVENUE_BY_ZONE_HOUR_SQL),
+    "landing_month_history": (jobs.landing_month_history_job, landing.LANDING_MONTH_HISTORY_SQL),
     "spread_into_n_files": (jobs.spread_into_n_files_job, landing.SPREAD_INTO_N_FILES_SQL),
     "hops_from_airport": (jobs.hops_from_airport_job, graph.HOPS_FROM_AIRPORT_SQL),
     "revenue_by_dropoff_zone": (jobs.revenue_by_dropoff_zone_job,

@@ -79,3 +79,17 @@ def test_pagerank_and_hops_on_trips(spark):
     assert max(abs(got[k] - v) for k, v in expected.items()) < 1e-9
     hops = {r["zone_id"]: r["hops"] for r in graph.hops_from(trips, 161).collect()}
     assert hops == python_hops(pairs, 161)
+
+
+def test_pagerank_by_fare_weighs_money(spark):
+    # Made-up fares: a refunded pair (3 -> 1) and a pair without fares (1 -> 4) carry no flow.
+    fares = [(1, 2, 10.0), (1, 2, 20.0), (1, 3, 10.0), (2, 1, 5.5), (2, 3, 5.5), (3, 1, 7.0),
+             (3, 1, -7.0), (1, 4, None), (3, 2, 0.5), (None, 5, 9.0)]
+    trips = spark.createDataFrame(fares, "PULocationID int, DOLocationID int, fare_amount double")
+    got = {r["zone_id"]: r["rank"] for r in graph.pagerank_by_fare(trips).collect()}
+    # The same graph in trips: one per half unit of fare, the last two nodes without edges.
+    units = [(1, 2)] * 60 + [(1, 3)] * 20 + [(2, 1)] * 11 + [(2, 3)] * 11 + [(3, 2), (4, None),
+                                                                            (None, 5)]
+    expected = numpy_pagerank(units)
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - v) < 1e-9 for k, v in expected.items())

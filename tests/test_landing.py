@@ -138,14 +138,71 @@ def test_quarantine_and_land_partition_the_data_lines(spark):
     assert bad.where("reason = 'bad_value'").count() > 0
 
 
-def test_strict_landing_refuses_mismatched_headers(spark):
-    import pytest
-
+def test_strict_landing_refuses_mismatched_files_and_lands_the_rest(spark, caplog):
     root, out, log_path, lines = _setup(spark, "test_strict_headers")
-    with pytest.raises(landing.HeaderMismatchError, match="green_tripdata_2024-03_0000"):
-        landing.land_new_files(spark, lines, log_path, f"{out}/landed", strict_headers=True)
-    log = spark.read.schema(landing.LOG_SCHEMA).parquet(log_path)
-    assert log.count() == read_table(spark, root, "landing_log").count()
+    plain = landing.land_new_files(spark, lines, publish.copy_table(
+        spark, log_path, f"{out}/plain_log"), f"{out}/plain")
+    strict = landing.land_new_files(spark, lines, log_path, f"{out}/landed", strict_headers=True)
+    refused = {(r[1], r[2]) for r in landing.refused_files(lines).collect()}
+    assert ("green", dt.date(2024, 3, 1)) in refused
+    assert "green_tripdata_2024-03_0000" in caplog.text
+    expected = {tuple(r) for r in plain.collect() if (r[0], r[1]) not in refused}
+    assert {tuple(r) for r in strict.collect()} == expected and expected
+
+
+# Made-up deliveries: a header, then the given data lines.
+def _delivery(spark, lines, service, month, rows):
+    header = lines.where(F.col("source_file").startswith(service)
+                         & (F.col("line_no") == 1)).first().asDict()
+    name = f"{service}/{service}_tripdata_{month}_0000.csv"
+    text = next(c for c in lines.columns if c not in ("source_file", "line_no"))
+    return spark.createDataFrame(
+        [{**header, "source_file": name, "line_no": i + 1, text: value}
+         for i, value in enumerate([header[text], *rows])], lines.schema)
+
+
+def test_month_redelivered_without_data_lines_is_emptied(spark):
+    root, out, log_path, lines = _setup(spark, "test_empty_month")
+    landed, jan = f"{out}/landed", dt.date(2024, 1, 1)
+    full = _delivery(spark, lines, "yellow", "2024-01", ["2,2024-01-05 10:00:00"] * 3)
+    empty = _delivery(spark, lines, "yellow", "2024-01", [])
+    assert landing.convert_month(spark, full, "yellow", jan, landed).count() == 3
+    assert landing.convert_month(spark, empty, "yellow", jan, landed).count() == 0
+    assert landing.convert_month(spark, full, "yellow", jan, landed).count() == 3
+    # The log holds the month as started only, so a landing run takes it up again.
+    run = landing.land_new_files(spark, empty, log_path, landed)
+    assert [tuple(r) for r in run.collect()] == [("yellow", jan, 0)]
+    assert landing.read_landed(spark, landed, "yellow").count() == 0
+    assert landing.land_new_files(spark, full, log_path, landed).count() == 0
+
+
+def test_reconciliation_counts_header_only_deliveries(spark):
+    root, _, _, lines = _setup(spark, "test_header_only")
+    feeds = {"yellow": read_table(spark, root, "yellow_trips")}
+    got = landing.redelivery_reconciliation(
+        _delivery(spark, lines, "yellow", "2023-01", []), feeds).collect()
+    rows = feeds["yellow"].where("source_month = DATE'2023-01-01'").count()
+    assert [tuple(r) for r in got] == [("yellow", dt.date(2023, 1, 1), rows, 0, -rows)]
+
+
+def test_new_log_events_sort_after_logged_ones(spark):
+    later = dt.datetime(2999, 1, 1)
+    event = landing.log_events(spark, [("green", dt.date(2024, 1, 1))], "started", 1, 1, later)
+    assert event.first()["logged_at"] == later
+
+
+def test_lasting_targets_are_updated_in_place(spark):
+    from tripmart import jobs
+
+    root, out, log_path, _ = _setup(spark, "test_lasting")
+    assert jobs.land_new_feed_files_job(spark, root, log_path, f"{out}/landed").count() > 0
+    assert jobs.land_new_feed_files_job(spark, root, log_path, f"{out}/landed").count() == 0
+    table = publish.copy_table(spark, table_path(root, "revenue_published"), f"{out}/wh")
+    before = spark.read.parquet(table).count()
+    for run in (1, 2):
+        report = jobs.monthly_revenue_batch_job(spark, root, out=f"{out}/batch", warehouse=table)
+        rows = report.count()
+        assert spark.read.parquet(table).count() == before + run * rows
 
 
 def test_missing_months_window_edges(spark):

@@ -39,6 +39,40 @@ def test_demand_forecast_beats_baseline(spark, root):
     assert hours == (dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 31, 23))
     err = models.forecast_error(trips, forecast).first()
     assert err["model_error"] <= 1.1 * err["baseline_error"], err
+    december = trips.where("pickup_datetime >= timestamp_ntz'2023-12-01 00:00:00' and "
+                           "pickup_datetime < timestamp_ntz'2024-01-01 00:00:00'").count()
+    assert forecast.agg({"forecast": "sum"}).first()[0] == pytest.approx(december, rel=0.2)
+
+
+def test_forecast_is_the_same_in_every_time_zone(spark, root):
+    trips = jobs.trips(spark, root)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = []
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            seen.append(models.demand_forecast(trips).orderBy("PULocationID", "hour_start").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert seen[0] == seen[1] == seen[2]
+
+
+def test_fare_baseline_pools_both_services(spark, root):
+    from tests.conftest import duck
+    from tripmart.operators.conform import FEED_ROWS_SQL
+
+    expected = dict(duck(root).execute(f"""
+      WITH e AS (SELECT *, epoch_us(dropoff_datetime - pickup_datetime) / 60000000.0 AS m
+                 FROM ({FEED_ROWS_SQL}) r),
+      k AS (SELECT * FROM e WHERE {TIMED} AND fare_amount > 0 AND fare_amount <= 500),
+      train AS (SELECT * FROM k WHERE source_month BETWEEN '2022-01-01' AND '2023-06-01'),
+      means AS (SELECT RatecodeID AS code, AVG(fare_amount) AS mean FROM train GROUP BY ALL)
+      SELECT service_type, SQRT(AVG(POW(fare_amount - COALESCE(
+        mean, (SELECT AVG(fare_amount) FROM train)), 2)))
+      FROM k LEFT JOIN means ON RatecodeID IS NOT DISTINCT FROM code
+      WHERE source_month BETWEEN '2023-07-01' AND '2023-12-01' GROUP BY ALL""").fetchall())
+    got = {r["service_type"]: r["baseline_rmse"] for r in jobs.fare_model_job(spark, root).collect()}
+    assert got == pytest.approx(expected)
 
 
 def test_forecast_ignores_december_pickups(spark, root):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -95,3 +96,13 @@ def test_common_columns_of_the_feeds_are_the_unified_columns(spark):
     frames = {s: spark.createDataFrame([], f.schema) for s, f in FEEDS.items()}
     renamed = [rename_times(frames[s], FEEDS[s]) for s in ("green", "yellow")]
     assert common_columns(*renamed) == SHARED_COLUMNS
+
+
+def test_sum_beyond_64_bits_is_an_error(spark):
+    from tripmart.functions.columns import exact_sum
+
+    big = spark.createDataFrame([(9e16,), (9e16,)], "fare double")
+    with pytest.raises(Exception, match="64-bit"):
+        big.agg(exact_sum("fare")).collect()
+    none = spark.createDataFrame([(None,)], "fare double")
+    assert none.agg(exact_sum("fare")).first()[0] is None

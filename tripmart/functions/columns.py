@@ -36,18 +36,27 @@ def month_of_date(ts: str | Column) -> Column:
     return F.trunc(_c(ts).cast("date"), "month")
 
 
+def checked_sum(units: Column) -> Column:
+    """Sum of a bigint column; a total beyond 64 bits is an error, never a null.
+
+    Costs less than ``sum``, which checks for overflow at every row.
+    """
+    overflow = F.raise_error(F.lit("sum beyond the 64-bit range"))
+    return F.coalesce(F.try_sum(units), F.when(F.count(units) > 0, overflow))
+
+
 def exact_sum(c: str | Column, scale: int = 2) -> Column:
     """Sum of a money column without floating-point drift.
 
     Values are summed as whole units of ``10**-scale`` (cents by default) in
     64-bit integers, so the total does not depend on row order or partitioning,
     and the exact total is returned as a double.  Nulls are skipped and an
-    all-null group gives null.  ``try_sum`` never wraps: a total beyond the
-    64-bit range (9.2e16 currency units at cent scale) gives null.
+    all-null group gives null.  A total beyond the 64-bit range (9.2e16 currency
+    units at cent scale) raises an error.
     """
     factor = 10**scale
     units = F.rint(_c(c) * F.lit(float(factor))).cast(T.LongType())
-    return F.try_sum(units) / F.lit(float(factor))
+    return checked_sum(units) / F.lit(float(factor))
 
 
 def exact_mean(c: str | Column, scale: int = 6) -> Column:
@@ -59,7 +68,7 @@ def exact_mean(c: str | Column, scale: int = 6) -> Column:
     """
     factor = float(10**scale)
     units = F.rint(_c(c) * F.lit(factor)).cast(T.LongType())
-    return F.try_sum(units) / F.count(_c(c)) / F.lit(factor)
+    return checked_sum(units) / F.count(_c(c)) / F.lit(factor)
 
 
 def exact_total(c: str | Column, scale: int = 2) -> Column:
@@ -117,13 +126,6 @@ def parse_as(text: str | Column, data_type: T.DataType) -> Column:
     raise TypeError(f"no raw-field parser for {data_type!r}")
 
 
-def is_valid_as(text: str | Column, data_type: T.DataType) -> Column:
-    """True when a non-empty raw field is a valid value of ``data_type``."""
-    if isinstance(data_type, T.StringType):
-        return F.lit(True)
-    return parse_as(text, data_type).isNotNull()
-
-
 def duration_seconds(start: str | Column, end: str | Column) -> Column:
     """Seconds from ``start`` to ``end`` of two wall-clock times (negative when
     ``end`` is earlier); independent of the session time zone."""

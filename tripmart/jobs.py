@@ -303,7 +303,11 @@ def feed_file_inventory_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_schema_check_job(spark: SparkSession, root: str) -> DataFrame:
-    """Header fields that differ from the feed's declared column at their position."""
+    """Header fields that differ from the feed's declared column at their position.
+
+    Lands the open months in a fresh area without those that a differing file belongs to.
+    """
+    land_new_feed_files_job(spark, root, strict_headers=True)
     return raw_lines.header_mismatches(feed_lines(spark, root))
 
 
@@ -337,15 +341,25 @@ def missing_months_job(spark: SparkSession, root: str, end: str = "2024-03",
     return landing.missing_months(spark, landing_log(spark, root), end, months)
 
 
-def land_new_feed_files_job(spark: SparkSession, root: str) -> DataFrame:
-    """Land every delivered month not yet committed, into a fresh landing area.
+def land_new_feed_files_job(spark: SparkSession, root: str, log_path: str | None = None,
+                            landed_root: str | None = None,
+                            strict_headers: bool = False) -> DataFrame:
+    """Land every delivered month not yet committed.
 
-    The run's landing log starts as a copy of the table root's log, so the
-    root's tables are never written.
+    ``log_path`` and ``landed_root`` name the lasting landing log and landed tables to
+    update.  By default the run works on a copy of the table root's log and a fresh
+    landing area, so that the root's tables are never written.
     """
     out = run_folder(spark, "land_new_feed_files")
-    log_path = publish.copy_table(spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
-    return landing.land_new_files(spark, feed_lines(spark, root), log_path, f"{out}/landed")
+    log_path = log_path or publish.copy_table(
+        spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    return landing.land_new_files(spark, feed_lines(spark, root), log_path,
+                                  landed_root or f"{out}/landed", strict_headers)
+
+
+def landing_month_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per service month, the runs that landed it or tried to, with start and commit times."""
+    return landing.month_history(landing_log(spark, root))
 
 
 def convert_month_overwrite_job(spark: SparkSession, root: str, service: str = "green",
@@ -388,6 +402,11 @@ def fact_single_file_export_job(spark: SparkSession, root: str,
     return spark.read.parquet(path)
 
 
+def revenue_by_zone_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per pickup zone, service and hour of day, to size peak-hour supply."""
+    return revenue.revenue_by_zone_hour(trips(spark, root), zone_lookup(spark, root))
+
+
 def revenue_by_location_job(spark: SparkSession, root: str) -> DataFrame:
     """The by-location report, saved once (the save fails if the target exists)."""
     out = run_folder(spark, "revenue_by_location")
@@ -419,11 +438,16 @@ def window_report(spark: SparkSession, root: str, end: dt.date | str, months: in
 
 
 def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
-                              months: int = STANDARD_MONTHS) -> DataFrame:
-    """The monthly batch: window feeds to fact, report and an append to the warehouse table."""
-    out = run_folder(spark, "monthly_revenue_batch")
+                              months: int = STANDARD_MONTHS, out: str | None = None,
+                              warehouse: str | None = None) -> DataFrame:
+    """The monthly batch: window feeds to fact, report and an append to the warehouse table.
+
+    ``out`` names the folder whose fact and report are replaced, ``warehouse`` the table
+    appended to; by default both are fresh, the latter a copy of the root's.
+    """
+    out = out or run_folder(spark, "monthly_revenue_batch")
     result = run_monthly_batch(spark, landed_feeds(spark, root), zone_lookup(spark, root),
-                               end, months, out, _warehouse_copy(spark, root, out))
+                               end, months, out, warehouse or _warehouse_copy(spark, root, out))
     log.info("monthly batch: %d report rows appended; warehouse table holds %d rows",
              result.rows_appended, result.table_rows)
     return result.report
@@ -524,6 +548,13 @@ def zone_flow_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
     return graph.pagerank(trips(spark, root))
 
 
+def zone_flow_pagerank_by_fare_job(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of locations over the trip graph weighted by fares, to rank money flow."""
+    from tripmart.operators import graph
+
+    return graph.pagerank_by_fare(trips(spark, root))
+
+
 def hops_from_airport_job(spark: SparkSession, root: str, source: int = 161) -> DataFrame:
     """Fewest trip hops from the main airport zone to every reachable location."""
     from tripmart.operators import graph

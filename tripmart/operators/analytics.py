@@ -8,10 +8,16 @@ before the single shuffle.  Window functions run only over *aggregated* rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import duration_seconds, exact_sum, exact_total, month_start
+from tripmart.functions.columns import (
+    checked_sum,
+    duration_seconds,
+    exact_sum,
+    exact_total,
+    month_start,
+)
 from tripmart.operators.audits import feed_rows
 from tripmart.operators.conform import FEED_ROWS_SQL, UNIFIED_TRIPS_SQL
 from tripmart.operators.zones import (
@@ -137,6 +143,17 @@ def cumulative_revenue_by_zone(report: DataFrame) -> DataFrame:
     )
 
 
+def _finest(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Trips and fare cents per combination of ``keys``: what totals are built from, so
+    that only these few rows, not the trips, are copied for each level of totals."""
+    return trips.groupBy(*keys).agg(
+        _trips(), checked_sum(exact_total("fare_amount")).alias("fare_cents"))
+
+
+def _regrouped() -> list[Column]:
+    return [F.sum("trips").alias("trips"), (checked_sum(F.col("fare_cents")) / 100.0).alias("fare")]
+
+
 def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Fare revenue by borough, zone and month, rolled up to borough and grand totals.
 
@@ -147,8 +164,8 @@ def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     enriched = enriched.select(
         F.col("pickup_Borough").alias("pickup_borough"), F.col("pickup_Zone").alias("pickup_zone"),
         _month(), "fare_amount")
-    agg = enriched.rollup("pickup_borough", "pickup_zone", "revenue_month").agg(
-        F.grouping_id().alias("_gid"), _trips(), exact_sum("fare_amount").alias("fare"))
+    keys = ["pickup_borough", "pickup_zone", "revenue_month"]
+    agg = _finest(enriched, keys).rollup(*keys).agg(F.grouping_id().alias("_gid"), *_regrouped())
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))
     return agg.select(level.cast("int").alias("level"), "pickup_borough", "pickup_zone",
@@ -224,9 +241,9 @@ def revenue_cube_service_payment(trips: DataFrame) -> DataFrame:
     ``grouping_id`` adds 4 when the service is rolled away, 2 for payment type
     and 1 for vendor.
     """
-    agg = trips.cube("service_type", "payment_type", "VendorID").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), _trips(),
-        exact_sum("fare_amount").alias("fare"))
+    keys = ["service_type", "payment_type", "VendorID"]
+    agg = _finest(trips, keys).cube(*keys).agg(
+        F.grouping_id().cast("int").alias("grouping_id"), *_regrouped())
     return agg.select("grouping_id", "service_type", "payment_type", "VendorID", "trips", "fare")
 
 

@@ -12,29 +12,35 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import exact_sum
 
-def trip_edges(trips: DataFrame) -> DataFrame:
-    """Weighted edges (src, dst, w): trips per (pickup, drop-off) pair, both present."""
-    both = trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-    return both.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("w"))
 
+def trip_flows(trips: DataFrame, weight: Column) -> DataFrame:
+    """``weight`` aggregated over the trips of each (src, dst) location pair, nulls included."""
+    return trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        weight.cast("double").alias("w"))
 
-def trip_nodes(trips: DataFrame) -> DataFrame:
-    """Every non-null pickup or drop-off location ID."""
-    ids = trips.select(F.explode(F.array("PULocationID", "DOLocationID")).alias("node"))
+
+def flow_edges(flows: DataFrame) -> DataFrame:
+    """The flows of positive weight between two known locations."""
+    return flows.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("w") > 0))
+
+
+def flow_nodes(flows: DataFrame) -> DataFrame:
+    """Every location at either end of a flow."""
+    ids = flows.select(F.explode(F.array("src", "dst")).alias("node"))
     return ids.where(F.col("node").isNotNull()).distinct()
 
 
-def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(trips: DataFrame, weight: Column | None = None, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 300, steps_per_checkpoint: int = 1,
              check_every: int = 8) -> DataFrame:
-    """PageRank of locations, weighted by trip counts; ranks sum to 1.
+    """PageRank of locations; edges weigh their trip count, or the aggregate ``weight``.
 
-    rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u, v) / W(u) + D/N), where
+    Ranks sum to 1: rank(v) = (1 - d)/N + d * (sum_u rank(u) * w(u, v) / W(u) + D/N), where
     D is the rank held by nodes without out-edges (spread evenly).  Each step
     is one join and one aggregate: dangling nodes carry a transition to a
     null destination, so D comes out of the same aggregate as the flows.
@@ -42,8 +48,9 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ``check_every`` checkpoints the largest change is measured, and iteration
     stops once it is below ``tol``.
     """
-    nodes = trip_nodes(trips).checkpoint()
-    edges = trip_edges(trips)
+    pairs = trip_flows(trips, F.count(F.lit(1)) if weight is None else weight).checkpoint()
+    nodes = flow_nodes(pairs).checkpoint()
+    edges = flow_edges(pairs)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     flows = edges.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
@@ -91,6 +98,11 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return ranks.select(F.col("node").cast("int").alias("zone_id"), "rank")
 
 
+def pagerank_by_fare(trips: DataFrame) -> DataFrame:
+    """PageRank of locations over the money that flows between them; refunds subtract."""
+    return pagerank(trips, exact_sum("fare_amount"))
+
+
 def hops_from(trips: DataFrame, source: int) -> DataFrame:
     """Fewest trip hops from ``source`` to every location reachable from it.
 
@@ -98,7 +110,7 @@ def hops_from(trips: DataFrame, source: int) -> DataFrame:
     distinct edges and removes nodes already reached (an anti join).
     """
     spark = trips.sparkSession
-    edges = trip_edges(trips).select("src", "dst").checkpoint()
+    edges = flow_edges(trip_flows(trips, F.count(F.lit(1)))).select("src", "dst").checkpoint()
     reached = spark.createDataFrame([(source, 0)], "zone_id int, hops int")
     frontier = reached
     for hop in count(1):

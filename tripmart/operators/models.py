@@ -13,6 +13,7 @@ baseline next to the model's.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import duration_minutes, hour_start
 from tripmart.operators.audits import feed_rows
-from tripmart.operators.zones import broadcast_if_small, is_small, zone_dimension
+from tripmart.operators.zones import is_small, zone_dimension
 from tripmart.sources.feeds import DROPOFF, PICKUP
 
 TRAIN = (dt.date(2022, 1, 1), dt.date(2023, 6, 1))
@@ -63,8 +64,31 @@ def _rate_features(distance: Column, minutes: Column | None) -> dict[str, Column
     return feats
 
 
+def _zone_means(train: DataFrame, rows: DataFrame, label: str, unit: str,
+                weight: float = 20.0) -> DataFrame:
+    """``rows`` with the training ratio label/unit of their pickup and drop-off location.
+
+    Each location's ratio is drawn towards the overall one as if ``weight`` mean-sized
+    trips of it came on top, so that rare locations stay close to it; unknown ones get
+    the overall ratio.
+    """
+    total = train.agg(F.sum(label).alias("y"), F.sum(unit).alias("x"), F.avg(unit).alias("m")).first()
+    overall = total["y"] / total["x"] if total["x"] else 0.0
+    prior = weight * (total["m"] or 1.0)
+    for column, name in [("PULocationID", "pickup_rate"), ("DOLocationID", "dropoff_rate")]:
+        means = train.groupBy(column).agg(
+            ((F.sum(label) + overall * prior) / (F.sum(unit) + prior)).alias(name))
+        rows = rows.join(means, column, "left").fillna(overall, [name])
+        rows = rows.withColumn(f"{name}_{unit}", F.col(name) * F.col(unit))
+    return rows
+
+
+ZONE_FEATURES = ["pickup_rate", "dropoff_rate", "pickup_rate_trip_distance",
+                 "dropoff_rate_trip_distance"]
+
+
 def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                   baseline: DataFrame, keys: list[str]) -> DataFrame:
+                   baseline: Column) -> DataFrame:
     """Fit one linear model per service; report test rows and both RMSEs per service."""
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     scored = []
@@ -74,18 +98,20 @@ def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label
         te = assembler.transform(test.where(F.col("service_type") == service))
         model = LinearRegression(featuresCol="features", labelCol=label, solver="normal",
                                  regParam=1e-6, elasticNetParam=0.0).fit(tr)
-        scored.append(model.transform(te).select("service_type", *keys, label, "prediction"))
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    out = out.join(broadcast_if_small(baseline), ["service_type", *keys], "left")
-    return out.groupBy("service_type").agg(
+        scored.append(model.transform(te).select(
+            "service_type", label, "prediction", baseline.alias("baseline")))
+    return reduce(DataFrame.unionByName, scored).groupBy("service_type").agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg((F.col(label) - F.col("baseline")) ** 2)).alias("baseline_rmse"),
         F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2)).alias("rmse"),
     )
 
 
+def _with_service_mean(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
+    means = train.groupBy("service_type").agg(F.avg(label).alias("service_mean"))
+    return test.join(means, "service_type", "left")
+
+
 def _eligible_trips(feeds: dict[str, DataFrame]) -> DataFrame:
     rows = feed_rows(feeds)
     minutes = duration_minutes(PICKUP, DROPOFF)
@@ -96,20 +122,23 @@ def _eligible_trips(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def fare_model(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Fare from distance, duration, rate code and pickup time, against a per-rate-code mean."""
+    """Fare from distance, duration, rate code, zones and pickup time.
+
+    The baseline is the mean training fare of the row's rate code over both services,
+    or of all training rows where the code never occurs in training.
+    """
     rows = _eligible_trips(feeds).where((F.col("fare_amount") > 0) & (F.col("fare_amount") <= 500))
     feats = {**_rate_features(F.col("trip_distance"), F.col("minutes")), **_time_features()}
-    rows = rows.withColumns(feats).withColumn("rate_class", F.coalesce(F.col("RatecodeID"),
-                                                                      F.lit(-1)))
+    rows = rows.withColumns(feats)
     train, test = _split(rows)
-    by_code = train.groupBy("service_type", "rate_class").agg(F.avg("fare_amount").alias("_m"))
-    overall = train.groupBy("service_type").agg(F.avg("fare_amount").alias("_o"))
-    classes = test.select("service_type", "rate_class").distinct()
-    baseline = (classes.join(overall, "service_type", "left")
-                .join(by_code, ["service_type", "rate_class"], "left")
-                .select("service_type", "rate_class",
-                        F.coalesce("_m", "_o").alias("baseline")))
-    return _fit_and_score(train, test, list(feats), "fare_amount", baseline, ["rate_class"])
+    rate_class = F.coalesce(F.col("RatecodeID"), F.lit(-1)).alias("rate_class")
+    by_code = train.groupBy(rate_class).agg(F.avg("fare_amount").alias("code_mean"))
+    overall = train.agg(F.avg("fare_amount")).first()[0]
+    test = test.withColumn("rate_class", rate_class).join(by_code, "rate_class", "left")
+    return _fit_and_score(
+        _zone_means(train, train, "fare_amount", "trip_distance"),
+        _zone_means(train, test, "fare_amount", "trip_distance"),
+        [*feats, *ZONE_FEATURES], "fare_amount", F.coalesce(F.col("code_mean"), F.lit(overall)))
 
 
 def tip_amount_model(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -123,17 +152,18 @@ def tip_amount_model(feeds: dict[str, DataFrame]) -> DataFrame:
         "tolls_f": F.coalesce("tolls_amount", F.lit(0.0)),
         "congestion_f": F.coalesce("congestion_surcharge", F.lit(0.0)),
         "dist_f": F.coalesce("trip_distance", F.lit(0.0)),
-        "minutes_f": F.least(F.greatest(F.col("minutes"), F.lit(0.0)), F.lit(600.0)),
+        # A drop-off stamped days late weighs little on a log scale.
+        "minutes_f": F.log1p(F.greatest(F.col("minutes"), F.lit(0.0))),
     }
     feats = {**base, **_time_features()}
     rows = rows.withColumns(feats)
     train, test = _split(rows)
-    baseline = train.groupBy("service_type").agg(F.avg("tip_amount").alias("baseline"))
-    return _fit_and_score(train, test, list(feats), "tip_amount", baseline, [])
+    return _fit_and_score(train, _with_service_mean(train, test, "tip_amount"), list(feats),
+                          "tip_amount", F.col("service_mean"))
 
 
 def trip_duration_model(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Duration at pickup from distance, rate code and time, against the service's mean."""
+    """Duration at pickup from distance, zones, rate code and time, against the service's mean."""
     rows = _eligible_trips(feeds)
     dist = F.col("trip_distance")
     hour = F.hour(PICKUP)
@@ -143,51 +173,43 @@ def trip_duration_model(feeds: dict[str, DataFrame]) -> DataFrame:
     feats["vendor2"] = _flag(F.col("VendorID") == 2)
     rows = rows.withColumns(feats)
     train, test = _split(rows)
-    baseline = train.groupBy("service_type").agg(F.avg("minutes").alias("baseline"))
-    return _fit_and_score(train, test, list(feats), "minutes", baseline, [])
+    test = _with_service_mean(train, test, "minutes")
+    return _fit_and_score(
+        _zone_means(train, train, "minutes", "trip_distance"),
+        _zone_means(train, test, "minutes", "trip_distance"),
+        [*feats, *ZONE_FEATURES], "minutes", F.col("service_mean"))
 
 
 def demand_forecast(trips: DataFrame, month_start: dt.date = dt.date(2023, 12, 1),
-                    locations: tuple[int, int] = (1, 265)) -> DataFrame:
-    """Hourly pickups per location for the month starting ``month_start``.
+                    locations: tuple[int, int] = (1, 265), half_life: float = 60.0) -> DataFrame:
+    """Expected pickups per location and hour of the month starting ``month_start``.
 
-    Uses only pickups before ``month_start``: the forecast for a location
-    and hour of day is the median of that hour's daily counts over the
-    previous month (zero-count days included).  The median minimises the
-    expected absolute error, which the mean (the baseline) does not.
+    Every pickup before that month counts towards its location, weekday and hour of day,
+    with a weight that halves every ``half_life`` days of age, so pickups stamped years
+    off weigh nothing.  The forecast is the weighted count over the summed weights of the
+    recorded days of that weekday.
     """
     spark = trips.sparkSession
-    prev_start = (month_start.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    days_prev = (month_start - prev_start).days
-    nxt = (month_start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    hours_next = (nxt - month_start).days * 24
+    start = F.lit(month_start.isoformat()).cast("timestamp_ntz")
+    weight = F.sum(F.pow(F.lit(0.5), F.datediff(F.lit(month_start), "day") / half_life))
+    past = trips.where(F.col(PICKUP) < start).select(
+        "PULocationID", F.col(PICKUP).cast("date").alias("day"), F.hour(PICKUP).alias("hour"))
     lo, hi = locations
-    hist = trips.where((F.col(PICKUP) >= F.lit(dt.datetime.combine(prev_start, dt.time())))
-                       & (F.col(PICKUP) < F.lit(dt.datetime.combine(month_start, dt.time())))
-                       & F.col("PULocationID").between(lo, hi))
-    hist = hist.select(F.col("PULocationID").alias("loc"),
-                       F.col(PICKUP).cast("timestamp_ntz").alias("_t"))
-    counts = hist.groupBy("loc", F.to_date("_t").alias("day"), F.hour("_t").alias("hod")).agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = past.where(F.col("PULocationID").between(lo, hi)).groupBy(
+        "PULocationID", F.weekday("day").alias("weekday"), "hour").agg(weight.alias("pickups"))
+    days = past.select("day").distinct().groupBy(F.weekday("day").alias("weekday")).agg(
+        weight.alias("days"))
     n_locs = hi - lo + 1
-    # Every (location, day, hour of day) of the previous month, built from one
-    # range by arithmetic on its id, so days without pickups count as zero.
-    grid = spark.range(n_locs * days_prev * 24).select(
-        (F.lit(lo) + (F.col("id") % n_locs)).cast("int").alias("loc"),
-        F.date_add(F.lit(prev_start), (F.floor(F.col("id") / (n_locs * 24))).cast("int"))
-        .alias("day"),
-        (F.floor(F.col("id") / n_locs) % 24).cast("int").alias("hod"))
-    daily = grid.join(counts, ["loc", "day", "hod"], "left").fillna(0, ["n"])
-    median = daily.groupBy("loc", "hod").agg(F.percentile("n", 0.5).alias("forecast"))
-    start = dt.datetime.combine(month_start, dt.time())
-    target = spark.range(n_locs * hours_next).select(
-        (F.lit(lo) + (F.col("id") % n_locs)).cast("int").alias("loc"),
-        (F.lit(start) + F.make_dt_interval(hours=F.floor(F.col("id") / n_locs).cast("int")))
-        .cast("timestamp_ntz").alias("hour_start"))
-    target = target.withColumn("hod", F.hour("hour_start"))
-    out = target.join(median, ["loc", "hod"], "left")
-    return out.select(F.col("loc").alias("PULocationID"), "hour_start",
-                      F.coalesce(F.col("forecast"), F.lit(0.0)).cast("double").alias("forecast"))
+    month_end = (month_start + dt.timedelta(days=31)).replace(day=1)
+    target = spark.range(n_locs * (month_end - month_start).days * 24).select(
+        (F.lit(lo) + F.col("id") % n_locs).cast("int").alias("PULocationID"),
+        F.timestamp_add("HOUR", F.floor(F.col("id") / n_locs).cast("int"), start)
+        .alias("hour_start"))
+    target = target.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+    # Rounded, so that the order of summation doesn't show.
+    forecast = F.round(F.coalesce(F.col("pickups") / F.col("days"), F.lit(0.0)), 9)
+    return target.join(counts, ["PULocationID", "weekday", "hour"], "left").join(
+        days, "weekday", "left").select("PULocationID", "hour_start", forecast.alias("forecast"))
 
 
 def forecast_error(trips: DataFrame, forecast: DataFrame,
@@ -195,13 +217,12 @@ def forecast_error(trips: DataFrame, forecast: DataFrame,
     """Total absolute error of a forecast and of the previous-month mean baseline."""
     prev_start = (month_start - dt.timedelta(days=1)).replace(day=1)
     days_prev = (month_start - prev_start).days
-    start = dt.datetime.combine(month_start, dt.time())
+    start, prev = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (month_start, prev_start))
     hourly = trips.where(F.col(PICKUP).isNotNull()).select(
         "PULocationID", hour_start(PICKUP).alias("hour_start"))
     actual = hourly.groupBy("PULocationID", "hour_start").agg(F.count(F.lit(1)).alias("actual"))
-    prev = hourly.where((F.col("hour_start") >= F.lit(dt.datetime.combine(prev_start, dt.time())))
-                        & (F.col("hour_start") < F.lit(start)))
-    base = prev.groupBy("PULocationID", F.hour("hour_start").alias("hod")).agg(
+    before = hourly.where((F.col("hour_start") >= prev) & (F.col("hour_start") < start))
+    base = before.groupBy("PULocationID", F.hour("hour_start").alias("hod")).agg(
         (F.count(F.lit(1)) / F.lit(float(days_prev))).alias("baseline"))
     joined = (forecast.withColumn("hod", F.hour("hour_start"))
               .join(actual, ["PULocationID", "hour_start"], "left")

@@ -70,6 +70,15 @@ def revenue_by_service_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return monthly_revenue(join_both_zones(trips, zones), "pickup_service_zone")
 
 
+def revenue_by_zone_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, fares and totals by pickup zone name, service and hour of day, all months."""
+    return join_both_zones(trips, zones).groupBy(
+        F.col("pickup_Zone").alias("revenue_zone"), "service_type",
+        F.hour(PICKUP).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum("fare_amount").alias("fare"),
+        exact_sum("total_amount").alias("total_amount"))
+
+
 def revenue_by_location(trips: DataFrame) -> DataFrame:
     """Monthly revenue by pickup location ID over all unified trips (no join)."""
     return monthly_revenue(trips, "PULocationID")
@@ -79,31 +88,21 @@ def count_by_service(trips: DataFrame) -> DataFrame:
     return trips.groupBy("service_type").count()
 
 
+_SQL_SUMS = ",\n  ".join(f"sum(CAST(rint({source} * 100) AS BIGINT)) / 100.0 AS {name}"
+                        for source, name in CHARGE_COLUMNS)
+
 # The flagship report as Spark SQL over the session view ``trips_data`` of the
 # enriched trips; money sums are exact integer-cent sums, as in the DataFrame form.
-REVENUE_BY_ZONE_VIEW_QUERY = """
-SELECT
-    -- report keys
-    pickup_Zone AS revenue_zone,
-    CAST(trunc(CAST(pickup_datetime AS DATE), 'MM') AS TIMESTAMP_NTZ) AS revenue_month,
-    service_type,
-    -- exact money sums, in cents
-    try_sum(CAST(rint(fare_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_fare,
-    try_sum(CAST(rint(extra * 100) AS BIGINT)) / 100.0 AS revenue_monthly_extra,
-    try_sum(CAST(rint(mta_tax * 100) AS BIGINT)) / 100.0 AS revenue_monthly_mta_tax,
-    try_sum(CAST(rint(tip_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tip_amount,
-    try_sum(CAST(rint(tolls_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_tolls_amount,
-    try_sum(CAST(rint(improvement_surcharge * 100) AS BIGINT)) / 100.0
-        AS revenue_monthly_improvement_surcharge,
-    try_sum(CAST(rint(total_amount * 100) AS BIGINT)) / 100.0 AS revenue_monthly_total_amount,
-    try_sum(CAST(rint(congestion_surcharge * 100) AS BIGINT)) / 100.0
-        AS revenue_monthly_congestion_surcharge,
-    -- averages
-    CAST(AVG(passenger_count) AS DOUBLE) AS avg_monthly_passenger_count,
-    try_sum(CAST(rint(trip_distance * 1000000) AS BIGINT)) / COUNT(trip_distance) / 1000000.0
-        AS avg_monthly_trip_distance
+REVENUE_BY_ZONE_VIEW_QUERY = f"""
+SELECT pickup_Zone AS revenue_zone,
+  CAST(trunc(CAST(pickup_datetime AS DATE), 'MM') AS TIMESTAMP_NTZ) AS revenue_month,
+  service_type,
+  {_SQL_SUMS},
+  avg(passenger_count) AS avg_monthly_passenger_count,
+  sum(CAST(rint(trip_distance * 1000000) AS BIGINT)) / count(trip_distance) / 1000000.0
+    AS avg_monthly_trip_distance
 FROM trips_data
-GROUP BY 1, 2, 3
+GROUP BY ALL
 """
 
 
@@ -179,6 +178,12 @@ REVENUE_BY_ZONE_SQL = _revenue_sql("pickup_Zone", _sources()[1])
 REVENUE_BY_LOCATION_SQL = _revenue_sql("PULocationID", _sources()[0])
 REVENUE_BY_DROPOFF_ZONE_SQL = _revenue_sql("dropoff_Zone", _sources()[1])
 REVENUE_BY_SERVICE_ZONE_SQL = _revenue_sql("pickup_service_zone", _sources()[1])
+REVENUE_BY_ZONE_HOUR_SQL = f"""
+SELECT pickup_Zone AS revenue_zone, service_type, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+  COUNT(*) AS trips, {_money('fare_amount')} AS fare, {_money('total_amount')} AS total_amount
+FROM ({_sources()[1]}) e
+GROUP BY ALL
+"""
 # The batch report: six file months ending 2023-03.
 MONTHLY_REVENUE_BATCH_SQL = revenue_by_zone_window_sql("2022-10-01", "2023-03-01")
 

@@ -16,8 +16,9 @@ therefore safe: committed months are skipped, interrupted ones rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,8 @@ from tripmart.sources.raw_lines import (
 )
 from tripmart.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 LOG_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()),
     T.StructField("run_id", T.LongType()),
@@ -49,10 +52,6 @@ class MissingMonthsError(RuntimeError):
     """Raised when a window names months that have no delivered file."""
 
 
-class HeaderMismatchError(RuntimeError):
-    """Raised by strict landing when a file's header differs from its feed's columns."""
-
-
 # --- landing log -------------------------------------------------------------
 
 def latest_events(log: DataFrame) -> DataFrame:
@@ -81,6 +80,25 @@ def interrupted_landings(log: DataFrame) -> DataFrame:
         "service_type", "source_month", F.col("logged_at").alias("started_at"), "run_id")
 
 
+def month_history(log: DataFrame) -> DataFrame:
+    """The runs that started or committed each service month, with their times.
+
+    ``landing_no`` numbers the runs that committed a month by commit time, then run; it is
+    null for runs that never did.
+    """
+    def logged(event: str) -> Column:
+        return F.when(F.col("event") == event, F.col("logged_at"))
+
+    runs = log.where(F.col("event").isin("started", "committed")).groupBy(
+        "service_type", "source_month", "run_id").agg(
+        F.min(logged("started")).alias("started_at"),
+        F.max(logged("committed")).alias("committed_at"))
+    committed = F.col("committed_at").isNotNull()
+    order = Window.partitionBy("service_type", "source_month", committed).orderBy(
+        "committed_at", "run_id")
+    return runs.withColumn("landing_no", F.when(committed, F.row_number().over(order)))
+
+
 def missing_months(spark: SparkSession, log: DataFrame, end: dt.date | str, n: int,
                    services: tuple[str, ...] = ("yellow", "green")) -> DataFrame:
     """Months of the trailing window that are not landed yet, per service.
@@ -98,9 +116,14 @@ def missing_months(spark: SparkSession, log: DataFrame, end: dt.date | str, n: i
 
 
 def log_events(spark: SparkSession, events: list[tuple[str, dt.date]], event: str,
-               run_id: int, first_id: int) -> DataFrame:
-    """Log rows for ``events`` (service, month), numbered from ``first_id``."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+               run_id: int, first_id: int, not_before: dt.datetime | None = None) -> DataFrame:
+    """Log rows for ``events`` (service, month), numbered from ``first_id``.
+
+    Stamped with the local wall-clock time, as the log's other events, or with
+    ``not_before`` if the clock is behind it: new events never sort before logged ones.
+    """
+    now = dt.datetime.now().replace(microsecond=0)
+    now = max(now, not_before or now)
     rows = [(first_id + i, run_id, s, m, event, now) for i, (s, m) in enumerate(events)]
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
@@ -130,23 +153,42 @@ def scan_window(lines: DataFrame, service: str, end: dt.date | str, n: int) -> D
     return rows.where(F.col("source_month").isin(months))
 
 
-def check_headers(lines: DataFrame) -> None:
-    """Refuse files whose header differs from their feed's declared columns."""
-    bad = [r[0] for r in header_mismatches(lines).select("source_file").distinct().collect()]
-    if bad:
-        raise HeaderMismatchError("header differs from the declared columns: "
-                                  + ", ".join(sorted(bad)))
+def refused_files(lines: DataFrame) -> DataFrame:
+    """Files whose header differs from their feed's declared columns, with feed and month."""
+    return header_mismatches(lines).select(
+        "source_file", file_service().alias("service_type"),
+        file_month().alias("source_month")).distinct()
 
 
 # --- writes ------------------------------------------------------------------
 
-def write_months(rows: DataFrame, path: str, compression: str = "zstd") -> None:
-    """Replace the ``source_month`` partitions present in ``rows``; keep all others."""
+def write_months(rows: DataFrame, path: str, compression: str = "zstd",
+                 months: list[dt.date] | None = None) -> None:
+    """Replace the ``source_month`` partitions present in ``rows``; keep all others.
+
+    Of ``months``, those without any row are left with an empty partition.
+    """
+    months = months or []
+    written = Observation()
+    if months:
+        rows = rows.observe(written, *(
+            F.count_if(F.col("source_month") == F.lit(m)).alias(m.isoformat()) for m in months))
     (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy("source_month")
      .parquet(path))
+    for month in months:
+        if not written.get[month.isoformat()]:
+            replace_month(rows.limit(0), path, month, compression)
+
+
+def replace_month(rows: DataFrame, table: str, month: dt.date, compression: str = "zstd") -> str:
+    """Make ``rows`` the whole content of one month partition of ``table``."""
+    path = f"{table.rstrip('/')}/source_month={month.isoformat()}"
+    rows.drop("source_month").write.mode("overwrite").option(
+        "compression", compression).parquet(path)
+    return path
 
 
 def read_landed(spark: SparkSession, landed_root: str, service: str) -> DataFrame:
@@ -164,7 +206,7 @@ def convert_month(spark: SparkSession, lines: DataFrame, service: str, month: dt
     month = as_month(month)
     rows = typed_rows(lines, service).where(F.col("source_month") == F.lit(month))
     path = table_path(landed_root, LANDED_TABLES[service])
-    write_months(rows, path, compression)
+    replace_month(rows, path, month, compression)
     return read_landed(spark, landed_root, service).where(F.col("source_month") == F.lit(month))
 
 
@@ -175,29 +217,37 @@ def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_
     Appends 'started' events, writes each feed's months as their own
     partitions, then appends 'committed' events.  Returns one row per month
     landed by this run with ``rows_landed``, counted from the written data.
+
+    With ``strict_headers``, files whose header differs from the declared columns are
+    refused and named in the log output.  Their months stay open, so that a corrected
+    delivery lands them whole; all other months land.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     todo_df = delivered_months(lines).where(F.col("source_month").isNotNull()).join(
         landed_months(log), ["service_type", "source_month"], "left_anti")
+    if strict_headers:
+        refused = refused_files(lines).join(todo_df, ["service_type", "source_month"])
+        for row in refused.select("source_file").toLocalIterator():
+            logger.warning("refused, header differs from the declared columns: %s", row[0])
+        todo_df = todo_df.join(refused, ["service_type", "source_month"], "left_anti")
     todo = sorted((r[0], r[1]) for r in todo_df.collect() if r[0] in FEEDS)
     if not todo:
         return spark.createDataFrame([], "service_type string, source_month date, "
                                          "rows_landed bigint")
-    if strict_headers:
-        check_headers(lines.where(file_service().isin(sorted({s for s, _ in todo}))))
-    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l")).first()
+    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l"),
+                   F.max("logged_at").alias("t")).first()
     run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
-    log_events(spark, todo, "started", run_id, first_id).write.mode("append").parquet(log_path)
+    log_events(spark, todo, "started", run_id, first_id, last["t"]).write.mode("append").parquet(log_path)
 
     data = data_lines(lines)
     for service in sorted({s for s, _ in todo}):
         months = [m for s, m in todo if s == service]
         mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
         rows = bind_fields(mine, FEEDS[service], keep=["source_month"])
-        write_months(rows, table_path(landed_root, LANDED_TABLES[service]), compression)
+        write_months(rows, table_path(landed_root, LANDED_TABLES[service]), compression, months)
 
     # Single writer per log: the committed events follow this run's started events.
-    log_events(spark, todo, "committed", run_id, first_id + len(todo)).write.mode(
+    log_events(spark, todo, "committed", run_id, first_id + len(todo), last["t"]).write.mode(
         "append").parquet(log_path)
     return landed_counts(spark, landed_root, todo)
 
@@ -260,7 +310,9 @@ def redelivery_reconciliation(lines: DataFrame, feeds: dict[str, DataFrame]) ->
         landed = landed.unionByName(p)
     delivered = data_lines(lines).groupBy("service_type", "source_month").agg(
         F.count(F.lit(1)).alias("delivered_rows"))
-    out = landed.join(delivered, ["service_type", "source_month"], "inner")
+    # Files without data lines still count as delivered.
+    out = landed.join(delivered, ["service_type", "source_month"], "left").fillna(
+        0, ["delivered_rows"])
     return out.select("service_type", "source_month", "landed_rows", "delivered_rows",
                       (F.col("delivered_rows") - F.col("landed_rows")).alias("difference"))
 
@@ -297,10 +349,8 @@ def write_month_files(df: DataFrame, table: str, month: dt.date | str, k: int,
                       compression: str = "zstd") -> str:
     """Replace one month partition of ``table`` with ``k`` evenly sized files."""
     month = as_month(month)
-    path = f"{table.rstrip('/')}/source_month={month.isoformat()}"
-    rows = df.where(F.col("source_month") == F.lit(month)).drop("source_month")
-    spread_evenly(rows, k).write.mode("overwrite").option("compression", compression).parquet(path)
-    return path
+    rows = df.where(F.col("source_month") == F.lit(month))
+    return replace_month(spread_evenly(rows, k), table, month, compression)
 
 
 # ---------------------------------------------------------------------------
@@ -314,6 +364,19 @@ SELECT service_type, source_month,
 FROM landing_log GROUP BY ALL
 """
 
+LANDING_MONTH_HISTORY_SQL = """
+WITH runs AS (
+  SELECT service_type, source_month, run_id,
+    MIN(logged_at) FILTER (event = 'started') AS started_at,
+    MAX(logged_at) FILTER (event = 'committed') AS committed_at
+  FROM landing_log WHERE event IN ('started', 'committed') GROUP BY ALL)
+SELECT *, CAST(CASE WHEN committed_at IS NOT NULL THEN
+  ROW_NUMBER() OVER (PARTITION BY service_type, source_month
+                     ORDER BY committed_at NULLS LAST, run_id NULLS FIRST) END AS INTEGER)
+  AS landing_no
+FROM runs
+"""
+
 INTERRUPTED_LANDINGS_SQL = f"""
 SELECT service_type, source_month, logged_at AS started_at, run_id
 FROM ({_LATEST_SQL}) l WHERE event = 'started'
