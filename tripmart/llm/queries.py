@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select(
         "document.doc_id", "size", "source_size", "target", "taken", "moments",
         F.get("moments", F.lit(0)).alias("first_moment"),
-    ).orderBy(F.col("first_moment").asc_nulls_last())
+    ).orderBy(F.col("first_moment").asc_nulls_last(), "doc_id")
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
