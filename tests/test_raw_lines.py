@@ -20,6 +20,7 @@ from tripmart import jobs
 from tripmart.plans import landing
 from tripmart.sources import raw_lines
 from tripmart.sources.feeds import FEEDS
+from tripmart.sources.tables import read_table
 
 INT = re.compile(r"[+-]?[0-9]+")
 DOUBLE = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
@@ -210,3 +211,9 @@ def test_odd_lines_are_typed_strictly(spark):
     reasons = {r["line_no"]: r["reason"] for r in raw_lines.validate_lines(lines).collect()}
     assert reasons == {3: "bad_value", 4: "bad_value", 5: "field_count", 6: "field_count",
                        7: "blank", 8: "repeated_header"}
+
+
+def test_validation_parses_each_line_once_per_feed(spark, capsys):
+    lines = read_table(spark, data_root("sf0.01"), "feed_lines")
+    raw_lines.classify_lines(lines).explain()
+    assert capsys.readouterr().out.count("from_csv") <= 2

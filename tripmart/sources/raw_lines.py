@@ -19,6 +19,9 @@ one task, however large a single file is.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,14 +146,17 @@ def _declared_array() -> Column:
 
 
 def _bad_value(feed: Feed) -> Column:
-    parsed = F.from_csv("line", _text_schema(feed))
-    bad = F.lit(False)
-    for name, data_type in feed.columns:
-        if isinstance(data_type, T.StringType):
-            continue
-        raw = parsed.getField(name)
-        bad = bad | (raw.isNotNull() & (raw != "") & parse_as(raw, data_type).isNull())
-    return bad
+    """Whether a non-empty field of the line is no valid value of its declared type.
+
+    The line is parsed once: its fields are the variable that the checks refer to.
+    """
+    def bad(fields: Column) -> Column:
+        checks = [(fields.getField(name), data_type) for name, data_type in feed.columns
+                  if not isinstance(data_type, T.StringType)]
+        return reduce(operator.or_, (
+            raw.isNotNull() & (raw != "") & parse_as(raw, data_type).isNull()
+            for raw, data_type in checks))
+    return F.exists(F.array(F.from_csv("line", _text_schema(feed))), bad)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
