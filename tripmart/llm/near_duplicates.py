@@ -208,7 +208,10 @@ def _link_block(size: int, min_percent: int, group: pd.DataFrame) -> pd.DataFram
 
 def _links_within(docs: DataFrame, sketches: DataFrame, regions: DataFrame, size: int,
                   min_percent: int) -> DataFrame:
-    """True links inside each region, as one link per set to its component's first."""
+    """True links inside each region, as one link per set to its component's first.
+
+    ``whole`` marks links of regions that one task compared: they are final components.
+    """
     members = sketches.join(regions.withColumnRenamed("node", "set_id"), "set_id")
     blocks = members.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
@@ -218,7 +221,7 @@ def _links_within(docs: DataFrame, sketches: DataFrame, regions: DataFrame, size
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        return _link_block(size, min_percent, group)
+        return _link_block(size, min_percent, group).assign(whole=group.blocks.iloc[0] == 1)
 
     # A block meets every other block of its region once.
     return (
@@ -227,9 +230,9 @@ def _links_within(docs: DataFrame, sketches: DataFrame, regions: DataFrame, size
         .dropDuplicates(["member", "set_id"])
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("component", F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"), "set_id", "text")
+                F.greatest("block", "other").alias("high"), "blocks", "set_id", "text")
         .groupBy("component", "low", "high")
-        .applyInPandas(link, "a binary, b binary")
+        .applyInPandas(link, "a binary, b binary, whole boolean")
     )
 
 
@@ -258,8 +261,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         .select("set_id", "of.doc_id", "of.text_hash", "signature", "n_shingles"),
         "near-duplicate-sets")
     regions = connected_components(candidate_links(nodes))
-    links = _links_within(docs, nodes, regions, shingle_words, min_percent)
-    groups = connected_components(links)
+    links = saved(_links_within(docs, nodes, regions, shingle_words, min_percent),
+                  "near-duplicate-links")
+    groups = links.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    groups = groups.union(connected_components(links.where("NOT whole").select("a", "b")))
     named = (
         nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
