@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tripmart.plans import landing, publish
+from tripmart.plans.workspace import run_folder
 from tripmart.sources import csv_files, raw_lines
-from tripmart.sources.tables import read_table
+from tripmart.sources.tables import read_table, table_path
 
 
 @pytest.fixture(scope="module")
@@ -32,9 +34,9 @@ def delivered(tmp_path_factory):
 
 def test_window_paths_cross_year():
     paths = csv_files.window_paths("/r", "yellow", "2024-01", 3)
-    assert paths == ["/r/yellow/2024/yellow_tripdata_2024-01.csv.gz",
-                     "/r/yellow/2023/yellow_tripdata_2023-12.csv.gz",
-                     "/r/yellow/2023/yellow_tripdata_2023-11.csv.gz"]
+    assert paths == ["/r/yellow/2024/yellow_tripdata_2024-01*.csv*",
+                     "/r/yellow/2023/yellow_tripdata_2023-12*.csv*",
+                     "/r/yellow/2023/yellow_tripdata_2023-11*.csv*"]
 
 
 def test_missing_file_is_named(spark, delivered):
@@ -61,6 +63,40 @@ def test_csv_read_matches_line_parsing(spark, delivered):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_files_land_as_their_lines_do(spark, delivered):
+    root, out = data_root("sf0.01"), run_folder(spark, "test_csv_landing")
+    logs = [publish.copy_table(spark, table_path(root, "landing_log"), f"{out}/log{i}")
+            for i in range(2)]
+    lines = read_table(spark, root, "feed_lines")
+    want = landing.land_new_files(spark, lines, logs[0], f"{out}/lines").collect()
+    got = landing.land_csv_files(spark, delivered, logs[1], f"{out}/files", files_per_month=2)
+    assert sorted(got.collect()) == sorted(want) and want
+    for service in ("yellow", "green"):
+        a, b = (landing.read_landed(spark, f"{out}/{x}", service) for x in ("lines", "files"))
+        keys = [a.columns[1], "PULocationID", "total_amount", "source_month"]
+        a, b = (x.where(F.col(keys[0]).isNotNull()).select(*keys) for x in (a, b))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        files = (landing.read_landed(spark, f"{out}/files", service)
+                 .select("source_month", "_metadata.file_name").distinct())
+        assert files.groupBy("source_month").count().where("count > 2").count() == 0
+    assert landing.land_csv_files(spark, delivered, logs[1], f"{out}/files").count() == 0
+
+
+def test_window_reads_all_files_of_a_month(spark, tmp_path):
+    # Made-up trips for the test: one month in a gzip and a plain file, with a header copy.
+    header = ",".join(n for n, _ in csv_files.FEEDS["yellow"].columns)
+    row = "{},2020-03-08 02:30:00,2020-03-08 02:40:00,1,1.0,1,N,1,2,1,5,0,0.5,0,0,0.3,5.8,0"
+    folder = tmp_path / "yellow" / "2020"
+    folder.mkdir(parents=True)
+    (folder / "yellow_tripdata_2020-03_0000.csv.gz").write_bytes(
+        gzip.compress(f"{header}\n{row.format(1)}\n{header}\n".encode()))
+    (folder / "yellow_tripdata_2020-03_0001.csv").write_text(f"{header}\n{row.format(2)}\n")
+    paths = csv_files.window_paths(str(tmp_path), "yellow", "2020-03", 1)
+    trips = csv_files.read_feed_csv(spark, paths, "yellow")
+    assert sorted(r["VendorID"] for r in trips.collect()) == [1, 2]
+    assert trips.count() == 2
+
+
 def test_plain_and_gzip_read_the_same(spark, delivered, tmp_path):
     name = "green/2024/green_tripdata_2024-01_0000.csv.gz"
     plain = tmp_path / "green_tripdata_2024-01_0000.csv"

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.months import as_month, window_months
 from tripmart.operators.zones import broadcast_if_small
+from tripmart.sources.csv_files import delivered_files, read_feed_csv
 from tripmart.sources.feeds import FEEDS, LANDED_TABLES
 from tripmart.sources.raw_lines import (
     bind_fields,
@@ -163,11 +165,15 @@ def refused_files(lines: DataFrame) -> DataFrame:
 # --- writes ------------------------------------------------------------------
 
 def write_months(rows: DataFrame, path: str, compression: str = "zstd",
-                 months: list[dt.date] | None = None) -> None:
+                 months: list[dt.date] | None = None, files_per_month: int | None = None) -> None:
     """Replace the ``source_month`` partitions present in ``rows``; keep all others.
 
-    Of ``months``, those without any row are left with an empty partition.
+    Of ``months``, those without any row are left with an empty partition.  Each month
+    has at most ``files_per_month`` files; by default every task writes its own.
     """
+    if files_per_month:
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_month))
+        rows = rows.repartition("source_month", part)
     months = months or []
     written = Observation()
     if months:
@@ -210,8 +216,37 @@ def convert_month(spark: SparkSession, lines: DataFrame, service: str, month: dt
     return read_landed(spark, landed_root, service).where(F.col("source_month") == F.lit(month))
 
 
+def open_months(delivered: DataFrame, log: DataFrame) -> DataFrame:
+    """Delivered service months that the log doesn't hold as committed."""
+    named = F.col("source_month").isNotNull() & F.col("service_type").isin(*FEEDS)
+    return delivered.where(named).join(
+        landed_months(log), ["service_type", "source_month"], "left_anti")
+
+
+def _land(spark: SparkSession, log: DataFrame, log_path: str, landed_root: str,
+          todo: list[tuple[str, dt.date]], read: Callable[[str, list[dt.date]], DataFrame],
+          compression: str, files_per_month: int | None) -> DataFrame:
+    """Land the service months ``todo``, whose rows ``read`` gives, between two log events."""
+    if not todo:
+        return spark.createDataFrame([], "service_type string, source_month date, "
+                                         "rows_landed bigint")
+    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l"),
+                   F.max("logged_at").alias("t")).first()
+    run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
+    log_events(spark, todo, "started", run_id, first_id, last["t"]).write.mode("append").parquet(log_path)
+    for service in sorted({s for s, _ in todo}):
+        months = [m for s, m in todo if s == service]
+        write_months(read(service, months), table_path(landed_root, LANDED_TABLES[service]),
+                     compression, months, files_per_month)
+    # Single writer per log: the committed events follow this run's started events.
+    log_events(spark, todo, "committed", run_id, first_id + len(todo), last["t"]).write.mode(
+        "append").parquet(log_path)
+    return landed_counts(spark, landed_root, todo)
+
+
 def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_root: str,
-                   strict_headers: bool = False, compression: str = "zstd") -> DataFrame:
+                   strict_headers: bool = False, compression: str = "zstd",
+                   files_per_month: int | None = None) -> DataFrame:
     """Land every delivered service month that is not committed yet.
 
     Appends 'started' events, writes each feed's months as their own
@@ -223,33 +258,39 @@ def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_
     delivery lands them whole; all other months land.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    todo_df = delivered_months(lines).where(F.col("source_month").isNotNull()).join(
-        landed_months(log), ["service_type", "source_month"], "left_anti")
+    todo_df = open_months(delivered_months(lines), log)
     if strict_headers:
         refused = refused_files(lines).join(todo_df, ["service_type", "source_month"])
         for row in refused.select("source_file").toLocalIterator():
             logger.warning("refused, header differs from the declared columns: %s", row[0])
         todo_df = todo_df.join(refused, ["service_type", "source_month"], "left_anti")
-    todo = sorted((r[0], r[1]) for r in todo_df.collect() if r[0] in FEEDS)
-    if not todo:
-        return spark.createDataFrame([], "service_type string, source_month date, "
-                                         "rows_landed bigint")
-    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l"),
-                   F.max("logged_at").alias("t")).first()
-    run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
-    log_events(spark, todo, "started", run_id, first_id, last["t"]).write.mode("append").parquet(log_path)
-
+    todo = sorted((r["service_type"], r["source_month"]) for r in todo_df.collect())
     data = data_lines(lines)
-    for service in sorted({s for s, _ in todo}):
-        months = [m for s, m in todo if s == service]
+
+    def read(service: str, months: list[dt.date]) -> DataFrame:
         mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
-        rows = bind_fields(mine, FEEDS[service], keep=["source_month"])
-        write_months(rows, table_path(landed_root, LANDED_TABLES[service]), compression, months)
+        return bind_fields(mine, FEEDS[service], keep=["source_month"])
 
-    # Single writer per log: the committed events follow this run's started events.
-    log_events(spark, todo, "committed", run_id, first_id + len(todo), last["t"]).write.mode(
-        "append").parquet(log_path)
-    return landed_counts(spark, landed_root, todo)
+    return _land(spark, log, log_path, landed_root, todo, read, compression, files_per_month)
+
+
+def land_csv_files(spark: SparkSession, root: str, log_path: str, landed_root: str,
+                   compression: str = "zstd", files_per_month: int | None = None) -> DataFrame:
+    """Land the CSV files below ``root`` whose service months are not committed yet.
+
+    The same protocol and result as ``land_new_files``.  A month may come in several
+    files, gzip or plain; fields are bound by position.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    paths: dict[tuple[str, dt.date], list[str]] = {}
+    for r in open_months(delivered_files(spark, root), log).collect():
+        paths.setdefault((r["service_type"], r["source_month"]), []).append(r["path"])
+
+    def read(service: str, months: list[dt.date]) -> DataFrame:
+        return read_feed_csv(spark, [p for m in months for p in paths[service, m]], service)
+
+    return _land(spark, log, log_path, landed_root, sorted(paths), read, compression,
+                 files_per_month)
 
 
 def landed_counts(spark: SparkSession, landed_root: str,

@@ -1,26 +1,28 @@
 """Reading delivered feed files directly as CSV.
 
-Files are laid out as ``<root>/<service>/<YYYY>/<service>_tripdata_<YYYY>-<MM>.csv[.gz]``
-(the template is a parameter).  Spark's CSV reader decompresses gzip by file
+Files are laid out as ``<root>/<service>/<YYYY>/<service>_tripdata_<YYYY>-<MM>*.csv[.gz]``
+(the template is a parameter); a month may come in several files.  Spark's CSV reader decompresses gzip by file
 suffix; a gzip file is read by a single task, a plain file is split.  The
 feed's declared schema binds fields by position (``enforceSchema``), or in
 strict mode the header must match the declared names.  Unparseable fields
-become null (PERMISSIVE); ragged lines are padded or truncated.
+become null (PERMISSIVE); ragged lines are padded or truncated.  Repeated header
+lines are not data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.months import window_months
-from tripmart.sources.feeds import FEEDS
-from tripmart.sources.raw_lines import MONTH_PATTERN
+from tripmart.sources.feeds import FEEDS, Feed
+from tripmart.sources.raw_lines import MONTH_PATTERN, file_month
 
-PATH_TEMPLATE = "{root}/{service}/{year:04d}/{service}_tripdata_{year:04d}-{month:02d}.csv.gz"
+PATH_TEMPLATE = "{root}/{service}/{year:04d}/{service}_tripdata_{year:04d}-{month:02d}*.csv*"
+CORRUPT = "_corrupt_record"
 
 
 class MissingFilesError(RuntimeError):
@@ -29,7 +31,10 @@ class MissingFilesError(RuntimeError):
 
 def window_paths(root: str, service: str, end: dt.date | str, n: int,
                  template: str = PATH_TEMPLATE) -> list[str]:
-    """The file path of each month of the window, newest first."""
+    """A path pattern for each month of the window, newest first.
+
+    It matches all of a month's files, numbered or not, gzip or plain.
+    """
     return [template.format(root=root.rstrip("/"), service=service, year=m.year, month=m.month)
             for m in window_months(end, n)]
 
@@ -37,13 +42,35 @@ def window_paths(root: str, service: str, end: dt.date | str, n: int,
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return bool(found)
 
 
 def missing_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths or patterns that no file matches."""
     return [p for p in paths if not _exists(spark, p)]
 
 
+def delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``service_type`` and ``source_month`` of the feed files below ``root``.
+
+    Only names are read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*_tripdata_*.csv*").load(root).select("path"))
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select("path", F.substring_index(name, "_tripdata_", 1).alias("service_type"),
+                        file_month(name).alias("source_month"))
+
+
+def _is_header(feed: Feed) -> Column:
+    """Whether a row that failed to parse holds nothing but column names."""
+    names = F.array(*(F.lit(name.lower()) for name in feed.names))
+    fields = F.transform(F.split(F.lower(CORRUPT), ","), lambda x: F.btrim(x, F.lit(' "\r')))
+    only_names = F.size(F.array_except(fields, names)) == 0
+    return F.col(feed.names[0]).isNull() & F.coalesce(only_names, F.lit(False))
+
+
 def read_feed_csv(spark: SparkSession, paths: list[str], service: str,
                   strict: bool = False) -> DataFrame:
     """Typed rows of a feed's CSV files, with ``source_month`` from each file's name.
@@ -57,14 +84,16 @@ def read_feed_csv(spark: SparkSession, paths: list[str], service: str,
     if absent:
         raise MissingFilesError("missing feed files: " + ", ".join(absent))
     feed = FEEDS[service]
-    df = (spark.read.schema(feed.schema)
+    df = (spark.read.schema(T.StructType([*feed.schema, T.StructField(CORRUPT, T.StringType())]))
+          .option("columnNameOfCorruptRecord", CORRUPT)
           .option("header", True)
           .option("enforceSchema", not strict)
           .option("mode", "PERMISSIVE")
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
           .csv(paths))
     ym = F.regexp_extract(F.col("_metadata.file_name"), MONTH_PATTERN, 1)
-    return df.withColumn("source_month", F.to_date(F.concat(ym, F.lit("-01"))))
+    return df.withColumn("source_month", F.to_date(F.concat(ym, F.lit("-01")))).where(
+        ~_is_header(feed)).drop(CORRUPT)
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
