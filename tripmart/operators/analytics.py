@@ -73,19 +73,24 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
 def trip_duration_stats(feeds: dict[str, DataFrame]) -> DataFrame:
     """Duration statistics per feed and file month, with an exact lower median.
 
-    The median is ``percentile_disc(0.5)``: the ceil(k/2)-th smallest of k
-    durations.  Its buffer holds one count per distinct duration (not per
-    row), and buffers merge across tasks, so a hot month does not land in
-    one task's memory.
+    The median is the ceil(k/2)-th smallest of k durations.  Trips are first
+    counted per duration in seconds; a running count over these few sorted rows
+    then finds it, so a hot month never fills one task's memory.
     """
     rows = feed_rows(feeds).where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
-    rows = rows.withColumn("_minutes", duration_seconds(PICKUP, DROPOFF) / 60.0)
-    return rows.groupBy("service_type", "source_month").agg(
-        F.count(F.lit(1)).alias("timed"),
-        F.avg("_minutes").alias("mean_minutes"),
-        F.min("_minutes").alias("min_minutes"),
-        F.max("_minutes").alias("max_minutes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _minutes)").alias("median_minutes"),
+    month = ["service_type", "source_month"]
+    seconds = duration_seconds(PICKUP, DROPOFF).alias("_seconds")
+    counts = rows.select(*month, seconds).groupBy(*month, "_seconds").agg(
+        F.count(F.lit(1)).alias("_trips"))
+    so_far = F.sum("_trips").over(Window.partitionBy(*month).orderBy("_seconds"))
+    timed = F.sum("_trips").over(Window.partitionBy(*month))
+    halves = counts.withColumn("_upper", 2 * so_far >= timed)
+    return halves.groupBy(*month).agg(
+        F.sum("_trips").alias("timed"),
+        (F.sum(F.col("_seconds") * F.col("_trips")) / F.sum("_trips") / 60.0).alias("mean_minutes"),
+        (F.min("_seconds") / 60.0).alias("min_minutes"),
+        (F.max("_seconds") / 60.0).alias("max_minutes"),
+        (F.min(F.when(F.col("_upper"), F.col("_seconds"))) / 60.0).alias("median_minutes"),
     )
 
 
