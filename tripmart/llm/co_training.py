@@ -12,11 +12,12 @@ documents, chosen by hash.  The scores cover all documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +97,11 @@ class Model:
     page_scale: np.ndarray | None = None
     both: np.ndarray | None = None
 
-    def text_matrix(self, found: Iterable[Iterable[bytes]]) -> np.ndarray:
-        found = list(found)
+    def text_matrix(self, found: Sequence[Sequence[int]]) -> np.ndarray:
+        """A row for each document, 1 at the places of the vocabulary's terms it has."""
         x = np.zeros((len(found), len(self.vocabulary)), np.uint8)
-        for row, words in zip(x, found):
-            row[[self.vocabulary[w] for w in words]] = 1
+        for row, places in zip(x, found):
+            row[places] = 1
         return x
 
     def score(self, x_text: np.ndarray, x_page: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -165,6 +166,10 @@ def _per_document(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars:
         page_features(*x) for x in zip(raw, lang, source, n_chars.astype(float))]
 
 
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [x for chunk in column.chunks for x in chunk.to_numpy(zero_copy_only=False)]
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """The model learned from ``labels`` (``doc_id``, ``good``) and some unlabelled documents."""
     turn = F.xxhash64("doc_id", F.lit("sample"))
@@ -210,11 +215,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     )
     model = Model({bytes(r.term): i for i, r in enumerate(best)})
     known = F.array(*(F.lit(w) for w in model.vocabulary)).cast("array<binary>")
-    rows = (sample.select("doc_id", "good", "page", F.array_intersect("terms", known).alias("terms"))
-            .orderBy("doc_id").collect())
-    y = np.array([np.nan if r.good is None else r.good for r in rows])
-    return co_train(model, model.text_matrix([[bytes(w) for w in r.terms] for r in rows]),
-                    np.array([r.page for r in rows], np.float32), y)
+    # Places instead of terms keep the collected rows small.
+    places = F.transform(F.array_intersect("terms", known), lambda t: F.array_position(known, t) - 1)
+    rows = (sample.select("doc_id", "good", F.col("page").cast("array<float>").alias("page"),
+                          places.alias("places")).orderBy("doc_id").toArrow())
+    return co_train(
+        model, model.text_matrix(_lists(rows["places"])), np.stack(_lists(rows["page"])),
+        rows["good"].to_numpy().astype(float))
 
 
 def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -230,7 +237,8 @@ def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -
     def score(text: pd.Series, lang: pd.Series, source: pd.Series,
               n_chars: pd.Series) -> pd.DataFrame:
         found, page = _per_document(text, lang, source, n_chars,
-                                    lambda t: model.vocabulary.keys() & terms(t))
+                                    lambda t: [
+            model.vocabulary[w] for w in model.vocabulary.keys() & terms(t)])
         scores = model.score(model.text_matrix(found), np.array(page))
         return pd.DataFrame(dict(zip(("text_score", "page_score", "score"), scores)))
 
