@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tripmart.plans import landing, publish
+from tripmart.plans.monthly_batch import run_monthly_batch
 from tripmart.plans.workspace import run_folder
 from tripmart.sources import csv_files, raw_lines
 from tripmart.sources.tables import read_table, table_path
@@ -82,6 +83,25 @@ def test_files_land_as_their_lines_do(spark, delivered):
     assert landing.land_csv_files(spark, delivered, logs[1], f"{out}/files").count() == 0
 
 
+def test_monthly_batch_from_files_twice(spark, delivered):
+    """A second run replaces fact and report and appends the report once more."""
+    out = run_folder(spark, "test_batch_from_files")
+    spark.createDataFrame([], landing.LOG_SCHEMA).write.parquet(f"{out}/log")
+    landed = landing.land_csv_files(spark, delivered, f"{out}/log", f"{out}/landed")
+    assert landed.count() > 0
+    feeds = {s: landing.read_landed(spark, f"{out}/landed", s) for s in ("yellow", "green")}
+    zones = read_table(spark, data_root("sf0.01"), "taxi_zones")
+    runs, facts = [], []
+    for _ in range(2):
+        runs.append(run_monthly_batch(spark, feeds, zones, "2024-03", 3, f"{out}/reports",
+                                      f"{out}/published"))
+        facts.append(spark.read.parquet(runs[-1].fact_path).count())
+    rows = spark.read.parquet(runs[1].report_path).count()
+    assert facts[0] == facts[1] > 0 and rows > 0
+    assert [(r.rows_appended, r.table_rows) for r in runs] == [(rows, rows), (rows, 2 * rows)]
+    assert spark.read.parquet(f"{out}/published").distinct().count() == rows
+
+
 def test_window_reads_all_files_of_a_month(spark, tmp_path):
     # Made-up trips for the test: one month in a gzip and a plain file, with a header copy.
     header = ",".join(n for n, _ in csv_files.FEEDS["yellow"].columns)
