@@ -77,6 +77,17 @@ def test_sample_is_repeatable_and_scaled(spark, root):
     assert abs(sampled - total / 100) <= 5 * (total / 100) ** 0.5
 
 
+def test_sampled_revenue_is_near_the_exact_sum(spark):
+    root = data_root("sf0.1")
+    exact, squares = duck(root).execute(
+        f"SELECT SUM(fare_amount), SUM(fare_amount * fare_amount) FROM ({UNIFIED_TRIPS_SQL}) t"
+    ).fetchone()
+    estimate = sum(r["est_fare"] or 0 for r in jobs.sampled_revenue_estimate_job(spark, root).collect())
+    # A 1% Bernoulli sample: the scaled sum's variance is 99 times the sum of squares.
+    deviation = (99 * squares) ** 0.5
+    assert abs(estimate - exact) <= 5 * deviation < exact / 5
+
+
 def test_preview_rows_come_from_the_table(spark, root):
     preview = jobs.preview_rows_job(spark, root)
     table = spark.read.parquet(f"{root}/yellow_trips.parquet")
