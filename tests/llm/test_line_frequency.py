@@ -43,5 +43,22 @@ def test_boilerplate_pages_are_rejected_and_copies_are_not(spark):
     assert all(kept[i] for i, *_ in good + copies)
 
 
+def test_every_line_that_pages_share_is_counted(spark):
+    shared = [f"shared line number {k} of all pages" for k in range(5)]
+    pages = [(i, "\n".join([*shared, f"page {i} has its own line"]), "en", "site", 0)
+             for i in range(200)]
+    # 20 documents with a line of their own beside the notice, and one without.
+    notices = [(1000 + i, f"the notice\nonly here {i}", "en", "edge", 0) for i in range(20)]
+    notices.append((1020, "The  notice", "en", "edge", 0))
+    # Copies count once, so this line stands in 20 documents.
+    below = [(2000 + i, f"a remark\nonly there {min(i, 19)}", "en", "below", 0) for i in range(40)]
+    docs = corpus.table(spark, pages + notices + below)
+    lost = {r.doc_id: r.boilerplate_words for r in line_frequency.judge_documents(
+        docs, "source", ["doc_id"]).collect()}
+    assert {lost[i] for i, *_ in pages} == {5 * 7}
+    assert {lost[i] for i, *_ in notices} == {2}
+    assert {lost[i] for i, *_ in below} == {0}
+
+
 def test_empty_table(spark, tmp_path):
     assert queries.quality_rules(spark, corpus.written(spark, [], tmp_path)).count() == 0
