@@ -34,6 +34,22 @@ def test_a_common_line_is_matched_with_its_latest_writer(spark):
                for i in range(0, 9000, 300) for k in range(3))
 
 
+def test_whole_passages_come_before_common_lines(spark):
+    # Mails made up for the test.
+    got = rebuilt(spark, [
+        (1, "ann", "Hi\nCan you come on Monday?\nThanks"),
+        (2, "eve", "Hi\nNew topic\nThanks"),
+        (3, "bob", "> Hi\n> Can you come on Monday?\n> Thanks\nYes"),
+        (4, "joe", "Thanks"), (5, "eve", "Hi\nOld topic\nThanks"),
+        (6, "bob", "> Hi\nHi Ann\n> Can you come on Monday?\n> Thanks\nNo"),
+        (7, "ann", "> Thanks\nWelcome"),
+        # Two passages: three lines of message 1, and one of message 4.
+        (8, "eve", "> Hi\n> Can you come on Monday?\n> Thanks\nI can\n> Thanks\nFor what?"),
+    ])
+    assert {i: r.parent_id for i, r in got.items()} == {
+        1: None, 2: None, 3: 1, 4: None, 5: None, 6: 1, 7: 4, 8: 1}
+
+
 def test_long_threads_and_empty_tables(spark):
     rows = [(i, "a", f"> line {i - 1}\nline {i}") for i in range(40)]
     assert [r.depth for _, r in sorted(rebuilt(spark, rows).items())] == list(range(40))
