@@ -43,7 +43,7 @@ def test_phrases_and_labels(spark, tmp_path):
 
 
 def test_rules_need_their_keywords():
-    """A rule's own name must not be hidden by its keyword or the list of stems."""
+    """A rule's own name must not be hidden by its keyword."""
     assert len(rules()) > 300
     for text, label in {"mozilla public license 1 1": "mpl-1.1", "zlib license": "zlib",
                         "spdx license identifier isc": "isc", "published under cc0 1 0": "cc0-1.0",
@@ -51,5 +51,20 @@ def test_rules_need_their_keywords():
         assert [d.label for d in license_scan.detect(text)] == [label]
 
 
+def test_short_statements():
+    for text, label in {
+            "code is bsd 3 clause": "bsd-3-clause", "this is gplv3": "gpl-3.0", "lgplv3": "lgpl-3.0",
+            "agplv3 or later": "agpl-3.0", "gplv2": "gpl-2.0", "lgpl 2 1": "lgpl-2.1", "lgplv2": "lgpl-2.0",
+            "spdx license identifier mit": "mit", "licensed under mit": "mit",
+            "spdx license identifier mit 0": "mit-0", "licensed under apache2": "apache-2.0"}.items():
+        assert [d.label for d in license_scan.detect(text)] == [label], text
+
+
+def test_every_license_is_found_by_its_identifier():
+    for label in {r.label for r in rules()}:
+        text = "spdx license identifier " + label.replace("mit-expat", "expat").replace("-", " ").replace(".", " ")
+        assert label in [d.label for d in license_scan.detect(text)], text
+
+
 def test_empty_table(spark, tmp_path):
     assert license_labels(spark, corpus.written(spark, [], tmp_path)).count() == 0

@@ -25,10 +25,10 @@ class Rule(NamedTuple):
 _V = r"(?: version| v)? ?"
 #: label, keyword, name, short identifier (version points are spaces).
 LICENSES = [
-    ("gpl-1.0", "general public", rf"gnu general public license{_V}1(?: 0)?", r"gpl v?1 0(?: only| or later)?"),
+    ("gpl-1.0", "general public", rf"gnu general public license{_V}1(?: 0)?", r"gpl v?1(?: 0)?(?: only| or later)?"),
     ("gpl-2.0", "general public", rf"gnu general public license{_V}2(?: 0)?", r"gpl v?2(?: 0)?(?: only| or later)?"),
     ("gpl-3.0", "general public", rf"gnu general public license{_V}3(?: 0)?", r"gpl v?3(?: 0)?(?: only| or later)?"),
-    ("lgpl-2.0", "general public", rf"gnu library general public license{_V}2(?: 0)?", r"lgpl v?2 0(?: only| or later)?"),
+    ("lgpl-2.0", "general public", rf"gnu library general public license{_V}2(?: 0)?", r"lgpl v?2(?: 0)?(?! 1)(?: only| or later)?"),
     ("lgpl-2.1", "general public", rf"gnu lesser general public license{_V}2 1", r"lgpl v?2 1(?: only| or later)?"),
     ("lgpl-3.0", "general public", rf"gnu lesser general public license{_V}3(?: 0)?", r"lgpl v?3(?: 0)?(?: only| or later)?"),
     ("agpl-3.0", "general public", rf"gnu affero general public license{_V}3(?: 0)?", r"agpl v?3(?: 0)?(?: only| or later)?"),
@@ -38,6 +38,7 @@ LICENSES = [
     ("apache-1.0", "apache", rf"apache(?: software)? license{_V}1 0", r"apache 1 0"),
     ("apache-1.1", "apache", rf"apache(?: software)? license{_V}1 1", r"apache 1 1"),
     ("apache-2.0", "apache", rf"apache(?: software)? license{_V}2(?: 0)?", r"apache 2(?: 0)?"),
+    ("mit", "mit", r"mit license", r"mit"),
     ("mit-expat", "expat", r"expat license", r"expat"),
     ("mit-0", "mit no attribution", r"mit no attribution(?: license)?", r"mit 0"),
     ("bsd-2-clause", "bsd", r"bsd (?:2|two) clause(?: license)?", r"(?:simplified|freebsd) bsd"),
@@ -99,6 +100,9 @@ TAG = (0, 1.0, r"spdx license identifier {}")
 GRANT = (1, 0.9, r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of (?:the |an? )?)?{}")
 NAME = (2, 0.7, r"{}")
 MENTION = (3, 0.5, r"{} licen[cs]e")
+#: These identifiers with a version mean a license wherever they stand.
+BARE = (3, 0.5, r"{}")
+GNU = ("gpl", "lgpl", "agpl")
 
 
 def _creative_commons() -> list[tuple[str, str, str, str]]:
@@ -117,9 +121,13 @@ def rules() -> list[Rule]:
     made = []
     for label, keyword, name, short in LICENSES + _creative_commons():
         stem = next((w for w in re.findall(r"[a-z0-9]{2,}", re.sub(r"\(.*?\)\??", " ", short))), "license")
-        for (priority, weight, words), what, key in (
-                (TAG, short, "spdx"), (GRANT, name, keyword), (GRANT, short, stem),
-                (NAME, name, keyword), (MENTION, short, stem)):
+        # Versions also stand without a space, as in GPLv3.
+        short = re.sub(r" (?:v\?)?(?=\d)", " ?v?", short, count=1)
+        kinds = [(TAG, short, "spdx"), (GRANT, name, keyword), (GRANT, short, stem),
+                 (NAME, name, keyword), (MENTION, short, stem)]
+        if stem in GNU:
+            kinds.append((BARE, short, stem))
+        for (priority, weight, words), what, key in kinds:
             made.append(Rule(label, key, re.compile(rf"\b{words.format(f'(?:{what})')}\b"),
                              priority, weight))
     return sorted(made, key=lambda r: (r.priority, -len(r.pattern.pattern), r.label))

@@ -24,8 +24,6 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Every rule's texts hold one of these.
-STEMS = ("licen", "spdx", "creative commons", "under", "public domain", "expat", "attribution")
 #: ASCII characters that separate words, as spaces; A-Z in lower case.
 _WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -46,8 +44,6 @@ def _by_keyword() -> list[tuple[str, list[tuple[int, Rule]]]]:
 
 def detect(text: str) -> list[Detection]:
     """Detections in a normalised text that survive suppression, in rule order."""
-    if not any(stem in text for stem in STEMS):
-        return []
     tried = sorted(x for keyword, group in _by_keyword() if keyword in text for x in group)
     kept: list[Detection] = []
     for _, rule in tried:
