@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import line_dedup, line_frequency, mixing
 from tripmart.llm.co_training import classify, good_labels
 from tripmart.llm.exact_duplicates import duplicate_groups, normalised
+from tripmart.llm.fill_middle import move_middle, restore
 from tripmart.llm.license_scan import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.packing import pack_documents
@@ -106,3 +107,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     judged = classify(docs, good_labels(read(spark, root, "labels")))
     return judged.select("document.doc_id", "text_score", "page_score", "score", "kept")
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, as digests of the texts."""
+    moved = move_middle(read(spark, root, "documents").select("doc_id", "text"))
+    return moved.select(
+        "document.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
