@@ -17,6 +17,7 @@ from tripmart.llm.fill_middle import move_middle, restore
 from tripmart.llm.license_scan import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.packing import pack_documents
+from tripmart.llm.passage_dedup import drop_repeated_passages
 from tripmart.llm.sharding import assign_shards
 from tripmart.llm.text import saved, word_count
 
@@ -116,3 +117,10 @@ def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
         "document.doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document loses because an earlier one has the same passage."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
