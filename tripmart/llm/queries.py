@@ -18,6 +18,7 @@ from tripmart.llm.license_scan import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicate_groups
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.passage_dedup import drop_repeated_passages
+from tripmart.llm.ranked_search import search
 from tripmart.llm.sharding import assign_shards
 from tripmart.llm.text import saved, word_count
 
@@ -124,3 +125,8 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs).select(
         "document.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that come closest to each benchmark item, to look for leaks."""
+    return search(read(spark, root, "documents"), read(spark, root, "benchmark"))
