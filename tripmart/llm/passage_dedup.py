@@ -100,9 +100,13 @@ def _extend(shorter: int, length: int, window: int,
 
 
 def _in_several(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that several documents hold, with the smallest id among these, ``holder``."""
-    return rows.groupBy(keys).agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where(
-        "holder < last").drop("last")
+    """Keys that several documents hold, with the smallest id among these, ``holder``.
+
+    Written out, so that Spark can split a common key when the rows are joined to it.
+    """
+    return saved(
+        rows.groupBy(keys).agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+        .where("holder < last").drop("last"), "repeated-hashes")
 
 
 def repeated_windows(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
