@@ -12,11 +12,24 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_root, duck
 from tripmart import jobs
-from tripmart.operators import analytics, audits, conform, graph, revenue, zones
+from tripmart.operators import (
+    analytics,
+    audits,
+    cleaning,
+    conform,
+    graph,
+    reconcile,
+    revenue,
+    under_way,
+    zones,
+)
 from tripmart.plans import landing, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "peak_trips_under_way": (jobs.peak_trips_under_way_job, under_way.PEAK_TRIPS_UNDER_WAY_SQL),
+    "clean_trips": (jobs.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),
+    "published_report_check": (jobs.published_report_check_job, reconcile.PUBLISHED_REPORT_CHECK_SQL),
     "revenue_by_zone_hour": (jobs.revenue_by_zone_hour_job, revenue.REVENUE_BY_ZONE_HOUR_SQL),
     "landing_month_history": (jobs.landing_month_history_job, landing.LANDING_MONTH_HISTORY_SQL),
     "spread_into_n_files": (jobs.spread_into_n_files_job, landing.SPREAD_INTO_N_FILES_SQL),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.months import window_bounds
-from tripmart.operators import analytics, audits, revenue, zones
+from tripmart.operators import analytics, audits, cleaning, reconcile, revenue, under_way, zones
 from tripmart.operators.conform import dedupe_trips, unify_all_columns, unify_trips
 from tripmart.plans import landing, publish
 from tripmart.plans.monthly_batch import run_monthly_batch
@@ -192,6 +192,20 @@ def congestion_charge_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return audits.congestion_charge_summary(landed_feeds(spark, root))
 
 
+def clean_trips_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trips fit for analysis; ``out`` takes the clean tables and the quarantine.
+
+    By default both go to a fresh folder.
+    """
+    return cleaning.clean_trips(spark, landed_feeds(spark, root), out or run_folder(spark, "clean_trips"))
+
+
+def published_report_check_job(spark: SparkSession, root: str) -> DataFrame:
+    """Months of the warehouse revenue table that are lost, repeated or out of date."""
+    return reconcile.published_report_check(
+        revenue_by_zone_job(spark, root), read_table(spark, root, REVENUE_PUBLISHED))
+
+
 # --- analytics ---------------------------------------------------------------
 
 def revenue_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,6 +253,11 @@ def cumulative_revenue_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cumulative_revenue_by_zone(revenue_by_zone_job(spark, root))
 
 
+def peak_trips_under_way_job(spark: SparkSession, root: str) -> DataFrame:
+    """Greatest number of trips under way at once, per service and day."""
+    return under_way.peak_trips_under_way(trips(spark, root))
+
+
 def revenue_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Fare revenue by borough, zone and month with borough subtotals and a grand total."""
     return analytics.revenue_rollup(trips(spark, root), zone_lookup(spark, root))
