@@ -28,6 +28,7 @@ from tripmart.streaming import streams
 
 CASES = {
     "peak_trips_under_way": (jobs.peak_trips_under_way_job, under_way.PEAK_TRIPS_UNDER_WAY_SQL),
+    "undo_report_load": (jobs.undo_report_load_job, publish.UNDO_REPORT_LOAD_SQL),
     "clean_trips": (jobs.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),
     "published_report_check": (jobs.published_report_check_job, reconcile.PUBLISHED_REPORT_CHECK_SQL),
     "revenue_by_zone_hour": (jobs.revenue_by_zone_hour_job, revenue.REVENUE_BY_ZONE_HOUR_SQL),

@@ -200,7 +200,7 @@ def test_lasting_targets_are_updated_in_place(spark):
     table = publish.copy_table(spark, table_path(root, "revenue_published"), f"{out}/wh")
     before = spark.read.parquet(table).count()
     for run in (1, 2):
-        report = jobs.monthly_revenue_batch_job(spark, root, out=f"{out}/batch", warehouse=table)
+        report = jobs.monthly_revenue_batch_job(spark, root, out=f"{out}/batch", table=table)
         rows = report.count()
         assert spark.read.parquet(table).count() == before + run * rows
 

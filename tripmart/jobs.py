@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.months import window_bounds
 from tripmart.operators import analytics, audits, cleaning, reconcile, revenue, under_way, zones
 from tripmart.operators.conform import dedupe_trips, unify_all_columns, unify_trips
-from tripmart.plans import landing, publish
-from tripmart.plans.monthly_batch import run_monthly_batch
+from tripmart.plans import landing, publish, warehouse
+from tripmart.plans.monthly_batch import backfill, run_monthly_batch
 from tripmart.plans.workspace import run_folder
 from tripmart.sources import raw_lines
 from tripmart.sources.tables import (
@@ -458,15 +458,15 @@ def window_report(spark: SparkSession, root: str, end: dt.date | str, months: in
 
 def monthly_revenue_batch_job(spark: SparkSession, root: str, end: dt.date | str = STANDARD_END,
                               months: int = STANDARD_MONTHS, out: str | None = None,
-                              warehouse: str | None = None) -> DataFrame:
+                              table: str | None = None) -> DataFrame:
     """The monthly batch: window feeds to fact, report and an append to the warehouse table.
 
-    ``out`` names the folder whose fact and report are replaced, ``warehouse`` the table
+    ``out`` names the folder whose fact and report are replaced, ``table`` the table
     appended to; by default both are fresh, the latter a copy of the root's.
     """
     out = out or run_folder(spark, "monthly_revenue_batch")
     result = run_monthly_batch(spark, landed_feeds(spark, root), zone_lookup(spark, root),
-                               end, months, out, warehouse or _warehouse_copy(spark, root, out))
+                               end, months, out, table or _warehouse_copy(spark, root, out))
     log.info("monthly batch: %d report rows appended; warehouse table holds %d rows",
              result.rows_appended, result.table_rows)
     return result.report
@@ -499,28 +499,69 @@ def publish_append_job(spark: SparkSession, root: str, end: dt.date | str = STAN
     return publish.publish_append(spark, report, _warehouse_copy(spark, root, out))
 
 
+def new_warehouse(spark: SparkSession, root: str, out: str) -> str:
+    """A warehouse table under ``out`` that starts with the rows published so far."""
+    return warehouse.create(spark, f"{out}/warehouse", read_table(spark, root, REVENUE_PUBLISHED))
+
+
 def publish_upsert_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
-                       months: int = 3) -> DataFrame:
-    """Merge the window report into a copy of the warehouse table by zone, month and service."""
+                       months: int = 3, table: str | None = None) -> DataFrame:
+    """Merge the window report into the warehouse table by zone, month and service.
+
+    ``table`` names a table of ``plans.warehouse``; by default a new one is made.
+    """
     out = run_folder(spark, "publish_upsert")
-    report = window_report(spark, root, end, months, out)
-    return publish.publish_upsert(spark, report, _warehouse_copy(spark, root, out),
-                                  f"{out}/staging")
+    table = table or new_warehouse(spark, root, out)
+    warehouse.publish(spark, table, window_report(spark, root, end, months, out), "keys")
+    return warehouse.read(spark, table)
 
 
 def publish_replace_months_job(spark: SparkSession, root: str, end: dt.date | str = "2022-03",
-                               months: int = 3) -> DataFrame:
+                               months: int = 3, table: str | None = None) -> DataFrame:
     """Replace the warehouse rows of every month the window report covers."""
     out = run_folder(spark, "publish_replace_months")
-    report = window_report(spark, root, end, months, out)
-    return publish.publish_replace_months(spark, report, _warehouse_copy(spark, root, out),
-                                          f"{out}/staging")
+    table = table or new_warehouse(spark, root, out)
+    warehouse.publish(spark, table, window_report(spark, root, end, months, out), "months")
+    return warehouse.read(spark, table)
+
+
+#: Mode, end month and months of the loads that the undo job publishes.
+LOADS = (("months", "2022-03", 3), ("months", "2022-04", 1), ("append", "2022-05", 1))
+
+
+def undo_report_load_job(spark: SparkSession, root: str, loads: tuple = LOADS, undone: int = 2,
+                         table: str | None = None) -> DataFrame:
+    """Publish several reports, then take one of them back out of the warehouse table.
+
+    ``undone`` is the place of that load, from 1; every other load stays.
+    """
+    out = run_folder(spark, "undo_report_load")
+    table = table or new_warehouse(spark, root, out)
+    numbers = [warehouse.publish(spark, table, window_report(spark, root, end, months, f"{out}/{i}"), mode)
+               for i, (mode, end, months) in enumerate(loads)]
+    warehouse.undo(spark, table, numbers[undone - 1])
+    return warehouse.read(spark, table)
+
+
+def backfill_monthly_batch_job(spark: SparkSession, root: str, first: dt.date | str = "2022-04",
+                               last: dt.date | str = "2023-12", months: int = 1,
+                               out: str | None = None, table: str | None = None,
+                               job: str | None = None) -> DataFrame:
+    """Catch up on unpublished months: the monthly batch for each end month of a range.
+
+    ``out`` and ``table`` name the lasting fact, report and warehouse table; by default
+    they are new.  A stopped job goes on if it is started again with the same ``job`` name.
+    """
+    out = out or run_folder(spark, "backfill_monthly_batch")
+    return backfill(spark, landed_feeds(spark, root), zone_lookup(spark, root), first, last, months,
+                    out, table or new_warehouse(spark, root, out), job)
 
 
-def warehouse_dedupe_job(spark: SparkSession, root: str) -> DataFrame:
-    """A copy of the warehouse table with repeated rows removed."""
-    out = run_folder(spark, "warehouse_dedupe")
-    return publish.warehouse_dedupe(spark, _warehouse_copy(spark, root, out), f"{out}/staging")
+def warehouse_dedupe_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The warehouse table with one of each repeated row."""
+    table = table or new_warehouse(spark, root, run_folder(spark, "warehouse_dedupe"))
+    warehouse.publish(spark, table, warehouse.read(spark, table).dropDuplicates(), "all")
+    return warehouse.read(spark, table)
 
 
 def published_row_count_job(spark: SparkSession, root: str) -> DataFrame:

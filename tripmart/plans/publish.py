@@ -1,28 +1,18 @@
-"""Publishing the revenue report to the warehouse table, and file sinks.
+"""Appending the revenue report to plain tables, and file sinks.
 
-The warehouse table is a Parquet dataset that accumulates report loads
-(``revenue_published``).  Every operation writes the *whole* report, however
-it is partitioned, in parallel; no rows pass through the driver.
-
-* append: add every report row; a rerun appends the same rows again.
-* upsert: replace the rows whose (zone, month, service) key the report has.
-* replace months: replace every row of each month the report covers.
-* dedupe: keep one copy of each repeated row.
-
-Operations that rewrite the table first materialise the new content under a
-staging folder, then overwrite the table from it, so the table is never read
-and overwritten by the same job.
+A plain table is a Parquet dataset, a catalog table or a JDBC table that takes
+one report after the other.  The *whole* report is appended, however it is
+partitioned, in parallel; no rows pass through the driver.  A rerun appends the
+same rows again.  Loads that replace rows or can be undone need the versioned
+table of ``plans.warehouse``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.revenue import REPORT_COLUMNS, REPORT_KEYS
-from tripmart.operators.zones import broadcast_if_small
+from tripmart.operators.revenue import REPORT_COLUMNS
 
 
 def sink_overwrite(df: DataFrame, path: str) -> None:
@@ -92,61 +82,6 @@ def publish_append_catalog(spark: SparkSession, report: DataFrame, table: str,
     return spark.createDataFrame([(appended, total)], "rows_appended bigint, table_rows bigint")
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
-def merged_upsert(table_rows: DataFrame, report: DataFrame) -> DataFrame:
-    """Rows of the table whose key the report lacks (repeats kept), plus the report.
-
-    Keys compare null-safely and text exactly; the anti join is planned as a
-    hash join on the keys, with the report side broadcast when small.
-    """
-    keys = broadcast_if_small(report.select(*REPORT_KEYS).distinct())
-    kept = table_rows.join(keys, _null_safe_keys(table_rows, keys, REPORT_KEYS), "left_anti")
-    return _report_columns(kept).unionByName(_report_columns(report))
-
-
-def merged_replace_months(table_rows: DataFrame, report: DataFrame) -> DataFrame:
-    """Rows of months the report does not cover (null month is a month), plus the report."""
-    months = broadcast_if_small(report.select("revenue_month").distinct())
-    kept = table_rows.join(
-        months, table_rows["revenue_month"].eqNullSafe(months["revenue_month"]), "left_anti")
-    return _report_columns(kept).unionByName(_report_columns(report))
-
-
-def deduplicated(table_rows: DataFrame) -> DataFrame:
-    """One copy of each distinct row (all columns equal, null equal to null)."""
-    return table_rows.dropDuplicates()
-
-
-def replace_table(spark: SparkSession, content: DataFrame, table: str, staging: str) -> DataFrame:
-    """Make ``table`` hold exactly ``content``; returns the table read back.
-
-    ``content`` may read ``table`` itself: it is first written to ``staging``,
-    then the table is overwritten from that copy.
-    """
-    content.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
-
-
-def publish_upsert(spark: SparkSession, report: DataFrame, table: str, staging: str) -> DataFrame:
-    current = spark.read.parquet(table)
-    return replace_table(spark, merged_upsert(current, report), table, staging)
-
-
-def publish_replace_months(spark: SparkSession, report: DataFrame, table: str,
-                           staging: str) -> DataFrame:
-    current = spark.read.parquet(table)
-    return replace_table(spark, merged_replace_months(current, report), table, staging)
-
-
-def warehouse_dedupe(spark: SparkSession, table: str, staging: str) -> DataFrame:
-    current = spark.read.parquet(table)
-    return replace_table(spark, deduplicated(current), table, staging)
-
-
 def published_row_count(spark: SparkSession, table: str) -> DataFrame:
     """The warehouse table's row count, repeats included, as one row."""
     return spark.read.parquet(table).agg(F.count(F.lit(1)).alias("table_rows"))
@@ -158,10 +93,6 @@ def copy_table(spark: SparkSession, source: str, target: str) -> str:
     return target
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the warehouse results, used as test oracles; the
 # reports are the standard window (publish_append) and three months ending
@@ -195,6 +126,10 @@ SELECT * FROM revenue_published p WHERE NOT EXISTS (
 UNION ALL SELECT * FROM r
 """
 
+# Of three loads, months replaced by 2022-01 to 2022-03, by 2022-04, and 2022-05 appended,
+# the second is undone.
+UNDO_REPORT_LOAD_SQL = f"{PUBLISH_REPLACE_MONTHS_SQL} UNION ALL ({_report('2022-05-01', '2022-05-01')})"
+
 WAREHOUSE_DEDUPE_SQL = "SELECT DISTINCT * FROM revenue_published"
 
 PUBLISHED_ROW_COUNT_SQL = "SELECT CAST(COUNT(*) AS BIGINT) AS table_rows FROM revenue_published"
