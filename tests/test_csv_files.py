@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 
@@ -70,19 +71,41 @@ def test_files_land_as_their_lines_do(spark, delivered):
             for i in range(2)]
     lines = read_table(spark, root, "feed_lines")
     want = landing.land_new_files(spark, lines, logs[0], f"{out}/lines").collect()
-    got = landing.land_csv_files(spark, delivered, logs[1], f"{out}/files", files_per_month=2)
-    assert sorted(got.collect()) == sorted(want) and want
+    got = landing.land_csv_files(spark, delivered, logs[1], f"{out}/files", files_per_month=7).collect()
+    assert sorted((r.service_type, r.source_month, r.rows_landed) for r in got) == sorted(want) and want
+    figures = {(r.service_type, r.source_month): r for r in got}
     for service in ("yellow", "green"):
         a, b = (landing.read_landed(spark, f"{out}/{x}", service) for x in ("lines", "files"))
-        keys = [a.columns[1], "PULocationID", "total_amount", "source_month"]
-        a, b = (x.where(F.col(keys[0]).isNotNull()).select(*keys) for x in (a, b))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-        files = (landing.read_landed(spark, f"{out}/files", service)
-                 .select("source_month", "_metadata.file_name").distinct())
-        assert files.groupBy("source_month").count().where("count > 2").count() == 0
+        sums = a.groupBy("source_month").agg(
+            F.count_if(F.col(a.columns[1]).isNull()).alias("nulls"),
+            F.sum(F.col("total_amount").cast("decimal(18,2)")).cast("double").alias("total"))
+        for r in sums.collect():
+            mine = figures[service, r.source_month]
+            assert (mine.null_pickups, mine.total_amount) == (r.nulls, r.total)
+            folder = f"{table_path(f'{out}/files', f'{service}_trips')}/source_month={r.source_month}"
+            parts = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+            assert len(parts) == min(7, mine.rows_landed) and all(".gz." in f for f in parts)
+    assert sum(r.files for r in got) == sum(
+        len(files) for folder, _, files in os.walk(delivered)) - 1  # yellow 2023-12 was landed before
     assert landing.land_csv_files(spark, delivered, logs[1], f"{out}/files").count() == 0
 
 
+def test_few_rows_fill_as_many_files(spark, tmp_path):
+    """Months in several short files, one of them with a header only, and another without rows."""
+    for name, lines in {"2024-05_0": ["a,b", "1,x", " ", "a,b", "2,y"], "2024-05_1": ["a,b"],
+                        "2024-05_2": ["c", "3,z", "3,z"], "2024-06_0": ["a,b"]}.items():
+        (tmp_path / f"green_tripdata_{name}.csv").write_text("\n".join(lines))
+    out = run_folder(spark, "test_few_rows")
+    spark.createDataFrame([], landing.LOG_SCHEMA).write.parquet(f"{out}/log")
+    got = landing.land_csv_files(spark, str(tmp_path), f"{out}/log", f"{out}/landed", files_per_month=3)
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        (dt.date(2024, 5, 1), 3, 4, 4, None), (dt.date(2024, 6, 1), 1, 0, 0, None)]
+    folder = f"{table_path(f'{out}/landed', 'green_trips')}/source_month=2024-05-01"
+    assert sum(f.endswith(".parquet") for f in os.listdir(folder)) == 3
+    assert sorted(r.VendorID for r in landing.read_landed(spark, f"{out}/landed", "green").collect()) == [1, 2, 3, 3]
+
+
 def test_monthly_batch_from_files_twice(spark, delivered):
     """A second run replaces fact and report and appends the report once more."""
     out = run_folder(spark, "test_batch_from_files")

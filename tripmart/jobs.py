@@ -20,6 +20,7 @@ from tripmart.operators import analytics, audits, cleaning, reconcile, revenue,
 from tripmart.operators.conform import dedupe_trips, unify_all_columns, unify_trips
 from tripmart.plans import landing, publish, warehouse
 from tripmart.plans.monthly_batch import backfill, run_monthly_batch
+from tripmart.plans.restatement import restate_months
 from tripmart.plans.workspace import run_folder
 from tripmart.sources import raw_lines
 from tripmart.sources.tables import (
@@ -376,6 +377,35 @@ def land_new_feed_files_job(spark: SparkSession, root: str, log_path: str | None
                                   landed_root or f"{out}/landed", strict_headers)
 
 
+def land_by_parallel_runs_job(spark: SparkSession, root: str, runs: int = 3, patience: float = 6 * 3600,
+                              log_path: str | None = None, landed_root: str | None = None) -> DataFrame:
+    """Several landing runs that start together and land each open month exactly once.
+
+    A month that another run began less than ``patience`` seconds ago is left to it.
+    """
+    out = run_folder(spark, "land_by_parallel_runs")
+    log_path = log_path or publish.copy_table(
+        spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    return landing.land_in_parallel(spark, feed_lines(spark, root), log_path,
+                                    landed_root or f"{out}/landed", runs, patience)
+
+
+def restate_redelivered_months_job(spark: SparkSession, root: str, log_path: str | None = None,
+                                   landed_root: str | None = None,
+                                   report_path: str | None = None) -> DataFrame:
+    """Replace months that were delivered again, and show how every revenue figure changes.
+
+    The paths name the lasting log, the landed tables (by month) and the revenue report to
+    update; by default the run works on copies.
+    """
+    out = run_folder(spark, "restate_redelivered_months")
+    log_path = log_path or publish.copy_table(
+        spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    landed_root = landed_root or landing.copy_landed(landed_feeds(spark, root), f"{out}/landed")
+    return restate_months(spark, feed_lines(spark, root), log_path, landed_root,
+                          zone_lookup(spark, root), report_path or f"{out}/revenue_zones")
+
+
 def landing_month_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Per service month, the runs that landed it or tried to, with start and commit times."""
     return landing.month_history(landing_log(spark, root))

@@ -11,21 +11,32 @@ write has succeeded.  A month counts as landed when its latest event (by
 ``logged_at``, then ``log_id``) is 'committed'; a month whose latest event is
 'started' was interrupted and is landed again by the next run.  Reruns are
 therefore safe: committed months are skipped, interrupted ones rewritten.
+
+Runs may also work at the same time.  A run claims a month before it starts it, by
+creating a file below ``<log>/_claims`` that only one run can create.  With ``patience``,
+in seconds, a run leaves months that were claimed or started more recently to the run
+that did so; it must exceed the time a month takes to land.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.columns import exact_sum
 from tripmart.functions.months import as_month, window_months
 from tripmart.operators.zones import broadcast_if_small
-from tripmart.sources.csv_files import delivered_files, read_feed_csv
+from tripmart.plans.workspace import run_folder
+from tripmart.sources.csv_files import delivered_files, read_lines
 from tripmart.sources.feeds import FEEDS, LANDED_TABLES
 from tripmart.sources.raw_lines import (
     bind_fields,
@@ -36,6 +47,7 @@ from tripmart.sources.raw_lines import (
     classify_lines,
     typed_rows,
 )
+from tripmart.sources.small_files import age_seconds, claim, move, names
 from tripmart.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -67,6 +79,7 @@ def latest_events(log: DataFrame) -> DataFrame:
         F.col("_last.event").alias("event"),
         F.col("_last.logged_at").alias("logged_at"),
         F.col("_last.run_id").alias("run_id"),
+        F.col("_last.log_id").alias("log_id"),
     )
 
 
@@ -168,13 +181,13 @@ def write_months(rows: DataFrame, path: str, compression: str = "zstd",
                  months: list[dt.date] | None = None, files_per_month: int | None = None) -> None:
     """Replace the ``source_month`` partitions present in ``rows``; keep all others.
 
-    Of ``months``, those without any row are left with an empty partition.  Each month
-    has at most ``files_per_month`` files; by default every task writes its own.
+    Of ``months``, those without any row are left with an empty partition.  With
+    ``files_per_month``, each of ``months`` gets that many files, fewer only if it has fewer
+    rows; by default every task writes its own.
     """
-    if files_per_month:
-        part = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_month))
-        rows = rows.repartition("source_month", part)
     months = months or []
+    if files_per_month:
+        rows = _dealt(rows, months, files_per_month)
     written = Observation()
     if months:
         rows = rows.observe(written, *(
@@ -185,8 +198,30 @@ def write_months(rows: DataFrame, path: str, compression: str = "zstd",
      .partitionBy("source_month")
      .parquet(path))
     for month in months:
-        if not written.get[month.isoformat()]:
+        count = written.get[month.isoformat()]
+        if not count:
             replace_month(rows.limit(0), path, month, compression)
+        elif files_per_month:
+            _complete_files(rows.sparkSession, path, month, min(files_per_month, count), compression)
+
+
+def _dealt(rows: DataFrame, months: list[dt.date], k: int) -> DataFrame:
+    """Rows in ``k`` partitions for each month, dealt in turn as they are read."""
+    place = F.array_position(F.array(*(F.lit(m) for m in months)), F.col("source_month")) - 1
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(k))
+    return _one_partition_each(rows.withColumn("_bucket", place * k + turn), len(months) * k)
+
+
+def _complete_files(spark: SparkSession, path: str, month: dt.date, k: int, compression: str) -> None:
+    """Spread a month anew over ``k`` files if dealing left it with fewer.
+
+    That can only happen to a month of few rows.
+    """
+    folder = f"{path}/source_month={month.isoformat()}"
+    if sum(n.endswith(".parquet") for n in names(spark, folder)) < k:
+        copy = run_folder(spark, "spread_month")
+        spark.read.parquet(folder).write.parquet(copy)
+        replace_month(spread_evenly(spark.read.parquet(copy), k), path, month, compression)
 
 
 def replace_month(rows: DataFrame, table: str, month: dt.date, compression: str = "zstd") -> str:
@@ -197,6 +232,13 @@ def replace_month(rows: DataFrame, table: str, month: dt.date, compression: str
     return path
 
 
+def copy_landed(feeds: dict[str, DataFrame], landed_root: str) -> str:
+    """Landed tables by month under a new ``landed_root``, with the rows of ``feeds``."""
+    for service, rows in feeds.items():
+        write_months(rows.repartition("source_month"), table_path(landed_root, LANDED_TABLES[service]))
+    return landed_root
+
+
 def read_landed(spark: SparkSession, landed_root: str, service: str) -> DataFrame:
     feed = FEEDS[service]
     schema = T.StructType(feed.schema.fields + [T.StructField("source_month", T.DateType())])
@@ -223,30 +265,94 @@ def open_months(delivered: DataFrame, log: DataFrame) -> DataFrame:
         landed_months(log), ["service_type", "source_month"], "left_anti")
 
 
-def _land(spark: SparkSession, log: DataFrame, log_path: str, landed_root: str,
-          todo: list[tuple[str, dt.date]], read: Callable[[str, list[dt.date]], DataFrame],
-          compression: str, files_per_month: int | None) -> DataFrame:
-    """Land the service months ``todo``, whose rows ``read`` gives, between two log events."""
+#: Log records that one run may write; the ids of different runs never meet.
+EVENTS_PER_RUN = 2**20
+
+
+def _append_events(log_path: str, events: DataFrame) -> None:
+    """Add records to the log as one file, which appears whole; other runs may do the same."""
+    spark, aside = events.sparkSession, f"{log_path}/_writing/{uuid.uuid4().hex}"
+    events.coalesce(1).write.parquet(aside)
+    part = next(n for n in names(spark, aside) if n.endswith(".parquet"))
+    move(spark, f"{aside}/{part}", f"{log_path}/{part}")
+
+
+def _claimed(spark: SparkSession, path: str, patience: float) -> bool:
+    """Whether this run may take what ``path`` names; claims older than ``patience`` are void."""
+    attempt = 1
+    while not claim(spark, f"{path}.{attempt}"):
+        if age_seconds(spark, f"{path}.{attempt}") < patience:
+            return False
+        attempt += 1
+    return True
+
+
+def land_months(spark: SparkSession, log_path: str, landed_root: str,
+                due: Callable[[DataFrame], DataFrame],
+                read: Callable[[str, list[dt.date]], DataFrame], compression: str = "zstd",
+                files_per_month: int | None = None, patience: float = 0,
+                at_once: int | None = None) -> list[tuple[str, dt.date]]:
+    """Land the service months that are ``due`` by the log, and return those that this run landed.
+
+    ``read`` gives a service's rows of some months.  Months are claimed, started, written
+    and committed ``at_once`` at a time, by default all together.
+    """
+    def logged() -> DataFrame:
+        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+
+    def waiting() -> dict[tuple[str, dt.date], int]:
+        """Months due that no other run is at work on, with their latest record."""
+        latest = latest_events(logged()).select("service_type", "source_month", "event", "logged_at", "log_id")
+        since = dt.datetime.now() - dt.timedelta(seconds=patience)
+        rows = due(logged()).join(latest, ["service_type", "source_month"], "left").collect()
+        return {(r.service_type, r.source_month): r.log_id or 0 for r in rows
+                if not (patience and r.event == "started" and r.logged_at > since)}
+
+    todo = sorted(waiting().items())
     if not todo:
-        return spark.createDataFrame([], "service_type string, source_month date, "
-                                         "rows_landed bigint")
-    last = log.agg(F.max("run_id").alias("r"), F.max("log_id").alias("l"),
-                   F.max("logged_at").alias("t")).first()
-    run_id, first_id = (last["r"] or 0) + 1, (last["l"] or 0) + 1
-    log_events(spark, todo, "started", run_id, first_id, last["t"]).write.mode("append").parquet(log_path)
-    for service in sorted({s for s, _ in todo}):
-        months = [m for s, m in todo if s == service]
-        write_months(read(service, months), table_path(landed_root, LANDED_TABLES[service]),
-                     compression, months, files_per_month)
-    # Single writer per log: the committed events follow this run's started events.
-    log_events(spark, todo, "committed", run_id, first_id + len(todo), last["t"]).write.mode(
-        "append").parquet(log_path)
-    return landed_counts(spark, landed_root, todo)
+        return []
+    last = logged().agg(F.max("run_id").alias("r"), F.max("logged_at").alias("t")).first()
+    run_id = (last["r"] or 0) + 1
+    while not claim(spark, f"{log_path}/_claims/run-{run_id}"):
+        run_id += 1
+    log_id, landed = run_id * EVENTS_PER_RUN, []
+    # Runs that start together begin with different months.
+    first = run_id % len(todo)
+    for some in batched(todo[first:] + todo[:first], at_once or len(todo)):
+        mine = [(s, m) for (s, m), latest in some if _claimed(
+            spark, f"{log_path}/_claims/{s}-{m.isoformat()}-{latest}", patience)]
+        if patience and mine:
+            still = waiting()
+            mine = [x for x in mine if x in still]
+        if not mine:
+            continue
+        mine.sort()
+        _append_events(log_path, log_events(spark, mine, "started", run_id, log_id, last["t"]))
+        for service in sorted({s for s, _ in mine}):
+            months = [m for s, m in mine if s == service]
+            write_months(read(service, months), table_path(landed_root, LANDED_TABLES[service]),
+                         compression, months, files_per_month)
+        _append_events(log_path, log_events(
+            spark, mine, "committed", run_id, log_id + len(mine), last["t"]))
+        log_id += 2 * len(mine)
+        landed += mine
+    return landed
+
+
+def rows_of(lines: DataFrame) -> Callable[[str, list[dt.date]], DataFrame]:
+    """Typed rows of some months of a service's delivered lines."""
+    data = data_lines(lines)
+
+    def read(service: str, months: list[dt.date]) -> DataFrame:
+        mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
+        return bind_fields(mine, FEEDS[service], keep=["source_month"])
+    return read
 
 
 def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_root: str,
                    strict_headers: bool = False, compression: str = "zstd",
-                   files_per_month: int | None = None) -> DataFrame:
+                   files_per_month: int | None = None, patience: float = 0,
+                   at_once: int | None = None) -> DataFrame:
     """Land every delivered service month that is not committed yet.
 
     Appends 'started' events, writes each feed's months as their own
@@ -257,45 +363,85 @@ def land_new_files(spark: SparkSession, lines: DataFrame, log_path: str, landed_
     refused and named in the log output.  Their months stay open, so that a corrected
     delivery lands them whole; all other months land.
     """
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    todo_df = open_months(delivered_months(lines), log)
+    delivered = delivered_months(lines)
     if strict_headers:
-        refused = refused_files(lines).join(todo_df, ["service_type", "source_month"])
-        for row in refused.select("source_file").toLocalIterator():
+        refused = refused_files(lines)
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+        for row in refused.join(open_months(delivered, log), ["service_type", "source_month"]).select(
+                "source_file").toLocalIterator():
             logger.warning("refused, header differs from the declared columns: %s", row[0])
-        todo_df = todo_df.join(refused, ["service_type", "source_month"], "left_anti")
-    todo = sorted((r["service_type"], r["source_month"]) for r in todo_df.collect())
-    data = data_lines(lines)
-
-    def read(service: str, months: list[dt.date]) -> DataFrame:
-        mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
-        return bind_fields(mine, FEEDS[service], keep=["source_month"])
-
-    return _land(spark, log, log_path, landed_root, todo, read, compression, files_per_month)
+        delivered = delivered.join(refused, ["service_type", "source_month"], "left_anti")
+    landed = land_months(spark, log_path, landed_root, lambda log: open_months(delivered, log),
+                         rows_of(lines), compression, files_per_month, patience, at_once)
+    return landed_counts(spark, landed_root, landed)
 
 
 def land_csv_files(spark: SparkSession, root: str, log_path: str, landed_root: str,
-                   compression: str = "zstd", files_per_month: int | None = None) -> DataFrame:
+                   compression: str = "gzip", files_per_month: int | None = 12) -> DataFrame:
     """Land the CSV files below ``root`` whose service months are not committed yet.
 
-    The same protocol and result as ``land_new_files``.  A month may come in several
-    files, gzip or plain; fields are bound by position.
+    The same protocol and rows as ``land_new_files``.  A month may come in several files,
+    gzip or plain.  Returns for each month landed the number of ``files`` it came in,
+    ``rows_landed``, ``null_pickups`` and the exact ``total_amount``.
     """
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    paths: dict[tuple[str, dt.date], list[str]] = {}
-    for r in open_months(delivered_files(spark, root), log).collect():
-        paths.setdefault((r["service_type"], r["source_month"]), []).append(r["path"])
+    files = delivered_files(spark, root)
+    counts = {(r.service_type, r.source_month): r["count"] for r in files.groupBy(
+        "service_type", "source_month").count().collect()}
 
     def read(service: str, months: list[dt.date]) -> DataFrame:
-        return read_feed_csv(spark, [p for m in months for p in paths[service, m]], service)
-
-    return _land(spark, log, log_path, landed_root, sorted(paths), read, compression,
-                 files_per_month)
+        paths = [r.path for r in files.where((F.col("service_type") == service) & F.col(
+            "source_month").isin(months)).select("path").collect()]
+        lines = read_lines(spark, paths).withColumn("source_month", file_month("source_file"))
+        return bind_fields(lines, FEEDS[service], keep=["source_month"])
+
+    due = files.select("service_type", "source_month").distinct()
+    landed = land_months(spark, log_path, landed_root, lambda log: open_months(due, log), read,
+                         compression, files_per_month)
+    figures = [spark.createDataFrame([], LANDED_FIGURES)]
+    for service in sorted({s for s, _ in landed}):
+        months = [m for s, m in landed if s == service]
+        named = spark.createDataFrame([(service, m, counts[service, m]) for m in months],
+                                      "service_type string, source_month date, files bigint")
+        pickup = F.col(FEEDS[service].pickup_column)
+        rows = read_landed(spark, landed_root, service).where(F.col("source_month").isin(months))
+        sums = rows.groupBy("source_month").agg(
+            F.count(F.lit(1)).alias("rows_landed"), F.count_if(pickup.isNull()).alias("null_pickups"),
+            exact_sum("total_amount").alias("total_amount"))
+        figures.append(named.join(sums, "source_month", "left").fillna(
+            0, ["rows_landed", "null_pickups"]).select(
+            "service_type", "source_month", "files", "rows_landed", "null_pickups", "total_amount"))
+    return reduce(DataFrame.union, figures)
+
+
+#: What a landing of CSV files reports.
+LANDED_FIGURES = ("service_type string, source_month date, files bigint, rows_landed bigint, "
+                  "null_pickups bigint, total_amount double")
+
+
+def land_in_parallel(spark: SparkSession, lines: DataFrame, log_path: str, landed_root: str,
+                     runs: int, patience: float) -> DataFrame:
+    """Several landing runs on one delivery that start together and share the months.
+
+    Returns each month they landed with its ``rows_landed`` and its ``commits``, which is 1.
+    """
+    before = spark.read.schema(LOG_SCHEMA).parquet(log_path).agg(F.max("run_id")).first()[0] or 0
+    with ThreadPoolExecutor(runs) as pool:
+        started = [pool.submit(land_new_files, spark, lines, log_path, landed_root, patience=patience,
+                               at_once=1) for _ in range(runs)]
+        for run in started:
+            run.result()
+    commits = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(
+        (F.col("run_id") > before) & (F.col("event") == "committed")).groupBy(
+        "service_type", "source_month").agg(F.count(F.lit(1)).alias("commits"))
+    months = [(r.service_type, r.source_month) for r in commits.collect()]
+    return landed_counts(spark, landed_root, months).join(commits, ["service_type", "source_month"])
 
 
 def landed_counts(spark: SparkSession, landed_root: str,
                   months: list[tuple[str, dt.date]]) -> DataFrame:
     """Rows in the landed partitions of the given service months (0 when empty)."""
+    if not months:
+        return spark.createDataFrame([], "service_type string, source_month date, rows_landed bigint")
     wanted = spark.createDataFrame(months, "service_type string, source_month date")
     parts = []
     for service in sorted({s for s, _ in months}):
@@ -358,15 +504,25 @@ def redelivery_reconciliation(lines: DataFrame, feeds: dict[str, DataFrame]) ->
                       (F.col("delivered_rows") - F.col("landed_rows")).alias("difference"))
 
 
+def _one_partition_each(rows: DataFrame, k: int) -> DataFrame:
+    """Rows by their ``_bucket``, 0 to ``k`` - 1, each in a partition of its own.
+
+    A bucket goes by a key that hash partitioning sends to its own partition.
+    """
+    candidates = rows.sparkSession.range(0, 64 * k + 64).select(
+        F.col("id").alias("_key"), F.pmod(F.hash("id"), F.lit(k)).cast("long").alias("_bucket"))
+    keys = broadcast_if_small(candidates.groupBy("_bucket").agg(F.min("_key").alias("_key")))
+    return rows.withColumn("_bucket", F.col("_bucket").cast("long")).join(keys, "_bucket").repartition(
+        k, "_key").drop("_bucket", "_key")
+
+
 def spread_evenly(df: DataFrame, k: int) -> DataFrame:
     """Rows of ``df`` in exactly ``k`` partitions whose sizes differ by at most one.
 
     Every row gets a global position from per-partition counts (a tiny
     aggregate) plus its place within its partition; position mod ``k`` picks
-    its output partition.  Each bucket is mapped to a key that hash
-    partitioning sends to a distinct partition, so buckets never share one.
+    its output partition.
     """
-    spark = df.sparkSession
     tagged = df.withColumns({
         "_pid": F.spark_partition_id(),
         "_mono": F.monotonically_increasing_id(),
@@ -379,11 +535,7 @@ def spread_evenly(df: DataFrame, k: int) -> DataFrame:
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     positioned = tagged.join(offsets, "_pid").withColumn(
         "_bucket", F.pmod(F.col("_offset") + local, F.lit(k)))
-    candidates = spark.range(0, 64 * k + 64).select(
-        F.col("id").alias("_key"), F.pmod(F.hash("id"), F.lit(k)).alias("_bucket"))
-    keys = broadcast_if_small(candidates.groupBy("_bucket").agg(F.min("_key").alias("_key")))
-    keyed = positioned.join(keys, "_bucket")
-    return keyed.repartition(k, "_key").drop("_pid", "_mono", "_offset", "_bucket", "_key")
+    return _one_partition_each(positioned.drop("_pid", "_mono", "_offset"), k)
 
 
 def write_month_files(df: DataFrame, table: str, month: dt.date | str, k: int,

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.months import window_months
+from tripmart.operators.zones import broadcast_if_small
 from tripmart.sources.feeds import FEEDS, Feed
-from tripmart.sources.raw_lines import MONTH_PATTERN, file_month
+from tripmart.sources.raw_lines import MAX_BROADCAST_FILES, MONTH_PATTERN, file_month, is_blank
 
 PATH_TEMPLATE = "{root}/{service}/{year:04d}/{service}_tripdata_{year:04d}-{month:02d}*.csv*"
 CORRUPT = "_corrupt_record"
@@ -63,6 +64,21 @@ def delivered_files(spark: SparkSession, root: str) -> DataFrame:
                         file_month(name).alias("source_month"))
 
 
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The data lines of delivered files as ``source_file`` and ``line``.
+
+    These are all lines but the first, its repeats, and blank ones.  First lines are found
+    where a file begins, so a plain file is still read in parts by many tasks.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("begins"))
+    first = lines.where("begins = 0").withColumn("place", F.monotonically_increasing_id()).groupBy(
+        "source_file").agg(F.min_by("line", "place").alias("header"))
+    return lines.join(broadcast_if_small(first, MAX_BROADCAST_FILES), "source_file").where(
+        ~is_blank("line") & (F.col("line") != F.col("header"))).select("source_file", "line")
+
+
 def _is_header(feed: Feed) -> Column:
     """Whether a row that failed to parse holds nothing but column names."""
     names = F.array(*(F.lit(name.lower()) for name in feed.names))

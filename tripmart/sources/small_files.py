@@ -46,6 +46,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, place = _open(spark, path)
+    fs.mkdirs(place)
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file; of all who try at once, one succeeds."""
     fs, place = _open(spark, path)
