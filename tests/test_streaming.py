@@ -138,9 +138,18 @@ def test_hourly_watermark_drops_late_rows(spark, tmp_path):
                  .parquet(str(tmp_path / "arrivals"))}
         streams.run_to_end(streams.hourly_pickups_stream(spark, feeds, f"{out}/hourly",
                                                          f"{out}/checkpoint", "1 hour"))
-    got = {(r["hour_start"].hour, r["trips"]) for r in spark.read.parquet(f"{out}/hourly").collect()}
-    # Hours close once the watermark passes them; 18:00 is still open at the end.
-    assert got == {(10, 2), (13, 1), (14, 1)}
+    got = [(r["hour_start"].hour, r["trips"]) for r in streams.hourly_pickups(spark, f"{out}/hourly").collect()]
+    assert sorted(got) == [(10, 2), (13, 1), (14, 1), (18, 1)]
+
+
+def test_hourly_pickups_count_every_trip_once(spark):
+    """Trips of the last month and of other months than their file's are in the result."""
+    root = data_root("sf0.001")
+    got = jobs.stream_hourly_pickups_watermark_job(spark, root)
+    want = jobs.trips(spark, root).where("pickup_datetime IS NOT NULL").groupBy(
+        F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start"), "service_type",
+        "PULocationID").count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_far_off_and_missing_pickups_lose_no_trips(spark, tmp_path):

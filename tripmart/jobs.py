@@ -626,7 +626,7 @@ def sampled_revenue_estimate_job(spark: SparkSession, root: str, seed: int = 7)
     """Monthly fare revenue per service estimated from a 1% Bernoulli sample."""
     from tripmart.operators import approx
 
-    return approx.sampled_revenue_estimate(trips(spark, root), 0.01, seed)
+    return approx.sampled_revenue_estimate(landed_feeds(spark, root), 0.01, seed)
 
 
 # --- graphs --------------------------------------------------------------------
@@ -729,7 +729,7 @@ def stream_hourly_pickups_watermark_job(spark: SparkSession, root: str) -> DataF
     out = run_folder(spark, "stream_hourly_pickups_watermark")
     streams.run_to_end(streams.hourly_pickups_stream(
         spark, _trip_streams(spark, root), f"{out}/hourly", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/hourly")
+    return streams.hourly_pickups(spark, f"{out}/hourly")
 
 
 def stream_duplicate_drop_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,11 @@ Greenwald-Khanna quantile summary behind ``percentile_approx``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import exact_sum, month_start
+from tripmart.operators.conform import unify_trips
 from tripmart.sources.feeds import PICKUP
 
 
@@ -60,14 +61,20 @@ def top_pickup_shares(trips: DataFrame, min_share: float = 0.02) -> DataFrame:
         "service_type", "revenue_month", "PULocationID", "approx_share")
 
 
-def sampled_revenue_estimate(trips: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+def sampled_revenue_estimate(feeds: dict[str, DataFrame], fraction: float = 0.01,
+                             seed: int = 7) -> DataFrame:
     """Monthly fare revenue per service estimated from a uniform Bernoulli sample.
 
-    Each row enters the sample independently with probability ``fraction``
-    (repeatable for a given ``seed`` and input layout); the estimate scales the
-    sampled sum by ``1 / fraction``.
+    ``feeds`` are landed tables as read from files.  Each row enters the sample with
+    probability ``fraction``, by a hash of ``seed`` and the row's place in its file, so the
+    same seed draws the same rows however the files are split among tasks.  The estimate
+    scales the sampled sum by ``1 / fraction``.
     """
-    sample = trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    def drawn(service: str) -> Column:
+        place = F.xxhash64(F.lit(seed), F.lit(service), "_metadata.file_name", "_metadata.row_index")
+        return F.pmod(place, F.lit(2**40)) < fraction * 2**40
+
+    sample = unify_trips({s: df.where(drawn(s)) for s, df in feeds.items()})
     return sample.groupBy("service_type", _month()).agg(
         F.count(F.lit(1)).alias("sample_rows"),
         (exact_sum("fare_amount") / F.lit(fraction)).alias("est_fare"))

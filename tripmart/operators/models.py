@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import duration_minutes, hour_start
 from tripmart.operators.audits import feed_rows
 from tripmart.operators.zones import is_small, zone_dimension
+from tripmart.plans.workspace import written
 from tripmart.sources.feeds import DROPOFF, PICKUP
 
 TRAIN = (dt.date(2022, 1, 1), dt.date(2023, 6, 1))
@@ -64,9 +65,9 @@ def _rate_features(distance: Column, minutes: Column | None) -> dict[str, Column
     return feats
 
 
-def _zone_means(train: DataFrame, rows: DataFrame, label: str, unit: str,
-                weight: float = 20.0) -> DataFrame:
-    """``rows`` with the training ratio label/unit of their pickup and drop-off location.
+def _zone_means(train: DataFrame, test: DataFrame, label: str, unit: str,
+                weight: float = 20.0) -> list[DataFrame]:
+    """Both tables with the training ratio label/unit of their pickup and drop-off location.
 
     Each location's ratio is drawn towards the overall one as if ``weight`` mean-sized
     trips of it came on top, so that rare locations stay close to it; unknown ones get
@@ -75,12 +76,14 @@ def _zone_means(train: DataFrame, rows: DataFrame, label: str, unit: str,
     total = train.agg(F.sum(label).alias("y"), F.sum(unit).alias("x"), F.avg(unit).alias("m")).first()
     overall = total["y"] / total["x"] if total["x"] else 0.0
     prior = weight * (total["m"] or 1.0)
+    tables = [train, test]
     for column, name in [("PULocationID", "pickup_rate"), ("DOLocationID", "dropoff_rate")]:
-        means = train.groupBy(column).agg(
-            ((F.sum(label) + overall * prior) / (F.sum(unit) + prior)).alias(name))
-        rows = rows.join(means, column, "left").fillna(overall, [name])
-        rows = rows.withColumn(f"{name}_{unit}", F.col(name) * F.col(unit))
-    return rows
+        # Written tables, so that Spark sees how small they are and sends them to the trips.
+        means = written(train.groupBy(column).agg(
+            ((F.sum(label) + overall * prior) / (F.sum(unit) + prior)).alias(name)), "zone_means")
+        tables = [rows.join(means, column, "left").fillna(overall, [name]).withColumn(
+            f"{name}_{unit}", F.col(name) * F.col(unit)) for rows in tables]
+    return tables
 
 
 ZONE_FEATURES = ["pickup_rate", "dropoff_rate", "pickup_rate_trip_distance",
@@ -108,7 +111,7 @@ def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label
 
 
 def _with_service_mean(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
-    means = train.groupBy("service_type").agg(F.avg(label).alias("service_mean"))
+    means = written(train.groupBy("service_type").agg(F.avg(label).alias("service_mean")), "service_means")
     return test.join(means, "service_type", "left")
 
 
@@ -132,12 +135,11 @@ def fare_model(feeds: dict[str, DataFrame]) -> DataFrame:
     rows = rows.withColumns(feats)
     train, test = _split(rows)
     rate_class = F.coalesce(F.col("RatecodeID"), F.lit(-1)).alias("rate_class")
-    by_code = train.groupBy(rate_class).agg(F.avg("fare_amount").alias("code_mean"))
+    by_code = written(train.groupBy(rate_class).agg(F.avg("fare_amount").alias("code_mean")), "code_means")
     overall = train.agg(F.avg("fare_amount")).first()[0]
     test = test.withColumn("rate_class", rate_class).join(by_code, "rate_class", "left")
     return _fit_and_score(
-        _zone_means(train, train, "fare_amount", "trip_distance"),
-        _zone_means(train, test, "fare_amount", "trip_distance"),
+        *_zone_means(train, test, "fare_amount", "trip_distance"),
         [*feats, *ZONE_FEATURES], "fare_amount", F.coalesce(F.col("code_mean"), F.lit(overall)))
 
 
@@ -175,8 +177,7 @@ def trip_duration_model(feeds: dict[str, DataFrame]) -> DataFrame:
     train, test = _split(rows)
     test = _with_service_mean(train, test, "minutes")
     return _fit_and_score(
-        _zone_means(train, train, "minutes", "trip_distance"),
-        _zone_means(train, test, "minutes", "trip_distance"),
+        *_zone_means(train, test, "minutes", "trip_distance"),
         [*feats, *ZONE_FEATURES], "minutes", F.col("service_mean"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +32,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_folder(spark)}/tripmart/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back.
+
+    What follows uses the result as often as it likes, and Spark knows its size.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

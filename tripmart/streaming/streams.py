@@ -173,23 +173,41 @@ def trips_in_file_time(feeds: dict[str, DataFrame]) -> DataFrame:
 def hourly_pickups_stream(spark: SparkSession, feeds: dict[str, DataFrame], out_path: str,
                           checkpoint: str, lateness: str = ONE_MONTH,
                           available_now: bool = True) -> StreamingQuery:
-    """Hourly pickups per service and zone; rows later than ``lateness`` are dropped.
+    """Count hourly pickups per service and zone; rows later than ``lateness`` are dropped.
 
-    Pickups outside their file's month are counted in rows of their own.
+    Each batch writes the counts that it changed, open hours included, to its own folder
+    below ``out_path``, also when it is repeated.  ``hourly_pickups`` gives the result.
     """
     trips = trips_in_file_time(feeds).where(F.col(PICKUP).isNotNull())
     trips = trips.withColumn("hour_start", hour_start(PICKUP))
     counts = (trips.withWatermark("_event", lateness)
-              .groupBy(F.window("_event", "1 hour"), "hour_start", "service_type",
-                       "PULocationID")
+              .groupBy(F.window("_event", "1 hour"), *HOURLY_KEYS)
               .agg(F.count(F.lit(1)).alias("trips"))
-              .select("hour_start", "service_type", "PULocationID", "trips"))
-    writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+              .select(F.col("window.start").alias("counted_in"), *HOURLY_KEYS, "trips"))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(save)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+HOURLY_KEYS = ["hour_start", "service_type", "PULocationID"]
+
+
+def hourly_pickups(spark: SparkSession, out_path: str) -> DataFrame:
+    """Pickups so far, one row per hour, service and zone.
+
+    Counts only grow, so the greatest one written is the latest.  Pickups outside their
+    file's month are counted apart until here.
+    """
+    return (spark.read.parquet(out_path).groupBy("counted_in", *HOURLY_KEYS)
+            .agg(F.max("trips").alias("trips"))
+            .groupBy(*HOURLY_KEYS).agg(F.sum("trips").alias("trips")))
+
+
 def dedupe_trips_stream(spark: SparkSession, feeds: dict[str, DataFrame], out_path: str,
                         checkpoint: str, horizon: str = ONE_MONTH,
                         available_now: bool = True) -> StreamingQuery:
