@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pytest
+
 from tripmart.llm import co_training
 from tests.llm import corpus
 
@@ -37,3 +40,32 @@ def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([(1, 1.0)], "doc_id long, good double")
     assert all(r.kept for r in co_training.classify(docs, labels).collect())
     assert co_training.classify(docs.where("false"), labels.where("false")).count() == 0
+
+
+def test_all_unlabelled_documents_take_part(spark):
+    """Parts of the documents add up to the whole, and every unlabelled one counts.
+
+    A column is named like a label, and some ids are repeated.
+    """
+    x, w = np.random.default_rng(3).random((5000, 4)), np.array([1.0, -1, 0, 2, 0])
+    y = (x[:, 0] > 0.5).astype(float)
+    parts = sum(co_training.newton_sums(x[i:i + 700], y[i:i + 700], w) for i in range(0, 5000, 700))
+    np.testing.assert_allclose(parts, co_training.newton_sums(x, y, w), rtol=1e-3, atol=0.1)
+    assert parts[0] == 5000
+
+    rng = random.Random(5)
+    data = [made(rng, rng.choice(["good", "poor"]), i) for i in range(400)]
+    docs = corpus.table(spark, data + data[:50]).withColumnsRenamed({"n_chars": "good"})
+    labels = spark.createDataFrame([(i, float("###" not in t)) for i, t, *_ in data[:200]], "doc_id long, good double")
+    seen = []
+    train = co_training._added
+
+    def added(views, model, measure):
+        seen.append(views.count())
+        return train(views, model, measure)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(co_training, "_added", added)
+        got = co_training.classify(docs, labels).collect()
+    assert set(seen) == {200} and len(got) == 450
+    assert all(r.kept == ("###" not in r.document.text) for r in got)

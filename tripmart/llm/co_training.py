@@ -6,14 +6,16 @@ round, either view labels the unlabelled documents it is sure of, and the other
 learns from them.  At the end both are calibrated on labelled documents that
 neither has learned from, and combined into one score for every document.
 
-Only fitting uses samples: up to MAX_LABELLED labelled and about MAX_POOL unlabelled
-documents, chosen by hash.  The scores cover all documents.
+Of the labelled documents up to MAX_LABELLED, chosen by hash, are used.  All unlabelled
+ones take part: Spark tasks add up what they say about the next step of each fit, and only
+these sums reach the driver.  However many they are, together they weigh no more than the
+labelled documents, so that a view's mistakes can't drown what is known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 from tripmart.llm.text import saved
 
 MAX_LABELLED = 20_000
-MAX_POOL = 10_000
 #: Terms of the text view, those that best tell labelled documents apart.
 MAX_TERMS = 250
 #: Likelihood ratio (twice its logarithm) by which a term must tell the classes apart.
 MIN_EVIDENCE = 15.0
 ROUNDS = 3
+#: Steps of each fit in a round, at most; every step reads the unlabelled documents once.
+STEPS = 4
+#: Tasks that add up the sums of all others.
+ADDERS = 8
 #: A view labels documents for the other one from this certainty on.
 CONFIDENT = 0.97
 KEEP_FROM = 0.5
@@ -113,31 +118,70 @@ class Model:
                 _chance(_apply(views[:, 1:], self.page_scale)), _chance(_apply(views, self.both)))
 
 
+VIEWS = ("text", "page")
+
+
+def newton_sums(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Rows, slope and curvature of the fit of ``w`` to labels ``y``; sums of parts add up."""
+    total = np.zeros(1 + len(w) + len(w) ** 2)
+    for at in range(0, len(x), 2048):
+        part = np.hstack([x[at:at + 2048], np.ones((len(x[at:at + 2048]), 1))]).astype(np.float32)
+        p = _chance(np.clip(part @ w, -30, 30))
+        curve = (part * (p * (1 - p) + 1e-6)[:, None].astype(np.float32)).T @ part
+        total += np.concatenate([[len(part)], part.T @ (y[at:at + 2048] - p), curve.ravel()])
+    return total
+
+
+def _taught(teacher: Model, pupil: Model, views: dict[str, np.ndarray]) -> np.ndarray:
+    """The sums of both views' fits to the labels that the other view is sure of."""
+    chances = dict(zip(VIEWS, teacher.score(*views.values())))
+    sums = []
+    for name, other in (VIEWS, VIEWS[::-1]):
+        sure = np.abs(chances[other] - 0.5) >= CONFIDENT - 0.5
+        sums.append(newton_sums(views[name][sure], (chances[other][sure] > 0.5).astype(float),
+                                getattr(pupil, name)))
+    return np.concatenate(sums)
+
+
 def co_train(model: Model, x_text: np.ndarray, x_page: np.ndarray, y: np.ndarray,
+             unlabelled: Callable[[Callable[[dict[str, np.ndarray]], np.ndarray]], np.ndarray],
              rounds: int = ROUNDS) -> Model:
-    """Fit both views; ``y`` is 1, 0 or, for unlabelled rows, NaN."""
-    known = ~np.isnan(y)
-    held = known & (np.cumsum(known) % 4 == 0)
-    learned = known & ~held
-    if min(np.unique(y[held]).size, np.unique(y[learned]).size) < 2:
+    """Fit both views to labelled rows (``y`` is 1 or 0) and to what they teach each other.
+
+    ``unlabelled`` applies a function to parts of the unlabelled rows' views and adds up
+    the results.
+    """
+    held = np.arange(len(y)) % 4 == 3
+    if min(np.unique(y[held]).size, np.unique(y[~held]).size) < 2:
         return model
-    labels = {"text": np.where(learned, y, np.nan), "page": np.where(learned, y, np.nan)}
     views = {"text": x_text, "page": x_page}
-    for turn in range(rounds + 1):
-        chance = {}
-        for name, x in views.items():
-            use = ~np.isnan(labels[name])
-            w = logistic(x[use], labels[name][use])
-            scale = logistic(_apply(x[held], w)[:, None], y[held])
-            setattr(model, name, w)
-            setattr(model, f"{name}_scale", scale)
-            chance[name] = _chance(_apply(_apply(x, w)[:, None], scale))
-        for name, other in (("text", "page"), ("page", "text")):
-            sure = ~known & (np.abs(chance[other] - 0.5) >= CONFIDENT - 0.5)
-            labels[name] = np.where(sure, (chance[other] > 0.5).astype(float),
-                                    np.where(learned, y, np.nan))
-    both = np.stack([_apply(x_text, model.text), _apply(x_page, model.page)], axis=1)
-    model.both = logistic(both[held], y[held])
+
+    def calibrated(fitted: Model) -> Model:
+        """With the meaning of the views' outputs, from rows that neither has learned from."""
+        outputs = [_apply(views[name][held], getattr(fitted, name))[:, None] for name in VIEWS]
+        return replace(fitted, text_scale=logistic(outputs[0], y[held]), page_scale=logistic(
+            outputs[1], y[held]), both=logistic(np.hstack(outputs), y[held]))
+
+    model = calibrated(replace(model, **{n: logistic(x[~held], y[~held]) for n, x in views.items()}))
+    for _ in range(rounds):
+        teacher = pupil = model
+        for _ in range(STEPS):
+            found, changed = unlabelled(lambda part: _taught(teacher, pupil, part)), 0.0
+            fitted = {}
+            for name, x in views.items():
+                w = getattr(pupil, name)
+                size = 1 + len(w) + len(w) ** 2
+                mine, found = found[:size], found[size:]
+                known = newton_sums(x[~held], y[~held], w)
+                sums = known + mine * min(1.0, known[0] / max(1.0, mine[0]))
+                penalty = np.r_[np.ones(len(w) - 1), 1e-3]
+                step = np.linalg.solve(sums[1 + len(w):].reshape(len(w), -1) + np.diag(penalty),
+                                       sums[1:1 + len(w)] - penalty * w)
+                fitted[name], changed = w + step, max(changed, np.abs(step).max())
+            pupil = replace(pupil, **fitted)
+            if changed < 0.01:
+                break
+        model = calibrated(pupil)
     return model
 
 
@@ -170,17 +214,51 @@ def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [x for chunk in column.chunks for x in chunk.to_numpy(zero_copy_only=False)]
 
 
+def _scorer(docs: DataFrame, model: Model, kind: str,
+            made: Callable[[list, list[list[float]]], dict]) -> Column:
+    """What ``made`` gives for the places of a document's terms and its page view."""
+    @F.pandas_udf(kind)
+    def measure(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(made(*_per_document(text, lang, source, n_chars, lambda t: [
+            model.vocabulary[w] for w in model.vocabulary.keys() & terms(t)])))
+    return measure(*_page_columns(docs))
+
+
+def _added(views: DataFrame, model: Model,
+           measure: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure`` over all parts of the table of views."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                part = batch.slice(at, 4096)
+                total = total + measure({
+                    "text": model.text_matrix(part.column("places").to_pylist()),
+                    "page": np.array(part.column("page").to_pylist())})
+        yield from _sum_row(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _sum_row(sum((np.frombuffer(x.as_py()) for b in batches for x in b.column("sums")), 0.0))
+
+    rows = views.mapInArrow(each, "sums binary").repartition(ADDERS).mapInArrow(add, "sums binary").collect()
+    return sum(np.frombuffer(r.sums) for r in rows)
+
+
+def _sum_row(total: np.ndarray | float) -> Iterator[pa.RecordBatch]:
+    if isinstance(total, np.ndarray):
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """The model learned from ``labels`` (``doc_id``, ``good``) and some unlabelled documents."""
-    turn = F.xxhash64("doc_id", F.lit("sample"))
-    labelled = labels.select("doc_id", "good").orderBy(turn, "doc_id").limit(MAX_LABELLED)
-    rows = max(1, docs.count())
-    pool = (
-        docs.where(F.pmod(turn, F.lit(rows)) < MAX_POOL).select("doc_id").distinct()
-        .join(labels, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("double").alias("good"))
-    )
-    # Some 30,000 rows of two numbers.
-    chosen = F.broadcast(labelled.union(pool))
+    """The model learned from ``labels`` (``doc_id``, ``good``) and all unlabelled documents.
+
+    Of several rows for a labelled document one is used.
+    """
+    columns = [c.alias(n) for c, n in zip(_page_columns(docs), ("text", "lang", "source", "n_chars"))]
+    docs = docs.select("doc_id", *columns)
+    # Two numbers for each of MAX_LABELLED documents.
+    chosen = F.broadcast(saved(labels.select("doc_id", "good").orderBy(
+        F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(MAX_LABELLED), "co-training-labels"))
 
     @F.pandas_udf("terms array<binary>, page array<double>")
     def measure(text: pd.Series, lang: pd.Series, source: pd.Series,
@@ -188,11 +266,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         found, page = _per_document(text, lang, source, n_chars, lambda t: list(terms(t)))
         return pd.DataFrame({"terms": found, "page": page})
 
-    sample = saved(docs.join(chosen, "doc_id").select(
-        "doc_id", "good", measure(*_page_columns(docs)).alias("m")).select(
+    once = docs.join(chosen, "doc_id").groupBy("doc_id", "good").agg(
+        F.min(F.struct("text", "lang", "source", "n_chars")).alias("d")).select("doc_id", "good", "d.*")
+    sample = saved(once.select("doc_id", "good", measure(*_page_columns(once)).alias("m")).select(
         "doc_id", "good", "m.*"), "co-training")
-    counts = {r.good: r.n for r in sample.where("good IS NOT NULL").groupBy("good").agg(
-        F.count("*").alias("n")).collect()}
+    counts = {r.good: r.n for r in sample.groupBy("good").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return Model()
 
@@ -208,7 +286,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         gain(good - F.col("in_good"), good, 1 - share), gain(bad - F.col("in_bad"), bad, 1 - share)),
         F.lit(0.0))
     best = (
-        sample.where("good IS NOT NULL").select("good", F.explode("terms").alias("term"))
+        sample.select("good", F.explode("terms").alias("term"))
         .groupBy("term").agg(F.sum("good").alias("in_good"), F.sum(1 - F.col("good")).alias("in_bad"))
         .withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term").collect()
@@ -219,9 +297,18 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     places = F.transform(F.array_intersect("terms", known), lambda t: F.array_position(known, t) - 1)
     rows = (sample.select("doc_id", "good", F.col("page").cast("array<float>").alias("page"),
                           places.alias("places")).orderBy("doc_id").toArrow())
-    return co_train(
-        model, model.text_matrix(_lists(rows["places"])), np.stack(_lists(rows["page"])),
-        rows["good"].to_numpy().astype(float))
+    others = docs.join(chosen, "doc_id", "left_anti")
+    views = saved(others.select(_scorer(
+        others, model, "places array<int>, page array<float>",
+        lambda found, page: {"places": found, "page": page}).alias("v")).select("v.*"), "co-training-views")
+
+    def unlabelled(measure: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
+        nothing = measure({"text": np.zeros((0, len(model.vocabulary))), "page": np.zeros(
+            (0, len(rows["page"][0])))})
+        return nothing + _added(views, model, measure)
+
+    return co_train(model, model.text_matrix(_lists(rows["places"])), np.stack(_lists(rows["page"])),
+                    rows["good"].to_numpy().astype(float), unlabelled)
 
 
 def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -233,14 +320,9 @@ def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -
     """
     model = fit(docs, labels)
 
-    @F.pandas_udf("text_score double, page_score double, score double")
-    def score(text: pd.Series, lang: pd.Series, source: pd.Series,
-              n_chars: pd.Series) -> pd.DataFrame:
-        found, page = _per_document(text, lang, source, n_chars,
-                                    lambda t: [
-            model.vocabulary[w] for w in model.vocabulary.keys() & terms(t)])
-        scores = model.score(model.text_matrix(found), np.array(page))
-        return pd.DataFrame(dict(zip(("text_score", "page_score", "score"), scores)))
-
-    return docs.select(F.struct("*").alias("document"), score(*_page_columns(docs)).alias("s")).select(
+    score = _scorer(
+        docs, model, "text_score double, page_score double, score double",
+        lambda found, page: dict(zip(("text_score", "page_score", "score"), model.score(
+            model.text_matrix(found), np.array(page)))))
+    return docs.select(F.struct("*").alias("document"), score.alias("s")).select(
         "document", "s.*", (F.col("s.score") >= keep_from).alias("kept"))
