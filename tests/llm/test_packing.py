@@ -1,7 +1,12 @@
+import random
+import time
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tripmart.llm import packing
 from tripmart.llm.queries import packed_sequences
+from tripmart.llm.text import word_count
 from tests.llm import corpus
 
 
@@ -42,3 +47,31 @@ def test_search_goes_on_past_conflicting_sequences():
 
 def test_empty_table(spark, tmp_path):
     assert packed_sequences(spark, corpus.written(spark, [], tmp_path)).count() == 0
+
+
+def test_many_equal_short_texts_pack_in_seconds():
+    began = time.monotonic()
+    where = packing.best_fit([5] * 40_000 + [3] * 1000, ["a"] * 41_000, [1] * 40_000 + list(range(2, 1002)), 2048)
+    assert len(set(where[:40_000])) == 40_000
+    assert time.monotonic() - began < 20
+
+
+def test_sequences_and_their_texts_follow_the_order_given(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_WORDS", 3000)
+    rng = random.Random(2)
+    texts = {i: " " * (i % 3) + corpus.prose(rng, rng.randint(1, 250)) + "\n" * (i % 2) for i in range(300)}
+    docs = spark.createDataFrame([(i // 50, i % 50, i, t, f"s{i % 5}") for i, t in texts.items()],
+                                 "part long, place long, doc_id long, text string, source string").repartition(7)
+    got = packing.pack_documents(docs, word_count(F.col("text")), "source", F.col("doc_id"), 100,
+                                 (F.col("part"), F.col("place")), F.col("text")).collect()
+    pieces = defaultdict(list)
+    for r in sorted(got, key=lambda r: (r.doc_id, r.doc_start)):
+        assert len(corpus.words(r.text)) == r.n_words
+        pieces[r.doc_id].append(r.text)
+    assert {i: "".join(p) for i, p in pieces.items()} == texts
+    order = sorted(got, key=lambda r: (r.sequence_id, r.place))
+    words = 0
+    for r in order:
+        # A document is never further off than a stretch of words.
+        assert abs(words - sum(len(corpus.words(texts[i])) for i in range(r.doc_id))) <= 3500
+        words += r.n_words

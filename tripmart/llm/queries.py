@@ -101,7 +101,7 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of documents; copies of a text are kept apart."""
     return pack_documents(read(spark, root, "documents"), word_count(F.col("text")), "source",
-                          F.xxhash64(normalised(F.col("text"))))
+                          F.xxhash64(normalised(F.col("text")))).drop("text")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
