@@ -49,9 +49,13 @@ def mix_by_schedule(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The pieces of documents that make up each training sequence."""
+    """The pieces of documents that make up each training sequence, in training order.
+
+    The documents were written in that order, file by file.
+    """
     return pack_documents(docs, word_count(F.col("text")), "source",
-                          F.xxhash64(normalised(F.col("text"))))
+                          F.xxhash64(normalised(F.col("text"))), text=F.col("text"),
+                          order=(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
 
 
 STAGES = [
