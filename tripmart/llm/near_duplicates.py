@@ -5,7 +5,10 @@
    first.  A set's neighbours in an order share the longest prefix with it: few
    values where sets are sparse, many in crowded regions.  Neighbours that share
    BASE_DEPTH values or more, and whose signatures agree well, are candidates.
-3. Candidates that hang together form a region.  All links within a region are
+3. In a crowd of sets that are somewhat alike, others stand between two that are nearly
+   equal.  Sets that meet many such strangers go through further trees, with more
+   neighbours compared, until a round of trees finds no set another match.
+4. Candidates that hang together form a region.  All links within a region are
    found on the full shingle sets, so a region's result is exact.
 """
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.text import saved
+from tripmart.llm.word_runs import WordHashes
 
 SHINGLE_WORDS = 5
 #: Jaccard similarity of linked documents, in percent.
@@ -32,8 +36,8 @@ VALUES = 96
 TREES = 32
 #: Values that neighbours must share, and values by which a tree sorts.
 BASE_DEPTH, FULL_DEPTH = 5, 12
-#: Neighbours looked at on either side.
-REACH = 3
+#: Neighbours looked at on either side, and in a crowd.
+REACH, CROWD_REACH = 3, 16
 #: Share of equal signature values below which a pair is not a candidate; four
 #: standard deviations under the similarity looked for.
 MIN_AGREEMENT = 0.64
@@ -46,16 +50,6 @@ _OFFSETS = _RNG.integers(0, 2**32, (VALUES, 1), dtype=np.uint32)
 _ORDERS = np.stack([_RNG.permutation(VALUES)[:FULL_DEPTH] for _ in range(TREES)])
 
 
-class _WordHashes(dict):
-    """Hashes of words seen lately."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def shingles(text: bytes | None, size: int, hashes: dict) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``size`` lower-cased words.
 
@@ -87,7 +81,7 @@ def _texts(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
 
 
 def _sketch(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
+    hashes = WordHashes()
     for batch in batches:
         sets = [shingles(t, size, hashes) for t in _texts(batch, "text")]
         yield pa.RecordBatch.from_arrays([
@@ -111,14 +105,14 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plant(trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each tree: its number and the signature's values in its order."""
     for batch in batches:
         if not len(batch):
             continue
         values = _fixed(batch.column("signature"), 2 * VALUES).reshape(-1, VALUES, 2)
         sets = _fixed(batch.column("set_id"), 16)
-        for tree, order in enumerate(_ORDERS):
+        for tree, order in enumerate(_ORDERS[:trees]):
             label = values[:, order].reshape(len(values), -1)
             number = np.full((len(values), 1), tree, np.uint8)
             yield pa.RecordBatch.from_arrays(
@@ -144,27 +138,83 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, sets = labels[-REACH:], sets[-REACH:]
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether the signatures of each pair agree well."""
     for batch in batches:
         if len(batch):
             a, b = (_fixed(batch.column(c), 2 * VALUES).reshape(-1, VALUES, 2)
                     for c in ("signature_a", "signature_b"))
             near = (a == b).all(axis=2).mean(axis=1) >= MIN_AGREEMENT
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(near)], ["a", "b", "near"])
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
+def candidate_links(sketches: DataFrame, trees: int = TREES) -> DataFrame:
     """Pairs (``a``, ``b``) of set ids that are neighbours in a tree and agree well."""
-    forest = sketches.mapInArrow(_plant, "label binary, set_id binary")
+    forest = sketches.mapInArrow(partial(_plant, trees), "label binary, set_id binary")
     ordered = forest.repartitionByRange("label", "set_id").sortWithinPartitions("label", "set_id")
     pairs = ordered.mapInArrow(_neighbours, "a binary, b binary").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     signed = sketches.select("set_id", "signature")
-    return (
+    judged = saved(
         pairs.join(signed.withColumnsRenamed({"set_id": "a", "signature": "signature_a"}), "a")
         .join(signed.withColumnsRenamed({"set_id": "b", "signature": "signature_b"}), "b")
-        .mapInArrow(_agreeing, "a binary, b binary")
-    )
+        .mapInArrow(_judged, "a binary, b binary, near boolean"), "neighbours")
+    # One stranger in each tree, on average, makes a crowd.
+    crowded = judged.where("NOT near").select(F.explode(F.array("a", "b")).alias("set_id")).groupBy(
+        "set_id").count().where(F.col("count") >= trees).select("set_id")
+    return judged.where("near").select("a", "b").union(
+        _links_in_crowds(saved(signed.join(crowded, "set_id"), "crowded-sets")))
+
+
+def _plant_more(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of another TREES trees, with half of each signature value to compare."""
+    rng = np.random.default_rng(turn)
+    orders = [rng.permutation(VALUES)[:FULL_DEPTH] for _ in range(TREES)]
+    for batch in batches:
+        for at in range(0, len(batch), 2048):
+            part = batch.slice(at, 2048)
+            values = _fixed(part.column("signature"), 2 * VALUES).reshape(-1, VALUES, 2)
+            sets = _fixed(part.column("set_id"), 16)
+            for tree, order in enumerate(orders):
+                number = np.full((len(values), 1), tree, np.uint8)
+                label = np.hstack([number, values[:, order].reshape(len(values), -1)])
+                yield pa.RecordBatch.from_arrays(
+                    [_binary(label), _binary(sets), _binary(values[:, :, 1])], ["label", "set_id", "low"])
+
+
+def _near_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of near rows of a sorted order whose signatures agree well."""
+    lows, sets = np.empty((0, VALUES), np.uint8), np.empty((0, 16), np.uint8)
+    for batch in batches:
+        for at in range(0, len(batch), 8192):
+            part = batch.slice(at, 8192)
+            lows = np.vstack([lows, _fixed(part.column("low"), VALUES)])
+            sets = np.vstack([sets, _fixed(part.column("set_id"), 16)])
+            pairs = []
+            for reach in range(1, min(CROWD_REACH, len(sets) - 1) + 1):
+                near = (lows[reach:] == lows[:-reach]).mean(axis=1) >= MIN_AGREEMENT
+                pairs.append(np.hstack([sets[reach:][near], sets[:-reach][near]]))
+            found = np.vstack([np.empty((0, 32), np.uint8), *pairs])
+            yield pa.RecordBatch.from_arrays([_binary(found[:, :16]), _binary(found[:, 16:])], ["a", "b"])
+            lows, sets = lows[-CROWD_REACH:], sets[-CROWD_REACH:]
+
+
+def _links_in_crowds(crowded: DataFrame) -> DataFrame:
+    """Links among ``crowded`` sets (``set_id``, ``signature``), from as many trees as it takes."""
+    links, matched = crowded.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), 0
+    turn = 0 if crowded.isEmpty() else 1
+    while turn:
+        found = (
+            crowded.mapInArrow(partial(_plant_more, turn), "label binary, set_id binary, low binary")
+            .repartitionByRange("label", "set_id").sortWithinPartitions("label", "set_id")
+            .mapInArrow(_near_neighbours, "a binary, b binary").where("a <> b")
+        )
+        links = links.union(saved(found.select(
+            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links-in-crowds"))
+        now = links.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().count()
+        turn, matched = (turn + 1 if now > matched else 0), now
+    return links
 
 
 def link_sets(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
@@ -200,7 +250,7 @@ def link_sets(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
 
 
 def _link_block(size: int, min_percent: int, group: pd.DataFrame) -> pd.DataFrame:
-    hashes = _WordHashes()
+    hashes = WordHashes()
     sets = [shingles(t.encode(), size, hashes) for t in group.text]
     ids = group.set_id.to_numpy()
     return pd.DataFrame({"a": ids, "b": ids[link_sets(sets, min_percent)]})
