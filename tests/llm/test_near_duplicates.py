@@ -83,22 +83,22 @@ def test_empty_table(spark, tmp_path):
 def test_partners_are_found_in_a_crowd(spark, monkeypatch):
     """Every set is somewhat like all others, and nearly equal to one.
 
-    With few trees to begin with, strangers stand between most partners, as they do
-    between some among hundreds of thousands of sets.
+    With one neighbour on either side, strangers keep partners apart here as three do
+    among hundreds of thousands of sets.
     """
     rng = np.random.default_rng(7)
     pool = rng.integers(0, 2**63, 200, dtype=np.uint64)
     first = rng.random((2500, 200)) < 0.62
-    again = np.where(rng.random(first.shape) < 0.2, rng.random(first.shape) < 0.62, first)
+    again = np.where(rng.random(first.shape) < 0.28, rng.random(first.shape) < 0.62, first)
     near = 100 * (first & again).sum(axis=1) >= 80 * (first | again).sum(axis=1)
     rows = [(f"{side}{i:015d}".encode(), near_duplicates.signature(pool[s]).tobytes())
             for side, sets in (("a", first), ("b", again)) for i, s in enumerate(sets)]
     sketches = spark.createDataFrame(rows, "set_id binary, signature binary").repartition(4)
-    found = {(bytes(r.a), bytes(r.b)) for r in near_duplicates.candidate_links(sketches, trees=3).collect()}
+    found = {(bytes(r.a), bytes(r.b)) for r in near_duplicates.candidate_links(sketches, reach=1).collect()}
     pairs = [(f"b{i:015d}".encode(), f"a{i:015d}".encode()) for i in np.flatnonzero(near)]
-    assert len(pairs) > 1500
+    assert len(pairs) > 1000
     assert sum(p in found for p in pairs) >= 0.99 * len(pairs)
     monkeypatch.setattr(near_duplicates, "_links_in_crowds", lambda sets: sets.selectExpr(
         "set_id a", "set_id b").limit(0))
-    before = {(bytes(r.a), bytes(r.b)) for r in near_duplicates.candidate_links(sketches, trees=3).collect()}
-    assert sum(p in before for p in pairs) < 0.9 * len(pairs)
+    before = {(bytes(r.a), bytes(r.b)) for r in near_duplicates.candidate_links(sketches, reach=1).collect()}
+    assert sum(p in before for p in pairs) < 0.98 * len(pairs)

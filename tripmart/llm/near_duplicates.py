@@ -105,21 +105,21 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
-def _plant(trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each tree: its number and the signature's values in its order."""
     for batch in batches:
         if not len(batch):
             continue
         values = _fixed(batch.column("signature"), 2 * VALUES).reshape(-1, VALUES, 2)
         sets = _fixed(batch.column("set_id"), 16)
-        for tree, order in enumerate(_ORDERS[:trees]):
+        for tree, order in enumerate(_ORDERS):
             label = values[:, order].reshape(len(values), -1)
             number = np.full((len(values), 1), tree, np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [_binary(np.hstack([number, label])), _binary(sets)], ["label", "set_id"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of near rows of a sorted order that share the base prefix."""
     shared = 1 + 2 * BASE_DEPTH
     labels, sets = np.empty((0, shared), np.uint8), np.empty((0, 16), np.uint8)
@@ -129,13 +129,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.vstack([labels, _fixed(batch.column("label"), 1 + 2 * FULL_DEPTH)[:, :shared]])
         sets = np.vstack([sets, _fixed(batch.column("set_id"), 16)])
         pairs = []
-        for reach in range(1, REACH + 1):
+        for reach in range(1, most + 1):
             same = (labels[reach:] == labels[:-reach]).all(axis=1)
             pairs.append(np.hstack([sets[reach:][same], sets[:-reach][same]]))
         found = np.unique(np.vstack(pairs).view("V32").ravel()).view(np.uint8).reshape(-1, 32)
         yield pa.RecordBatch.from_arrays(
             [_binary(found[:, :16]), _binary(found[:, 16:])], ["a", "b"])
-        labels, sets = labels[-REACH:], sets[-REACH:]
+        labels, sets = labels[-most:], sets[-most:]
 
 
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +149,11 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("a"), batch.column("b"), pa.array(near)], ["a", "b", "near"])
 
 
-def candidate_links(sketches: DataFrame, trees: int = TREES) -> DataFrame:
+def candidate_links(sketches: DataFrame, reach: int = REACH) -> DataFrame:
     """Pairs (``a``, ``b``) of set ids that are neighbours in a tree and agree well."""
-    forest = sketches.mapInArrow(partial(_plant, trees), "label binary, set_id binary")
+    forest = sketches.mapInArrow(_plant, "label binary, set_id binary")
     ordered = forest.repartitionByRange("label", "set_id").sortWithinPartitions("label", "set_id")
-    pairs = ordered.mapInArrow(_neighbours, "a binary, b binary").select(
+    pairs = ordered.mapInArrow(partial(_neighbours, reach), "a binary, b binary").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     signed = sketches.select("set_id", "signature")
     judged = saved(
@@ -162,7 +162,7 @@ def candidate_links(sketches: DataFrame, trees: int = TREES) -> DataFrame:
         .mapInArrow(_judged, "a binary, b binary, near boolean"), "neighbours")
     # One stranger in each tree, on average, makes a crowd.
     crowded = judged.where("NOT near").select(F.explode(F.array("a", "b")).alias("set_id")).groupBy(
-        "set_id").count().where(F.col("count") >= trees).select("set_id")
+        "set_id").count().where(F.col("count") >= TREES).select("set_id")
     return judged.where("near").select("a", "b").union(
         _links_in_crowds(saved(signed.join(crowded, "set_id"), "crowded-sets")))
 
