@@ -17,16 +17,24 @@ from tripmart.operators import (
     audits,
     cleaning,
     conform,
+    fares,
     graph,
+    profile,
     reconcile,
     revenue,
+    shared_rides,
     under_way,
     zones,
 )
-from tripmart.plans import landing, publish
+from tripmart.plans import landing, monthly_sums, publish
 from tripmart.streaming import streams
 
 CASES = {
+    "column_profile": (jobs.column_profile_job, profile.COLUMN_PROFILE_SQL),
+    "unusual_fares": (jobs.unusual_fares_job, fares.UNUSUAL_FARES_SQL),
+    "shared_ride_potential": (jobs.shared_ride_potential_job, shared_rides.SHARED_RIDE_POTENTIAL_SQL),
+    "trailing_revenue_by_zone": (jobs.trailing_revenue_by_zone_job,
+                                 monthly_sums.TRAILING_REVENUE_BY_ZONE_SQL),
     "peak_trips_under_way": (jobs.peak_trips_under_way_job, under_way.PEAK_TRIPS_UNDER_WAY_SQL),
     "undo_report_load": (jobs.undo_report_load_job, publish.UNDO_REPORT_LOAD_SQL),
     "clean_trips": (jobs.clean_trips_job, cleaning.CLEAN_TRIPS_SQL),

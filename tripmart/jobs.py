@@ -16,9 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.months import window_bounds
-from tripmart.operators import analytics, audits, cleaning, reconcile, revenue, under_way, zones
+from tripmart.operators import (
+    analytics,
+    audits,
+    cleaning,
+    fares,
+    profile,
+    reconcile,
+    revenue,
+    shared_rides,
+    under_way,
+    zones,
+)
 from tripmart.operators.conform import dedupe_trips, unify_all_columns, unify_trips
-from tripmart.plans import landing, publish, warehouse
+from tripmart.plans import checked_landing, landing, monthly_sums, publish, warehouse
 from tripmart.plans.monthly_batch import backfill, run_monthly_batch
 from tripmart.plans.restatement import restate_months
 from tripmart.plans.workspace import run_folder
@@ -207,6 +218,16 @@ def published_report_check_job(spark: SparkSession, root: str) -> DataFrame:
         revenue_by_zone_job(spark, root), read_table(spark, root, REVENUE_PUBLISHED))
 
 
+def column_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and most frequent values and the range of every landed column."""
+    return profile.column_profile({t: read_table(spark, root, t) for t in profile.PROFILED})
+
+
+def unusual_fares_job(spark: SparkSession, root: str, factor: float = 3) -> DataFrame:
+    """Trips charged more than ``factor`` times the usual fare of their route."""
+    return fares.unusual_fares(trips(spark, root), factor)
+
+
 # --- analytics ---------------------------------------------------------------
 
 def revenue_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
@@ -259,6 +280,11 @@ def peak_trips_under_way_job(spark: SparkSession, root: str) -> DataFrame:
     return under_way.peak_trips_under_way(trips(spark, root))
 
 
+def shared_ride_potential_job(spark: SparkSession, root: str, wait_minutes: float = 5) -> DataFrame:
+    """Rides saved per route if two trips that start close together shared one cab."""
+    return shared_rides.shared_ride_potential(dedupe_trips_job(spark, root), wait_minutes)
+
+
 def revenue_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Fare revenue by borough, zone and month with borough subtotals and a grand total."""
     return analytics.revenue_rollup(trips(spark, root), zone_lookup(spark, root))
@@ -390,6 +416,21 @@ def land_by_parallel_runs_job(spark: SparkSession, root: str, runs: int = 3, pat
                                     landed_root or f"{out}/landed", runs, patience)
 
 
+def land_checked_months_job(spark: SparkSession, root: str, log_path: str | None = None,
+                            landed_root: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Land new months whose files have the declared columns; hold the others back.
+
+    The paths name the lasting log, landed tables and quarantine of bad lines to update; by
+    default the run works on a copy of the log and fresh tables.
+    """
+    out = run_folder(spark, "land_checked_months")
+    log_path = log_path or publish.copy_table(
+        spark, table_path(root, LANDING_LOG), f"{out}/landing_log")
+    return checked_landing.land_checked_months(
+        spark, feed_lines(spark, root), log_path, landed_root or f"{out}/landed",
+        quarantine or f"{out}/quarantine")
+
+
 def restate_redelivered_months_job(spark: SparkSession, root: str, log_path: str | None = None,
                                    landed_root: str | None = None,
                                    report_path: str | None = None) -> DataFrame:
@@ -451,6 +492,20 @@ def fact_single_file_export_job(spark: SparkSession, root: str,
     return spark.read.parquet(path)
 
 
+def trailing_revenue_by_zone_job(spark: SparkSession, root: str, months: int = 6,
+                                 sums: str | None = None,
+                                 landed_again: tuple[dt.date | str, ...] = ()) -> DataFrame:
+    """Revenue per pickup zone over the ``months`` file months up to each landed month.
+
+    ``sums`` names the lasting table of monthly sums.  Only months that it lacks and those
+    ``landed_again`` are read from the trips.  By default a fresh table is filled.
+    """
+    feeds, sums = landed_feeds(spark, root), sums or run_folder(spark, "monthly_sums")
+    monthly_sums.store_sums(feeds, zone_lookup(spark, root), sums, landed_again)
+    return monthly_sums.trailing_revenue(
+        monthly_sums.read_sums(spark, sums), monthly_sums.landed_file_months(feeds), months)
+
+
 def revenue_by_zone_hour_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per pickup zone, service and hour of day, to size peak-hour supply."""
     return revenue.revenue_by_zone_hour(trips(spark, root), zone_lookup(spark, root))
