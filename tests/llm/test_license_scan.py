@@ -66,5 +66,30 @@ def test_every_license_is_found_by_its_identifier():
         assert label in [d.label for d in license_scan.detect(text)], text
 
 
+def test_license_texts():
+    """Each license's own opening words, as they stand after normalisation."""
+    bsd = ("redistribution and use in source and binary forms with or without modification are permitted "
+           "provided that the following conditions are met 1 redistributions must retain the notice ")
+    for text, label in {
+            "permission is hereby granted free of charge to any person obtaining a copy of this software and": "mit",
+            "permission to use copy modify and or distribute this software for any purpose with or without fee "
+            "is hereby granted": "isc",
+            bsd: "bsd-2-clause", bsd + "3 neither the name of the holder nor": "bsd-3-clause",
+            bsd + "3 all advertising materials mentioning features 4 neither the name of": "bsd-4-clause",
+            "this is free and unencumbered software released into the public domain": "unlicense",
+            "under the terms of the gnu general public license as published by the free software foundation "
+            "either version 3 of the license": "gpl-3.0",
+            "creative commons cc0 1 0 universal": "cc0-1.0", "cc0 1 0 universal": "cc0-1.0"}.items():
+        assert [d.label for d in license_scan.detect(text)] == [label], text
+
+
+def test_many_statements_in_one_text():
+    statements = ["licensed under mit", "the bsd 3 clause license", "gplv3", "see the apache license 2 0"]
+    text = " and ".join(statements * 5000)
+    found = license_scan.detect(text)
+    assert [d.label for d in found] == ["mit", "bsd-3-clause", "gpl-3.0", "apache-2.0"] * 5000
+    assert len(license_scan.phrase_places(text)) == 5000
+
+
 def test_empty_table(spark, tmp_path):
     assert license_labels(spark, corpus.written(spark, [], tmp_path)).count() == 0

@@ -86,9 +86,28 @@ LICENSES = [
     ("pddl-1.0", "open data commons", r"open data commons public domain dedication(?: and)? license(?: v?1 0)?", r"pddl 1 0"),
     ("cdla-permissive-2.0", "community data", r"community data license agreement permissive(?: version)? ?(?:2 0)?", r"cdla permissive 2 0"),
     ("ogl-uk-3.0", "open government", rf"open government licen[cs]e{_V}3 0", r"ogl uk 3 0"),
-    ("cc0-1.0", "zero", r"creative commons (?:cc0|zero)(?: 1 0)?(?: universal)?", r"cc0(?: 1 0)?"),
+    ("cc0-1.0", "creative commons", r"creative commons (?:cc0|zero)(?: 1 0)?(?: universal)?", r"cc0(?: 1 0)?"),
     ("openrail", "responsible", r"(?:open )?responsible ai license", r"openrail(?: m)?"),
 ]
+#: Sentences by which a text is the license itself, or its standard notice: label, keyword, wording.
+#: Longer wordings are tried first.
+TEXTS = [
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby granted", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd-4-clause", "redistribution and use", r"redistribution and use in source and binary forms (?:\S+ ){1,200}?all advertising materials mentioning"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms (?:\S+ ){1,200}?neither the names? of"),
+    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms"),
+    ("zlib", "as is", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "with this deed", r"associated a work with this deed has dedicated the work to the public domain"),
+    ("gpl-2.0", "free software foundation", r"gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3.0", "free software foundation", r"gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-2.1", "free software foundation", r"gnu lesser general public license as published by the free software foundation (?:either )?version 2 1"),
+    ("lgpl-3.0", "free software foundation", r"gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("agpl-3.0", "free software foundation", r"gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+]
 #: Creative Commons licenses: conditions in words and letters.
 CONDITIONS = [
     ("", ""), ("share ?alike", "sa"), ("no ?deriv(?:ative)?s(?: works)?", "nd"), ("non ?commercial", "nc"),
@@ -98,11 +117,12 @@ CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
 #: Priority, weight and wording of statements; {} is a name or identifier.
 TAG = (0, 1.0, r"spdx license identifier {}")
 GRANT = (1, 0.9, r"(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the |an? )?(?:terms of (?:the |an? )?)?{}")
+NOTICE = (1, 0.9)
 NAME = (2, 0.7, r"{}")
 MENTION = (3, 0.5, r"{} licen[cs]e")
 #: These identifiers with a version mean a license wherever they stand.
 BARE = (3, 0.5, r"{}")
-GNU = ("gpl", "lgpl", "agpl")
+UNMISTAKABLE = ("gpl", "lgpl", "agpl", "cc0")
 
 
 def _creative_commons() -> list[tuple[str, str, str, str]]:
@@ -118,14 +138,16 @@ def _creative_commons() -> list[tuple[str, str, str, str]]:
 
 def rules() -> list[Rule]:
     """All rules, by priority; longer patterns first among equals."""
-    made = []
+    priority, weight = NOTICE
+    made = [Rule(label, keyword, re.compile(rf"\b{words}\b"), priority, weight)
+            for label, keyword, words in TEXTS]
     for label, keyword, name, short in LICENSES + _creative_commons():
         stem = next((w for w in re.findall(r"[a-z0-9]{2,}", re.sub(r"\(.*?\)\??", " ", short))), "license")
         # Versions also stand without a space, as in GPLv3.
         short = re.sub(r" (?:v\?)?(?=\d)", " ?v?", short, count=1)
         kinds = [(TAG, short, "spdx"), (GRANT, name, keyword), (GRANT, short, stem),
                  (NAME, name, keyword), (MENTION, short, stem)]
-        if stem in GNU:
+        if stem in UNMISTAKABLE:
             kinds.append((BARE, short, stem))
         for (priority, weight, words), what, key in kinds:
             made.append(Rule(label, key, re.compile(rf"\b{words.format(f'(?:{what})')}\b"),

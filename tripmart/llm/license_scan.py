@@ -7,7 +7,9 @@ stays, and a detection inside another's words is suppressed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import groupby
 from typing import NamedTuple
@@ -43,24 +45,33 @@ def _by_keyword() -> list[tuple[str, list[tuple[int, Rule]]]]:
 
 
 def detect(text: str) -> list[Detection]:
-    """Detections in a normalised text that survive suppression, in rule order."""
+    """Detections in a normalised text that survive suppression, in the order of their places."""
     tried = sorted(x for keyword, group in _by_keyword() if keyword in text for x in group)
     kept: list[Detection] = []
     for _, rule in tried:
         for m in rule.pattern.finditer(text):
-            if not any(m.start() < d.end and d.start < m.end() for d in kept):
-                kept.append(Detection(m.start(), m.end(), rule.label, rule.weight))
+            # Those kept don't overlap, so only the last that starts before this one's end can.
+            at = bisect_left(kept, (m.end(),))
+            if not at or kept[at - 1].end <= m.start():
+                kept.insert(at, Detection(m.start(), m.end(), rule.label, rule.weight))
     return kept
 
 
+def _words_before(text: str, places: Iterable[int]) -> Iterator[int]:
+    """Number of spaces before each of some ascending places."""
+    words = last = 0
+    for at in places:
+        words += text.count(" ", last, at)
+        last = at
+        yield words
+
+
 def phrase_places(text: str) -> list[tuple[int, str]]:
     """First word (from 0) and label of every base phrase, overlapping ones too."""
     padded, found = f" {text} ", []
     for phrase, label in PHRASES.items():
-        at = padded.find(f" {phrase} ")
-        while at >= 0:
-            found.append((padded.count(" ", 0, at), label))
-            at = padded.find(f" {phrase} ", at + 1)
+        places = (m.start() for m in re.finditer(f"(?= {phrase} )", padded))
+        found += [(word, label) for word in _words_before(padded, places)]
     return sorted(found)
 
 
@@ -72,8 +83,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             plain = b" ".join(words).decode()
             base, found = phrase_places(plain), detect(plain)
             base_labels = {label for _, label in base}
-            places = [{"label": d.label, "first_word": plain.count(" ", 0, d.start),
-                       "n_words": plain.count(" ", d.start, d.end) + 1} for d in found]
+            places = [{"label": d.label, "first_word": word, "n_words": plain.count(" ", d.start, d.end) + 1}
+                      for d, word in zip(found, _words_before(plain, (d.start for d in found)))]
             made.append((
                 len(words), len(base), base[0][0] if base else None, base[-1][0] if base else None,
                 ",".join(sorted(base_labels)),
