@@ -40,5 +40,26 @@ def test_fewest_shards_of_a_fixed_capacity():
     assert max(used.values()) <= 100 and len(used) <= -(-sum(sizes) // 100) + 1
 
 
+def test_shards_never_exceed_their_capacity(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [corpus.prose(rng, rng.randint(1, 120)) for _ in range(1500)]
+    texts += ["x" * 1800] * 25 + ["copy " * 20] * 200 + ["y" * 5000, None, "", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for per_region in (500, 20):
+        monkeypatch.setattr(sharding, "SHARDS_PER_REGION", per_region)
+        rows = sharding.fill_shards(docs, 2000).collect()
+        assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+        shards = defaultdict(list)
+        for r in rows:
+            shards[r.shard].append(r)
+        assert set(shards) == set(range(len(shards)))
+        for held in shards.values():
+            assert sum(r.size for r in held) <= 2000 or len(held) == 1
+            assert sorted(r.slot for r in held) == list(range(len(held)))
+        # The 25 long copies need a shard each and leave little room in it.
+        assert len(shards) <= 1.06 * sum(r.size for r in rows) / 2000 + 3
+    assert sharding.fill_shards(docs.limit(0), 2000).count() == 0
+
+
 def test_empty_table(spark, tmp_path):
     assert balanced_shards(spark, corpus.written(spark, [], tmp_path)).count() == 0
