@@ -60,5 +60,35 @@ def test_every_line_that_pages_share_is_counted(spark):
     assert {lost[i] for i, *_ in below} == {0}
 
 
+def test_texts_without_the_lines_that_pages_share(spark):
+    rng = corpus.random.Random(9)
+    menu = ["Home  About\tContact", "All rights reserved", "see also"]
+    data = corpus.rows() + [(2000 + i, "\n".join(rng.sample(
+        [*menu, f"own line {i}", "", " \t", f"end {i % 7}"], 6)), "en", [None, "a", "b"][i % 3], i)
+        for i in range(90)]
+    data += [(3000, menu[1].upper(), "en", "a", 0), (3000, menu[1].upper(), "en", "a", 0),
+             (3001, menu[1], "en", "s1", 0)]
+
+    def key(line):
+        return " ".join(corpus.words(corpus.ascii_lower(line)))
+
+    pages = {}
+    for _, text, _, host, _ in data:
+        content = tuple(key(x) for x in (text or "").split("\n") if key(x))
+        pages.setdefault(host, set()).add(content)
+    often = {h: Counter(x for page in p for x in set(page)) for h, p in pages.items()}
+    want = []
+    for i, text, _, host, _ in data:
+        lines = None if text is None else text.split("\n")
+        kept = lines and [x for x in lines if often[host][key(x)] <= 12]
+        want.append((i, len(lines or []) - len(kept or []), None if lines is None else "\n".join(kept)))
+    docs = corpus.table(spark, data).withColumnRenamed("n_chars", "n_dropped")
+    got = line_frequency.drop_frequent_lines(docs, "source", max_documents=12).select(
+        "document.doc_id", "n_dropped", "kept_text").collect()
+    assert sum(n for _, n, _ in want) > 100
+    assert Counter(map(tuple, got)) == Counter(want)
+
+
 def test_empty_table(spark, tmp_path):
+    assert line_frequency.drop_frequent_lines(corpus.table(spark, []), "source").count() == 0
     assert queries.quality_rules(spark, corpus.written(spark, [], tmp_path)).count() == 0
