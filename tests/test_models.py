@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from tests.conftest import data_root
+from tests.conftest import data_root, duck
 from tripmart import jobs
 from tripmart.operators import models
+from tripmart.operators.conform import FEED_ROWS_SQL
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +61,6 @@ def test_forecast_is_the_same_in_every_time_zone(spark, root):
 
 
 def test_fare_baseline_pools_both_services(spark, root):
-    from tests.conftest import duck
-    from tripmart.operators.conform import FEED_ROWS_SQL
-
     expected = dict(duck(root).execute(f"""
       WITH e AS (SELECT *, epoch_us(dropoff_datetime - pickup_datetime) / 60000000.0 AS m
                  FROM ({FEED_ROWS_SQL}) r),
@@ -87,6 +87,20 @@ def test_zone_clusters_cover_zones(spark, root):
     rows = jobs.zone_clusters_by_hourly_profile_job(spark, root).collect()
     assert rows and all(0 <= r["cluster"] < 6 for r in rows)
     assert len({r["cluster"] for r in rows}) > 1
+    # Nearly every zone's profile is closest to the mean profile of its own cluster.
+    cluster = {r["zone_id"]: r["cluster"] for r in rows}
+    profile = defaultdict(lambda: np.zeros(24))
+    for zone, hour in duck(root).execute(f"""
+            SELECT PULocationID, hour(pickup_datetime) FROM ({FEED_ROWS_SQL})
+            WHERE PULocationID IS NOT NULL AND pickup_datetime IS NOT NULL""").fetchall():
+        profile[zone][hour] += 1
+    zones = sorted(cluster)
+    shares = np.array([profile[z] / profile[z].sum() for z in zones])
+    own = np.array([cluster[z] for z in zones])
+    used = sorted(set(own))
+    means = np.array([shares[own == c].mean(axis=0) for c in used])
+    nearest = np.array(used)[((shares[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)]
+    assert (nearest == own).mean() > 0.9
 
 
 ELIGIBLE = """
@@ -108,9 +122,6 @@ TIMED = "m BETWEEN 1 AND 180 AND trip_distance > 0 AND trip_distance <= 200"
     (jobs.tip_amount_model_job, "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0"),
 ])
 def test_model_test_rows(spark, root, job, cond):
-    from tests.conftest import duck
-    from tripmart.operators.conform import FEED_ROWS_SQL
-
     expected = dict(duck(root).execute(ELIGIBLE.format(rows=FEED_ROWS_SQL, cond=cond)).fetchall())
     got = {r["service_type"]: r["test_rows"] for r in job(spark, root).collect()}
     assert got == expected

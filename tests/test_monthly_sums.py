@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_root, duck
 from tripmart import jobs
 from tripmart.operators.revenue import revenue_by_zone_window_sql
-from tripmart.plans import monthly_sums
+from tripmart.plans import landing, monthly_sums
 from tripmart.plans.workspace import run_folder
 
 
@@ -51,6 +51,20 @@ def test_only_months_landed_again_are_renewed(spark, stored):
     assert trips(copy) == before
 
 
+def test_the_log_tells_which_months_landed_again(spark, stored):
+    feeds, zones, _ = stored
+    path, months = run_folder(spark, "test_sums_log"), [dt.date(2022, m, 1) for m in (3, 4, 5)]
+    feeds = {s: t.where(F.col("source_month").isin(months)) for s, t in feeds.items()}
+    log = landing.log_events(spark, [("green", months[0]), ("yellow", months[1])], "committed", 1, 1)
+    assert monthly_sums.store_sums(feeds, zones, path, log=log) == months
+    assert monthly_sums.store_sums(feeds, zones, path, log=log) == []
+    # April lands again, May for the first time by the log; March is only begun.
+    log = log.union(landing.log_events(spark, [("green", months[1]), ("green", months[2])], "committed", 2, 9))
+    log = log.union(landing.log_events(spark, [("green", months[0])], "started", 3, 20))
+    assert monthly_sums.store_sums(feeds, zones, path, log=log) == months[1:]
+    assert monthly_sums.store_sums(feeds, zones, path, log=log) == []
+
+
 def test_windows_of_one_month_add_up_to_the_flagship(spark, stored):
     feeds, _, path = stored
     sums, ends = monthly_sums.read_sums(spark, path), monthly_sums.landed_file_months(feeds)

@@ -174,8 +174,28 @@ def test_replayed_landing_batch_adds_no_rows(spark):
     out = run_folder(spark, "test_stream_replay")
     lines = read_table(spark, root, "feed_lines")
     for _ in range(2):  # the same batch id twice, as after a failure before commit
-        streams.land_lines_batch(spark, lines, 0, f"{out}/landed", f"{out}/headers")
+        streams.land_lines_batch(spark, lines, 0, f"{out}/landed", f"{out}/headers", f"{out}/waiting")
     got = {(r[0], r[1]): r[2] for r in streams.landed_month_counts(spark, f"{out}/landed").collect()}
     expected = LAND_NEW_FEED_FILES_SQL.replace("FROM landing_log", "FROM landing_log WHERE false")
     want = {(r[0], r[1]): r[2] for r in duck(root).execute(expected).fetchall()}
     assert got == want
+
+
+def test_lines_wait_for_their_header(spark):
+    out, file = run_folder(spark, "test_stream_waiting"), "green/green_tripdata_2023-05.csv"
+    header = "VendorID,lpep_pickup_datetime"
+    # Made up for the test: the file's first line arrives third, after copies of it.
+    arrivals = [
+        [(file, 3, header), (file, 4, "2,2023-05-01 00:00:00"), (file, 5, " ")],
+        [(file, 6, "1,2023-05-02 00:00:00"), (file, 6, "1,2023-05-02 00:00:00")],
+        [(file, 1, header), (file, 7, header), (file, 8, "1,2023-05-03 00:00:00")],
+        [(file, 1, header), (file, 9, "1,2023-05-04 00:00:00")],
+    ]
+    landed = []
+    for i, lines in enumerate(arrivals):
+        for _ in range(2):  # every batch is replayed once
+            streams.land_lines_batch(spark, spark.createDataFrame(lines, streams.LINES_SCHEMA), i,
+                                     f"{out}/landed", f"{out}/headers", f"{out}/waiting")
+        landed.append(sum(r.rows_landed for r in streams.landed_month_counts(
+            spark, f"{out}/landed").collect()))
+    assert landed == [0, 0, 4, 5]

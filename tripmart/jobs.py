@@ -497,11 +497,13 @@ def trailing_revenue_by_zone_job(spark: SparkSession, root: str, months: int = 6
                                  landed_again: tuple[dt.date | str, ...] = ()) -> DataFrame:
     """Revenue per pickup zone over the ``months`` file months up to each landed month.
 
-    ``sums`` names the lasting table of monthly sums.  Only months that it lacks and those
-    ``landed_again`` are read from the trips.  By default a fresh table is filled.
+    ``sums`` names the lasting table of monthly sums.  Only months that it lacks, that
+    landed again by the landing log, or that ``landed_again`` names are read from the trips.
+    By default a fresh table is filled.
     """
     feeds, sums = landed_feeds(spark, root), sums or run_folder(spark, "monthly_sums")
-    monthly_sums.store_sums(feeds, zone_lookup(spark, root), sums, landed_again)
+    monthly_sums.store_sums(feeds, zone_lookup(spark, root), sums, landed_again,
+                            read_table(spark, root, LANDING_LOG))
     return monthly_sums.trailing_revenue(
         monthly_sums.read_sums(spark, sums), monthly_sums.landed_file_months(feeds), months)
 

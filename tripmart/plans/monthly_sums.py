@@ -3,7 +3,8 @@
 Sums and counts of different months can be added up, means can't.  So the table keeps,
 for each file month, exact integer sums and the number of values behind every mean.  Any
 window's report follows from its months' sums without reading a trip again.  A month
-that lands again replaces its own partition only.
+that lands again replaces its own partition only.  Each month's sums hold how often it
+had landed by then, so that the landing log tells which are out of date.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tripmart.operators.conform import tag_feed_rows
 from tripmart.operators.revenue import REPORT_COLUMNS, REPORT_KEYS
 from tripmart.operators.zones import ZONE_DIMENSION_SQL, broadcast_if_small, join_both_zones
 from tripmart.plans.landing import write_months
+from tripmart.plans.workspace import written
 from tripmart.sources.feeds import CHARGE_COLUMNS, PICKUP
 from tripmart.sources.small_files import names
 
@@ -48,21 +50,41 @@ def landed_file_months(feeds: dict[str, DataFrame]) -> DataFrame:
     return tag_feed_rows(feeds, ["source_month"]).select("source_month").distinct()
 
 
+def landings(log: DataFrame) -> DataFrame:
+    """How often each file month was committed, both services together."""
+    return log.where("event = 'committed'").groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("landings"))
+
+
+def outdated_months(sums: DataFrame, log: DataFrame) -> set[dt.date]:
+    """Months with stored sums that have landed again since, by the landing log."""
+    stored = sums.groupBy("source_month").agg(F.coalesce(F.min("landings"), F.lit(0)).alias("seen"))
+    return {r[0] for r in landings(log).join(stored, "source_month")
+            .where("landings > seen").select("source_month").collect()}
+
+
 def store_sums(feeds: dict[str, DataFrame], zones: DataFrame, path: str,
-               landed_again: tuple[dt.date | str, ...] = ()) -> list[dt.date]:
-    """Store the sums of landed months that have none yet, and renew those ``landed_again``.
+               landed_again: tuple[dt.date | str, ...] = (), log: DataFrame | None = None) -> list[dt.date]:
+    """Store the sums of landed months that have none yet, and renew outdated ones.
 
-    Only these months' trips are read.  Returns the months written.
+    Those are the months that landed again by the landing ``log``, and those named in
+    ``landed_again``.  Only these months' trips are read.  Returns the months written.
     """
     spark = zones.sparkSession
-    known = stored_months(spark, path) - {as_month(m) for m in landed_again}
-    again = {as_month(m) for m in landed_again}
-    months = sorted({r[0] for r in landed_file_months(feeds).collect()} - known | again)
+    stored, again = stored_months(spark, path), {as_month(m) for m in landed_again}
+    if log is not None:
+        # Counted before the trips are read: a landing in between renews the month next time.
+        log = written(log, "landing_log")
+        again |= outdated_months(read_sums(spark, path), log) if stored else set()
+    months = sorted({r[0] for r in landed_file_months(feeds).collect()} - stored | again)
     if months:
         columns = [*DECIMALS, PICKUP, "PULocationID", "DOLocationID", "source_month"]
         trips = tag_feed_rows(feeds, columns).where(F.col("source_month").isin(months))
         # A month's sums are few: at most one row per zone name, pickup month and service.
-        write_months(_file_sums(trips, zones).repartition("source_month"), path, months=months)
+        sums = _file_sums(trips, zones)
+        sums = sums.withColumn("landings", F.lit(None).cast("long")) if log is None else sums.join(
+            broadcast_if_small(landings(log)), "source_month", "left")
+        write_months(sums.repartition("source_month"), path, months=months)
     return months
 
 
@@ -70,7 +92,7 @@ def read_sums(spark: SparkSession, path: str) -> DataFrame:
     sums = ", ".join(f"{c} bigint" for c in [*COUNTS, *DECIMALS])
     return spark.read.schema(
         f"revenue_zone string, revenue_month timestamp_ntz, service_type string, {sums}, "
-        "source_month date").parquet(path)
+        "landings bigint, source_month date").parquet(path)
 
 
 def _added(*keys: str | Column):

@@ -5,7 +5,8 @@
   under partitions ``source_month`` / ``load_batch``.  The batch id is part of
   the partition path and the write replaces exactly that batch's partitions,
   so a batch replayed after a failure rewrites its own rows instead of adding
-  them twice; progress lives in the checkpoint.
+  them twice; progress lives in the checkpoint.  Lines that come before their
+  file's line 1 wait for it, since copies of that line aren't data.
 * ``revenue_by_zone_stream``: both landed feeds arrive as streams, the zone
   lookup is static; the flagship aggregate is kept in state with no
   watermark (no row is late) and the complete result replaces the report
@@ -64,24 +65,33 @@ def _run(query: StreamingQuery) -> None:
 
 # --- landing -----------------------------------------------------------------
 
+def _kept_so_far(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Add a batch's ``rows`` to the table at ``path``, and read those up to this batch."""
+    rows = rows.withColumn("batch", F.lit(batch_id))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).where(F.col("batch") <= batch_id)
+
+
 def land_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed_root: str,
-                     headers_path: str) -> None:
+                     headers_path: str, waiting_path: str) -> None:
     """Land one micro-batch of feed lines; replaying the same ``batch_id`` is idempotent.
 
-    The batch's file headers are added to ``headers_path`` (partition
-    ``batch=<id>``), data lines are recognised against every header seen so
-    far, and typed rows replace the partitions ``source_month`` /
-    ``load_batch=<id>`` of each feed's landed table.
+    The batch's file headers are added to ``headers_path`` and its lines of files without
+    a header so far to ``waiting_path`` (partition ``batch=<id>`` of each).  The other
+    lines, and earlier ones whose header came with this batch, replace the partitions
+    ``source_month`` / ``load_batch=<id>`` of each feed's landed table.
     """
     batch.persist()
-    new_headers = raw_lines.headers(batch).withColumn("batch", F.lit(batch_id))
-    (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(headers_path))
-    known = spark.read.schema(new_headers.schema).parquet(headers_path).where(F.col("batch") <= batch_id)
-    known = known.select("source_file", "header").dropDuplicates(["source_file"])
+    # A header that arrives again doesn't release its file's lines again.
+    known = _kept_so_far(raw_lines.headers(batch), batch_id, headers_path).groupBy("source_file").agg(
+        F.min(F.struct("batch", "header")).alias("first"))
+    known = known.select("source_file", "first.header", (F.col("first.batch") == batch_id).alias("is_new"))
     known = broadcast_if_small(known, raw_lines.MAX_BROADCAST_FILES)
-    rows = raw_lines.with_file_attributes(batch.join(known, "source_file", "left"))
-    data = rows.where(raw_lines.data_line_flag())
+    early = _kept_so_far(batch.join(known, "source_file", "left_anti"), batch_id, waiting_path)
+    released = early.drop("batch").join(known.where("is_new"), "source_file")
+    rows = batch.join(known, "source_file").unionByName(released)
+    data = raw_lines.with_file_attributes(rows).where(raw_lines.data_line_flag())
     for service, feed in FEEDS.items():
         typed = raw_lines.bind_fields(data.where(F.col("service_type") == service), feed,
                                       keep=["source_month"])
@@ -97,12 +107,13 @@ def land_feed_lines_stream(spark: SparkSession, lines: DataFrame, landed_root: s
     """Land arriving feed lines into month-partitioned landed tables, each line once.
 
     Headers seen so far are kept in a small table beside the checkpoint, so a
-    file whose lines span several micro-batches is still parsed correctly.
+    file whose lines span several micro-batches is still parsed correctly.  Beside it,
+    ``<checkpoint>_waiting`` holds lines that came before their file's line 1.
     """
-    headers_path = f"{checkpoint.rstrip('/')}_headers"
+    beside = checkpoint.rstrip("/")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_lines_batch(spark, batch, batch_id, landed_root, headers_path)
+        land_lines_batch(spark, batch, batch_id, landed_root, f"{beside}_headers", f"{beside}_waiting")
 
     writer = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
