@@ -217,3 +217,14 @@ def test_validation_parses_each_line_once_per_feed(spark, capsys):
     lines = read_table(spark, data_root("sf0.01"), "feed_lines")
     raw_lines.classify_lines(lines).explain()
     assert capsys.readouterr().out.count("from_csv") <= 2
+
+
+def test_reading_one_feed_skips_the_other_in_the_scan(spark):
+    lines = read_table(spark, data_root("sf0.001"), "feed_lines")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # Shorter by default: filters are cut.
+    try:
+        plan = raw_lines.typed_rows(lines, "green")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [x for x in plan.split("\n") if "PushedFilters" in x]
+    assert scans and all("StringStartsWith(source_file,green/)" in x for x in scans), plan

@@ -45,6 +45,7 @@ from tripmart.sources.raw_lines import (
     file_service,
     header_mismatches,
     classify_lines,
+    of_service,
     typed_rows,
 )
 from tripmart.sources.small_files import age_seconds, claim, move, names
@@ -344,7 +345,7 @@ def rows_of(lines: DataFrame) -> Callable[[str, list[dt.date]], DataFrame]:
     data = data_lines(lines)
 
     def read(service: str, months: list[dt.date]) -> DataFrame:
-        mine = data.where((F.col("service_type") == service) & F.col("source_month").isin(months))
+        mine = data.where(of_service(service) & F.col("source_month").isin(months))
         return bind_fields(mine, FEEDS[service], keep=["source_month"])
     return read
 

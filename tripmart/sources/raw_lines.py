@@ -49,6 +49,11 @@ def file_service(path: str | Column = "source_file") -> Column:
     return F.regexp_extract(p, SERVICE_PATTERN, 1)
 
 
+def of_service(service: str) -> Column:
+    """Whether a line is from a service's files, as a filter that scans can skip data by."""
+    return F.col("source_file").startswith(f"{service}/")
+
+
 def file_month(path: str | Column = "source_file") -> Column:
     """First day of the month named after 'tripdata_' in the path, as a date."""
     p = F.col(path) if isinstance(path, str) else path
@@ -129,7 +134,7 @@ def bind_fields(lines: DataFrame, feed: Feed, keep: list[str] | None = None) ->
 def typed_rows(lines: DataFrame, service: str) -> DataFrame:
     """The typed rows of one service's data lines, with ``source_month``."""
     feed = FEEDS[service]
-    rows = data_lines(lines).where(F.col("service_type") == service)
+    rows = data_lines(lines).where(of_service(service))
     return bind_fields(rows, feed, keep=["source_month"])
 
 
