@@ -60,6 +60,27 @@ def test_every_line_that_pages_share_is_counted(spark):
     assert {lost[i] for i, *_ in below} == {0}
 
 
+def test_what_is_left_without_boilerplate_is_judged(spark):
+    menu = "home about contact imprint terms privacy help login cart search"
+    rng = corpus.random.Random(6)
+    rests = {
+        1: "only eight words are left of this page",
+        # 12 words are repeated: 18 % of the page, 22 % of what is left.
+        2: "a b c d e f a b c d e f " + corpus.prose(rng, 43),
+        3: "a page with twelve words of its own is long enough to stay",
+    }
+    pages = [(i, f"{menu}\n{rest}", "en", "host", 0) for i, rest in rests.items()]
+    pages += [(100 + i, f"{menu}\nown line {i}", "en", "host", 0) for i in range(30)]
+    # Elsewhere the same texts hold no boilerplate.
+    pages += [(10 + i, text, "en", "other", 0) for i, text, *_ in pages[:len(rests)]]
+    got = {r.doc_id: r for r in line_frequency.judge_documents(
+        corpus.table(spark, pages), "source", ["doc_id"]).collect()}
+    assert {i: got[i].kept_text for i in rests} == rests
+    assert [got[i].kept for i in (1, 2, 3)] == [False, False, True]
+    assert not any(got[i].base_failed for i in rests)
+    assert all(got[10 + i].kept and got[10 + i].kept_text == f"{menu}\n{rests[i]}" for i in rests)
+
+
 def test_texts_without_the_lines_that_pages_share(spark):
     rng = corpus.random.Random(9)
     menu = ["Home  About\tContact", "All rights reserved", "see also"]

@@ -2,7 +2,7 @@
 
 Navigation, notices and other boilerplate stand on many pages of one host.  A
 line is boilerplate where more documents of its host than a limit hold it.  Such
-lines don't count as content; a document with too little left is rejected.
+lines are removed, and the rules judge what is left of a document.
 """
 
 from __future__ import annotations
@@ -84,27 +84,27 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                 F.size(F.array_distinct("_windows")) == F.size("_windows"), F.lit(0).cast("long")
             ).otherwise(_words_in(F.col("_windows"))),
         })
-        .drop("_words", "_windows")
+        .drop("_words", "_lines", "_windows")
     )
 
 
-def _line_entries(lines: Column) -> Column:
-    """Hash and number of words of each normalised line."""
-    def entry(line):
-        words = F.split(ascii_lower(strip_space(line)), f"[{SPACE_CLASS}]+")
-        return F.struct(F.xxhash64(F.array_join(words, " ")).alias("line"),
-                        F.size(words).alias("words"))
-    return F.transform(lines, entry)
+def _line_hashes(lines: Column) -> Column:
+    """A hash of each normalised line; null for a line without a word."""
+    def hashed(line):
+        bare = strip_space(line)
+        words = F.split(ascii_lower(bare), f"[{SPACE_CLASS}]+")
+        return F.when(bare != "", F.xxhash64(F.array_join(words, " ")))
+    return F.transform(lines, hashed)
 
 
 def frequent_lines(pages: DataFrame, limit: int = MAX_DOCUMENTS) -> DataFrame:
     """Lines (``host``, ``line``) that more than ``limit`` documents of a host hold.
 
-    ``pages`` has ``host`` and ``entries``.  Copies of one document must not turn
+    ``pages`` has ``host`` and ``lines``, hashes.  Copies of one document must not turn
     its own text into boilerplate, so documents with the same lines count once.
     """
     return (
-        pages.select("host", F.col("entries.line").alias("lines"))
+        pages.select("host", F.array_compact("lines").alias("lines"))
         .groupBy("host", F.xxhash64("lines").alias("page"))
         .agg(F.first("lines").alias("lines"))
         .select("host", F.explode(F.array_distinct("lines")).alias("line"))
@@ -114,42 +114,28 @@ def frequent_lines(pages: DataFrame, limit: int = MAX_DOCUMENTS) -> DataFrame:
     )
 
 
-def judge_documents(docs: DataFrame, host: str, keep: list[str], text: str = "text",
-                    max_documents: int = MAX_DOCUMENTS,
-                    min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
-    """One row per document: the columns ``keep``, its statistics, ``boilerplate_words``,
-    ``base_failed`` and ``kept``.
+def _text_hashes(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit("second"), text).alias("h2")]
 
-    ``base_failed``: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT of
-    them in repeated windows.  The others are kept unless boilerplate leaves less
-    than ``min_left_percent`` of their words.  Null texts are empty and fail; a null
-    host is one host; repeated rows are judged alike; an empty table gives no rows.
-    """
-    given = F.struct(*(F.col(c) for c in keep)).alias("given")
-    source = docs.select(given, F.col(host).alias("host"), F.col(text).alias("text"))
-    measured = saved(
-        text_statistics(source)
-        .withColumn("entries", _line_entries(F.col("_lines")))
-        .withColumn("row", F.monotonically_increasing_id())
-        .drop("text", "_lines"), "line-frequency")
-    common = frequent_lines(measured, max_documents)
-    lost = (
-        measured.select("host", "row", F.explode("entries").alias("entry"))
-        .select(F.col("host").alias("of"), "row", "entry.*").alias("l")
-        .join(common.alias("c"), F.col("of").eqNullSafe(F.col("host"))
-              & (F.col("l.line") == F.col("c.line")))
-        .groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    left = F.col("n_words") - F.col("boilerplate_words")
+
+def keep_maps(docs: DataFrame, host: str, text: str = "text",
+              max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """For texts of a host that hold frequent lines: ``host``, the text's hashes ``h1`` and
+    ``h2``, ``n_dropped`` and ``keep`` (runs of kept lines, counted from 0)."""
+    pages = saved(
+        docs.where(F.col(text).isNotNull())
+        .select(F.col(host).alias("host"), *_text_hashes(F.col(text)),
+                _line_hashes(F.split(text, "\n")).alias("lines"))
+        .dropDuplicates(["host", "h1", "h2"]), "frequent-lines")
+    common = frequent_lines(pages, max_documents).withColumnRenamed("host", "of")
     return (
-        measured.join(lost, "row", "left")
-        .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (100 * left >= min_left_percent * F.col("n_words")))
-        .select("given.*", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                "n_repeat_words", "boilerplate_words", "base_failed", "kept")
+        pages.select("host", "h1", "h2", F.size("lines").alias("n_lines"),
+                     F.posexplode("lines").alias("place", "hash"))
+        .join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("line")))
+        .groupBy("host", "h1", "h2", "n_lines")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .select("host", "h1", "h2", F.size("places").cast("long").alias("n_dropped"),
+                kept_runs(F.col("places"), F.col("n_lines")).alias("keep"))
     )
 
 
@@ -161,23 +147,50 @@ def drop_frequent_lines(docs: DataFrame, host: str, text: str = "text",
     Lines without a word stay, and so does a null text; a null host is one host.
     Repeated rows lose the same lines; an empty table gives no rows.
     """
-    rows = saved(docs.select(
-        F.struct("*").alias("document"), F.col(host).alias("host"), F.col(text).alias("text"),
-        F.monotonically_increasing_id().alias("row")), "frequent-lines")
-    lines = F.split("text", "\n")
-    content = F.filter(lines, lambda x: strip_space(x) != "")
-    common = frequent_lines(rows.where("text IS NOT NULL").select(
-        "host", _line_entries(content).alias("entries")), max_documents)
-    # All white space is one entry, the empty word, which no frequent line has.
-    places = rows.select(F.col("host").alias("of"), "row", F.size(lines).alias("n_lines"),
-                         F.posexplode(_line_entries(lines)).alias("place", "entry"))
-    dropped = (
-        places.join(common, F.col("of").eqNullSafe(F.col("host"))
-                    & (F.col("entry.line") == F.col("line")))
-        .groupBy("row", "n_lines").agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .select("row", F.size("places").cast("long").alias("n_dropped"),
-                kept_runs(F.col("places"), F.col("n_lines")).alias("keep"))
-    )
-    return rows.join(dropped, "row", "left").select(
+    # Saved, the maps have a known size: while they are small, no text is shuffled.
+    maps = saved(keep_maps(docs, host, text, max_documents), "frequent-lines-maps").alias("m")
+    rows = docs.select(F.struct("*").alias("document"), F.col(host).alias("host"),
+                       *_text_hashes(F.col(text))).alias("r")
+    same = (F.col("r.host").eqNullSafe(F.col("m.host")) & (F.col("r.h1") == F.col("m.h1"))
+            & (F.col("r.h2") == F.col("m.h2")))
+    return rows.join(maps, same, "left").select(
         "document", F.coalesce("n_dropped", F.lit(0).cast("long")).alias("n_dropped"),
-        keep_lines(F.col("text"), F.col("keep")).alias("kept_text"))
+        keep_lines(F.col("document")[text], F.col("keep")).alias("kept_text"))
+
+
+def _fails(words: Column, repeated: Column) -> Column:
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+
+
+def judge_documents(docs: DataFrame, host: str, keep: list[str], text: str = "text",
+                    max_documents: int = MAX_DOCUMENTS,
+                    min_left_percent: int = MIN_LEFT_PERCENT) -> DataFrame:
+    """One row per document: the columns ``keep``, its statistics, ``boilerplate_words``,
+    ``base_failed``, ``kept`` and ``kept_text``, the text without boilerplate.
+
+    ``base_failed``: fewer than MIN_WORDS words, or more than MAX_REPEAT_PERCENT of
+    them in repeated windows.  The others lose their boilerplate, and what is left is
+    judged: it must pass the same rules and have ``min_left_percent`` of the words.
+    Null texts are empty and fail; a null host is one host; repeated rows are judged
+    alike; an empty table gives no rows.
+    """
+    given = F.struct(*(F.col(c) for c in keep)).alias("given")
+    source = docs.select(given, F.col(host).alias("host"), F.col(text).alias("text"))
+    cleaned = drop_frequent_lines(source, "host", max_documents=max_documents).select(
+        "document.given", "document.text", "n_dropped", "kept_text")
+    # Whole texts are measured once: only those that lost lines have a rest.
+    changed = F.col("n_dropped") > 0
+    rest = text_statistics(
+        cleaned.withColumn("rest", F.when(changed, F.col("kept_text"))), "rest"
+    ).select(*cleaned.columns, F.struct("n_words", "n_repeat_words").alias("rest"))
+    left = F.when(changed, F.col("rest.n_words")).otherwise(F.col("n_words"))
+    return (
+        text_statistics(rest)
+        .withColumn("boilerplate_words", F.col("n_words") - left)
+        .withColumn("base_failed", _fails(F.col("n_words"), F.col("n_repeat_words")))
+        .withColumn("kept", ~F.col("base_failed") & (~changed | (
+            ~_fails(F.col("rest.n_words"), F.col("rest.n_repeat_words"))
+            & (100 * left >= min_left_percent * F.col("n_words")))))
+        .select("given.*", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                "n_repeat_words", "boilerplate_words", "base_failed", "kept", "kept_text")
+    )

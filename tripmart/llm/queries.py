@@ -55,9 +55,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Text statistics of each document, and whether the quality rules keep it."""
+    """Text statistics of each document, and whether the quality rules keep what is left
+    of it without boilerplate."""
     docs = read(spark, root, "documents")
-    return line_frequency.judge_documents(docs, "source", ["doc_id"])
+    judged = line_frequency.judge_documents(docs, "source", ["doc_id"])
+    return judged.withColumn(
+        "kept_sha256", F.sha2(F.coalesce("kept_text", F.lit("")), 256)).drop("kept_text")
 
 
 def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
