@@ -86,6 +86,21 @@ def test_single_file_export_and_create_only_save(spark):
         publish.sink_create_only(fact.limit(1), f"{out}/once")
 
 
+def test_single_file_is_copied_from_compact_parts(spark):
+    zone = F.concat(F.lit("a long zone name that many trips share "), F.col("id") % 5)
+    rows = spark.range(0, 40_000, 1, 4).select("id", zone.alias("zone"))
+    one = publish.in_one_partition(rows)
+    # The parts are written in parallel, and no row goes through a shuffle.
+    assert len(one.inputFiles()) == 4 and one.rdd.getNumPartitions() == 1
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+    out = run_folder(spark, "test_single_file")
+    for some in (rows, rows.where("id < 0")):
+        publish.sink_single_file(some, out)
+        assert len([f for f in os.listdir(out) if f.endswith(".parquet")]) == 1
+        back = spark.read.parquet(out)
+        assert back.count() == some.count() and back.exceptAll(some).count() == 0
+
+
 def test_batch_from_delivery_reports_the_landed_lines(spark):
     from tripmart import jobs
     from tripmart.operators.conform import unify_trips

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.revenue import REPORT_COLUMNS
+from tripmart.plans.workspace import run_folder
 
 
 def sink_overwrite(df: DataFrame, path: str) -> None:
@@ -25,14 +26,22 @@ def sink_create_only(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def sink_single_file(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with exactly one Parquet data file.
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` in one partition that reads them from compressed Parquet parts.
 
-    ``repartition(1)`` keeps everything upstream parallel and moves rows to
-    one writer task only at the end (unlike ``coalesce(1)``, which would pull
-    the scan and joins into that one task).
+    All work upstream runs in parallel and ends in the parts, under the shared folder.
+    Their columns take a fraction of the bytes that the rows take in a shuffle, so one
+    task can read them where ``repartition(1)`` would send it every row in full.
     """
-    df.repartition(1).write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    parts = run_folder(spark, "one_partition")
+    df.write.option("compression", "zstd").parquet(parts)
+    return spark.read.schema(df.schema).parquet(parts).coalesce(1)
+
+
+def sink_single_file(df: DataFrame, path: str) -> None:
+    """Replace ``path`` with exactly one Parquet data file."""
+    in_one_partition(df).write.mode("overwrite").parquet(path)
 
 
 def sink_n_files(df: DataFrame, path: str, n: int) -> None:
